@@ -81,33 +81,29 @@ def linear_recurrence(
     cs = {o: F.coalesce(adds[o].cast("double"), F.lit(0.0)) for o in outs}
     if decay == 0.0:
         # y is the latest c of a decaying row; other rows carry it.
-        for o in outs:
-            df = df.withColumn(
-                o,
-                F.coalesce(F.last(F.when(m, cs[o]), ignorenulls=True).over(running(key, order)), F.lit(0.0)),
-            )
-        return df
+        return df.withColumns(
+            {
+                o: F.coalesce(F.last(F.when(m, cs[o]), ignorenulls=True).over(running(key, order)), F.lit(0.0))
+                for o in outs
+            }
+        )
     size = _block_size(decay)
-    tag = "__lr_" + "_".join(outs)
+    tag = "__lr"
     rn, blk, k = f"{tag}_rn", f"{tag}_blk", f"{tag}_k"
     in_block = Window.partitionBy(key, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     d = F.lit(decay)
-    staged = (
-        df.withColumn(rn, F.row_number().over(bars(key, order)) - 1)
-        .withColumn(blk, F.floor(F.col(rn) / size).cast("int"))
-        .withColumn(k, F.sum(F.when(m, 1).otherwise(0)).over(in_block))
-    )
-    for o in outs:
-        staged = staged.withColumn(f"{tag}_c_{o}", cs[o])
-    for o in outs:
-        staged = staged.withColumn(
-            f"{tag}_l_{o}",
-            F.pow(d, F.col(k)) * F.sum(F.col(f"{tag}_c_{o}") * F.pow(d, -F.col(k))).over(in_block),
-        )
-    staged = staged.drop(*[f"{tag}_c_{o}" for o in outs])
+    staged = df.withColumns({rn: F.row_number().over(bars(key, order)) - 1, **{f"{tag}_c{i}": cs[o] for i, o in enumerate(outs)}})
+    staged = staged.withColumn(blk, F.floor(F.col(rn) / size).cast("int"))
+    staged = staged.withColumn(k, F.sum(F.when(m, 1).otherwise(0)).over(in_block))
+    staged = staged.withColumns(
+        {
+            f"{tag}_l{i}": F.pow(d, F.col(k)) * F.sum(F.col(f"{tag}_c{i}") * F.pow(d, -F.col(k))).over(in_block)
+            for i in range(len(outs))
+        }
+    ).drop(*[f"{tag}_c{i}" for i in range(len(outs))])
     summary = staged.groupBy(key, blk).agg(
         F.max(k).alias("k_end"),
-        *[F.max_by(f"{tag}_l_{o}", rn).alias(f"e_{i}") for i, o in enumerate(outs)],
+        *[F.max_by(f"{tag}_l{i}", rn).alias(f"e_{i}") for i in range(len(outs))],
     )
     init = F.struct(
         *[F.lit(0.0).alias(f"y_{i}") for i in range(len(outs))],
@@ -127,8 +123,11 @@ def linear_recurrence(
         step,
     )
     carries = summary.groupBy(key).agg(folded.alias(f"{tag}_fold"))
-    joined = staged.join(carries, on=key, how="left")
-    for i, o in enumerate(outs):
-        carry = F.element_at(F.col(f"{tag}_fold")[f"ys_{i}"], F.col(blk) + 1)
-        joined = joined.withColumn(o, F.col(f"{tag}_l_{o}") + carry * F.pow(d, F.col(k)))
-    return joined.drop(rn, blk, k, f"{tag}_fold", *[f"{tag}_l_{o}" for o in outs])
+    joined = staged.join(carries, on=key, how="left").withColumns(
+        {
+            o: F.col(f"{tag}_l{i}")
+            + F.element_at(F.col(f"{tag}_fold")[f"ys_{i}"], F.col(blk) + 1) * F.pow(d, F.col(k))
+            for i, o in enumerate(outs)
+        }
+    )
+    return joined.drop(rn, blk, k, f"{tag}_fold", *[f"{tag}_l{i}" for i in range(len(outs))])
