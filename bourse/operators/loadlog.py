@@ -90,21 +90,17 @@ def plan_load_ranges(
     )
 
 
-def request_log_rows(batches: DataFrame, price_rows: DataFrame, flow_rows: DataFrame) -> DataFrame:
+def request_log_rows(batches: DataFrame, record_batches: DataFrame) -> DataFrame:
     """One log row per vendor request with a valid ticker.
 
     Price requests are grouped by ``request_id`` with the ``price`` envelope
     as the main one; flow requests are single envelopes. ``rows`` counts the
     main envelope's records; the status is ``ok`` when it is good, and the
-    message is empty then, else the envelope's msg.
+    message is empty then, else the envelope's msg. ``record_batches`` holds
+    the ``batch_id`` of every delivered record.
     """
     env = vd.envelopes(batches, good_only=False).filter(valid_ticker("ticker"))
-    counts = (
-        price_rows.select("batch_id")
-        .unionByName(flow_rows.select("batch_id"))
-        .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    counts = record_batches.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
     env = env.join(counts, "batch_id", "left").withColumn("good", vd.good_envelope())
     is_main = F.col("dataset").isin("price", "flows")
     requests = env.withColumn(

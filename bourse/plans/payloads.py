@@ -22,6 +22,7 @@ from bourse.plans import ingest
 from bourse.sources import exchange as ex
 from bourse.sources import vendor as vd
 from bourse.sources.tables import read_table, run_folder
+from bourse.streaming import ingest as streaming
 
 # Default load window of the incremental loader.
 LOAD_START = dt.date(2000, 1, 3)
@@ -173,7 +174,8 @@ def replace_positions_job(spark: SparkSession, root: str) -> DataFrame:
 def record_load_log(spark: SparkSession, root: str) -> DataFrame:
     """The load log with one merged row per landed vendor request, written and read back."""
     landed = _landed(spark, root)
-    new_rows = loadlog.request_log_rows(landed.batches, landed.price_rows, landed.flow_rows)
+    delivered = landed.price_rows.select("batch_id").unionByName(landed.flow_rows.select("batch_id"))
+    new_rows = loadlog.request_log_rows(landed.batches, delivered)
     merged = loadlog.record_load_log(_t(spark, root, "load_log"), new_rows)
     path = f"{run_folder(spark, 'load_log')}/load_log"
     merged.write.mode("overwrite").parquet(path)
@@ -229,3 +231,32 @@ def sample_latest_closes(spark: SparkSession, root: str, n: int = 5, seed: str =
 
 def restated_bars(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.restated_bars(_t(spark, root, "daily_bars"), _landed(spark, root).canonical("prices"))
+
+
+# ------------------------------------------------------------------ streams
+
+
+def _stream(spark: SparkSession, root: str, dataset: str, stored: str) -> DataFrame:
+    """Stream the folder's landed envelopes into a store seeded from ``stored``."""
+    folder = run_folder(spark, f"stream_{dataset}")
+    store = streaming.StreamStore(spark, folder, dataset)
+    store.seed(_t(spark, root, stored))
+    records = {
+        "price": _t(spark, root, "vendor_price_rows"),
+        "price_adj": _t(spark, root, "vendor_adj_rows"),
+        "flows": _t(spark, root, "vendor_flow_rows"),
+    }
+    streaming.run_stream(
+        spark, root, store, records, f"{folder}/checkpoint", path_glob="fetch_batches.parquet"
+    )
+    return store.curated()
+
+
+def stream_ingest_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Curated prices kept current by streaming the landed price envelopes."""
+    return _stream(spark, root, "prices", "daily_bars")
+
+
+def stream_ingest_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Curated flows kept current by streaming the landed flow envelopes."""
+    return _stream(spark, root, "flows", "daily_flows")
