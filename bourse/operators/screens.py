@@ -72,7 +72,12 @@ def _screens(top: int = 10, rsi_max: float = 35.0) -> dict[str, Screen]:
     }
 
 
-SCREEN_NAMES = list(_screens())
+# Screens in report order.
+SCREEN_NAMES = [
+    "top_gainers", "top_losers", "volume_anomalies", "near_52w_high", "near_52w_low",
+    "top_foreign_buys", "top_foreign_sells", "both_bought", "active_streaks",
+    "momentum_ranking", "mean_reversion_candidates",
+]
 
 
 def screen_spec(name: str, **params) -> Screen:
