@@ -350,7 +350,7 @@ FROM votes
 
 MARK_TO_MARKET_SQL = f"""
 WITH lb AS (
-  SELECT ticker, arg_max(close, date) AS close, arg_max(prev, date) AS prev FROM (
+  SELECT ticker, arg_max_null(close, date) AS close, arg_max_null(prev, date) AS prev FROM (
     SELECT ticker, date, close, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev
     FROM daily_bars WHERE date <= {LATEST_DATE_SQL}) GROUP BY ticker),
 s AS ({FEATURE_SNAPSHOT_SQL})
@@ -379,7 +379,7 @@ HOLDINGS_VALUE_HISTORY_SQL = f"""
 WITH days AS (SELECT DISTINCT date FROM daily_bars WHERE date BETWEEN DATE '2025-01-02' AND {LATEST_DATE_SQL}),
 m AS (
   SELECT d.date, h.ticker, h.qty, h.avg_cost,
-    (SELECT arg_max(b.close, b.date) FROM daily_bars b WHERE b.ticker = h.ticker AND b.date <= d.date) AS close
+    (SELECT arg_max_null(b.close, b.date) FROM daily_bars b WHERE b.ticker = h.ticker AND b.date <= d.date) AS close
   FROM days d, holdings h)
 SELECT date, ticker, close,
   CASE WHEN close <> 0 THEN qty * close END AS market_value,

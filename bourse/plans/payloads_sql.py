@@ -193,7 +193,7 @@ FROM u LEFT JOIN c ON c.source = 'vendor' AND c.dataset = u.dataset AND c.ticker
 
 SAMPLE_LATEST_CLOSES_SQL = """
 WITH chosen AS (SELECT DISTINCT ticker FROM daily_bars ORDER BY md5('check' || ticker) LIMIT 5)
-SELECT ticker, max(date) AS date, arg_max(close, date) AS close
+SELECT ticker, max(date) AS date, arg_max_null(close, date) AS close
 FROM daily_bars WHERE ticker IN (SELECT ticker FROM chosen) GROUP BY ticker
 """
 
@@ -235,7 +235,7 @@ SELECT ticker, qty, avg_cost, CAST(NULL AS DATE) AS opened_at, CAST(NULL AS DATE
 """
 
 RECONCILE_CLOSES_SQL = f"""
-WITH p AS (SELECT ticker, max(date) AS date, arg_max(close, date) AS primary_close FROM daily_bars GROUP BY 1),
+WITH p AS (SELECT ticker, max(date) AS date, arg_max_null(close, date) AS primary_close FROM daily_bars GROUP BY 1),
 ok_months AS (
   SELECT DISTINCT b.ticker, CAST(try_strptime(m.date, '%Y%m%d') AS DATE) AS month
   FROM exchange_months m JOIN fetch_batches b ON b.batch_id = m.batch_id AND b.source = 'exchange'
