@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.exprs import nonzero, safe_div
-from bourse.functions.windows import bars, full, last_n, linear_recurrence, running
+from bourse.functions.windows import add_rolling, bars, linear_recurrence, running
 from bourse.operators.indicators import flow_sign, gain_loss_terms, price_delta, rsi_from_averages
 
 LOOKBACK_DAYS = 420
@@ -58,8 +58,31 @@ _INVESTOR_COLUMNS = {
 }
 
 
+# Rolling inputs of the snapshot: (column, statistic, input, bars).
+ROLLING = [
+    ("__r_sma20", "mean", "close", 20),
+    ("__r_sma60", "mean", "close", 60),
+    ("__r_vol_mean_20", "mean", "volume", 20),
+    ("__r_vol_sum_5", "sum", "volume", 5),
+    ("__r_vol_mean_60", "mean", "volume", 60),
+    ("__r_vol_std_60", "std", "volume", 60),
+    ("__r_close_lo_252", "min", "close", 252),
+    ("__r_close_hi_252", "max", "close", 252),
+    ("__r_foreign_sum_5", "sum", "foreign_net_shares", 5),
+    ("__r_trust_sum_5", "sum", "trust_net_shares", 5),
+]
+
+
+def r(name: str) -> Column:
+    """A rolling input column added from :data:`ROLLING`."""
+    return F.col(f"__r_{name}")
+
+
 def _series(rn: Column) -> dict[str, tuple[Column, Column]]:
-    """Per-bar series of the snapshot: name -> (value, rn of its first input bar)."""
+    """Per-bar series of the snapshot: name -> (value, rn of its first input bar).
+
+    Rolling inputs come from :data:`ROLLING`, already added to the frame.
+    """
     close = F.col("close").cast("double")
     adj = F.col("adj_close").cast("double")
     vol = F.col("volume").cast("double")
@@ -70,23 +93,17 @@ def _series(rn: Column) -> dict[str, tuple[Column, Column]]:
     }
     for n in (1, 20, 60, 120):
         out[f"ret_{n}"] = (safe_div(adj, F.lag(adj, n).over(bars())) - 1.0, rn - n)
-    for n in (20, 60):
-        out[f"sma{n}"] = (F.when(full(close, n), F.avg(close).over(last_n(n))), rn - (n - 1))
-    out["vol_mean_20"] = (F.when(full(vol, 20), F.avg(vol).over(last_n(20))), rn - 19)
-    out["vol_sum_5"] = (F.when(full(vol, 5), F.sum(vol).over(last_n(5))), rn - 4)
-    w60 = last_n(60)
-    out["volume_z"] = (
-        F.when(full(vol, 60), safe_div(vol - F.avg(vol).over(w60), F.stddev_samp(vol).over(w60))),
-        rn - 59,
-    )
-    w252 = last_n(252)
-    lo, hi = F.min(close).over(w252), F.max(close).over(w252)
-    out["range_pos"] = (F.when(full(close, 252) & (hi > lo), safe_div(close - lo, hi - lo)), rn - 251)
+    out["sma20"] = (r("sma20"), rn - 19)
+    out["sma60"] = (r("sma60"), rn - 59)
+    out["vol_mean_20"] = (r("vol_mean_20"), rn - 19)
+    out["vol_sum_5"] = (r("vol_sum_5"), rn - 4)
+    out["volume_z"] = (safe_div(vol - r("vol_mean_60"), r("vol_std_60")), rn - 59)
+    lo, hi = r("close_lo_252"), r("close_hi_252")
+    out["range_pos"] = (F.when(hi > lo, safe_div(close - lo, hi - lo)), rn - 251)
     for inv, c in _INVESTOR_COLUMNS.items():
         out[f"{inv}_net"] = (F.col(c).cast("long"), rn)
-    for inv in ("foreign", "trust"):
-        x = F.col(_INVESTOR_COLUMNS[inv])
-        out[f"{inv}_sum_5"] = (F.when(full(x, 5), F.sum(x).over(last_n(5))).cast("long"), rn - 4)
+    out["foreign_sum_5"] = (r("foreign_sum_5"), rn - 4)
+    out["trust_sum_5"] = (r("trust_sum_5"), rn - 4)
     return out
 
 
@@ -138,6 +155,7 @@ def feature_snapshots(
     df = linear_recurrence(df, gain_loss_terms("__delta", RSI_WINDOW), F.lit(True), b)
     df = _streak_columns(df)
 
+    df = add_rolling(df, ROLLING)
     rn = F.col("__rn")
     series = _series(rn)
     # Each series with the first bar its value depends on, then carried
@@ -151,7 +169,7 @@ def feature_snapshots(
     carried = running()
     df = df.withColumns(
         {f"__L_{name}": F.last(f"__v_{name}", ignorenulls=True).over(carried) for name in series}
-    ).drop(*[f"__v_{n}" for n in series])
+    ).drop(*[f"__v_{n}" for n in series], *[r[0] for r in ROLLING])
 
     # Statistics of each row's own cut [t - lookback_days, t].
     if single_cut:
