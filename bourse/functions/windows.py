@@ -133,21 +133,19 @@ def linear_recurrence(
     return joined.drop(rn, blk, k, f"{tag}_fold", *[f"{tag}_l{i}" for i in range(len(outs))])
 
 
-# ---------------------------------------------------------------- rolling statistics in O(1) per bar
+# ---------------------------------------------------------------- rolling statistics
 #
 # Spark evaluates a sliding ROWS frame by re-aggregating the whole frame for
 # every row, so a 252-bar window costs 252 updates per bar. The helpers below
-# give the same values with a constant amount of work per bar: sums, means,
-# counts and variances are differences of running totals kept in exact
-# decimals (no cancellation error), and minima and maxima are built by
-# doubling (a window of 2k bars is two overlapping windows of k bars, joined
-# with one ``lag``), so a 252-bar extreme takes eight lags.
+# give the same values with a constant amount of work per bar where that is
+# exact enough: sums, means and counts are differences of running totals
+# (exact bigint totals for integer columns, double totals for prices), and
+# minima and maxima are built by doubling (a window of 2k bars is two
+# overlapping windows of k bars, joined with one ``lag``), so a 252-bar
+# extreme takes eight lags. The sample standard deviation keeps Spark's
+# sliding, numerically stable aggregate, so a constant window gives exactly 0.
 
-# Exact decimal types of running totals: prices keep 10 fractional digits,
-# integer quantities none. Both leave more than 10**16 of headroom for
-# decades of daily sums.
-PRICE_DECIMAL = "decimal(32,10)"
-COUNT_DECIMAL = "decimal(28,0)"
+INTEGRAL = ("bigint", "int", "smallint", "tinyint")
 
 
 def _tot(name: str, kind: str) -> str:
@@ -164,27 +162,23 @@ def add_rolling(
 
     ``stat`` is ``sum``, ``mean``, ``std`` (sample), ``min``, ``max`` or
     ``count``. Except for ``count``, a value is null unless all ``n`` bars
-    hold a non-null input. Integer columns are summed exactly; double columns
-    are summed as decimals with 10 fractional digits.
+    hold a non-null input. Integer columns are summed exactly as bigint.
     """
     w = bars(key, order)
     run = running(key, order)
     types = dict(df.dtypes)
 
-    def dec(c: str) -> Column:
-        integral = types[c] in ("bigint", "int", "smallint", "tinyint")
-        return F.col(c).try_cast(COUNT_DECIMAL if integral else PRICE_DECIMAL)
+    def integral(c: str) -> bool:
+        return types[c] in INTEGRAL
 
     cols = sorted({c for _, _, c, _ in specs})
-    need_sq = {c for _, s, c, _ in specs if s == "std"}
-    need_sum = {c for _, s, c, _ in specs if s in ("sum", "mean", "std")}
+    need_sum = {c for _, s, c, _ in specs if s in ("sum", "mean")}
     totals: dict[str, Column] = {}
     for c in cols:
         totals[_tot(c, "n")] = F.count(c).over(run)
         if c in need_sum:
-            totals[_tot(c, "s1")] = F.sum(dec(c)).over(run)
-        if c in need_sq:
-            totals[_tot(c, "s2")] = F.sum(dec(c) * dec(c)).over(run)
+            x = F.col(c).cast("long" if integral(c) else "double")
+            totals[_tot(c, "s1")] = F.sum(x).over(run)
     out = df.withColumns(totals)
 
     def window_total(c: str, kind: str, n: int) -> Column:
@@ -199,36 +193,50 @@ def add_rolling(
         if stat == "count":
             results[name] = cnt
         elif stat == "sum":
-            s = window_total(c, "s1", n)
-            integral = types[c] in ("bigint", "int", "smallint", "tinyint")
-            results[name] = F.when(is_full, s.cast("long") if integral else s.cast("double"))
+            results[name] = F.when(is_full, window_total(c, "s1", n))
         elif stat == "mean":
             results[name] = F.when(is_full, window_total(c, "s1", n).cast("double") / F.lit(float(n)))
         elif stat == "std":
-            s1, s2 = window_total(c, "s1", n), window_total(c, "s2", n)
-            num = (s2 * F.lit(n) - s1 * s1).cast("double")
-            results[name] = F.when(is_full & F.lit(n > 1), F.sqrt(num / F.lit(float(n * (n - 1)))))
+            x = F.col(c).cast("double")
+            results[name] = F.when(is_full, F.stddev_samp(x).over(last_n(n, key, order)))
         elif stat in ("min", "max"):
             extremes.append((name, stat, c, n))
             results[f"__full_{name}"] = is_full
         else:
             raise ValueError(f"unknown rolling statistic {stat!r}")
     out = out.withColumns(results)
-    for name, stat, c, n in extremes:
-        out = _doubling_extreme(out, name, stat, c, n, w)
-        out = out.withColumn(name, F.when(F.col(f"__full_{name}"), F.col(name))).drop(f"__full_{name}")
+    if extremes:
+        out = _doubling_extremes(out, extremes, w)
+        out = out.withColumns(
+            {name: F.when(F.col(f"__full_{name}"), F.col(name)) for name, _, _, _ in extremes}
+        ).drop(*[f"__full_{name}" for name, _, _, _ in extremes])
     return out.drop(*[x for x in out.columns if x.startswith("__tot_")])
 
 
-def _doubling_extreme(df: DataFrame, out: str, stat: str, c: str, n: int, w: WindowSpec) -> DataFrame:
-    """``min``/``max`` of ``c`` over the last ``n`` bars by doubling window sizes."""
-    pick = F.greatest if stat == "max" else F.least
-    level = f"__ext_{out}"
-    df = df.withColumn(level, F.col(c))
+def _doubling_extremes(df: DataFrame, extremes: list[tuple[str, str, str, int]], w: WindowSpec) -> DataFrame:
+    """``min``/``max`` over the last ``n`` bars by doubling window sizes.
+
+    A level of size ``2k`` is the extreme of the level ``k`` at this bar and
+    ``k`` bars earlier; the final window of ``n`` bars joins the largest
+    power-of-two level at this bar and ``n - 2**p`` bars earlier. All
+    extremes advance one level per step, so ``n = 252`` takes eight steps.
+    """
+    df = df.withColumns({name: F.col(c) for name, _, c, _ in extremes})
     size = 1
-    while size * 2 <= n:
-        df = df.withColumn(level, pick(F.col(level), F.lag(level, size).over(w)))
+    while True:
+        step = {}
+        for name, stat, _, n in extremes:
+            pick = F.greatest if stat == "max" else F.least
+            if size * 2 <= n:
+                step[name] = pick(F.col(name), F.lag(name, size).over(w))
+        if not step:
+            break
+        df = df.withColumns(step)
         size *= 2
-    if size < n:
-        df = df.withColumn(level, pick(F.col(level), F.lag(level, n - size).over(w)))
-    return df.withColumnRenamed(level, out)
+    finals = {}
+    for name, stat, _, n in extremes:
+        top = 1 << (n.bit_length() - 1)
+        if top < n:
+            pick = F.greatest if stat == "max" else F.least
+            finals[name] = pick(F.col(name), F.lag(name, n - top).over(w))
+    return df.withColumns(finals) if finals else df
