@@ -143,8 +143,9 @@ def feature_snapshots(
     ``panel`` holds bars joined to flows (``ticker, date, close, adj_close,
     volume`` and the three net flow columns). Rows after ``end`` are ignored,
     and each output row at ``t`` uses only the rows of its own cut.
-    ``single_cut`` states that the panel already lies inside one cut (one
-    as-of date), which lets the cut statistics use the whole partition.
+    ``single_cut`` states that the panel already is the cut of the one as-of
+    date ``end``: the last values then come from one aggregate per ticker
+    instead of running frames, and a ticker appears once.
     """
     if end is not None:
         panel = panel.filter(F.col("date") <= F.lit(end))
@@ -154,12 +155,46 @@ def feature_snapshots(
     )
     df = linear_recurrence(df, gain_loss_terms("__delta", RSI_WINDOW), F.lit(True), b)
     df = _streak_columns(df)
-
     df = add_rolling(df, ROLLING)
     rn = F.col("__rn")
     series = _series(rn)
-    # Each series with the first bar its value depends on, then carried
-    # forward as the last non-null (value, first bar) pair.
+    if single_cut:
+        last = _last_values_of_cut(df, series, end)
+    else:
+        last = _last_values_per_bar(df, series, b, lookback_days)
+        if start is not None:
+            last = last.filter(F.col("date") >= F.lit(start))
+    return _features(last)
+
+
+def _last_values_of_cut(df: DataFrame, series: dict[str, tuple[Column, Column]], as_of: dt.date) -> DataFrame:
+    """One row per ticker of a single cut: last non-null values and end-of-cut state."""
+    rn = F.col("__rn")
+    df = df.withColumns({f"__x_{name}": value for name, (value, _) in series.items()})
+    last = df.groupBy("ticker").agg(
+        F.max("date").alias("date"),
+        *[
+            F.max_by(f"__x_{name}", F.when(F.col(f"__x_{name}").isNotNull(), rn)).alias(f"__L_{name}")
+            for name in series
+        ],
+        *[F.max_by(f"__st_{inv}", rn).alias(f"__streak_{inv}") for inv in _INVESTOR_COLUMNS],
+        F.max_by("__gain", rn).alias("__g"),
+        F.max_by("__loss", rn).alias("__l"),
+        F.max(rn).alias("__pos"),
+        F.max(F.col("adj_close").cast("double")).alias("__peak"),
+    )
+    last = last.filter(F.col("date") == F.lit(as_of))
+    rsi14 = F.when(F.col("__pos") >= RSI_WINDOW - 1, rsi_from_averages(F.col("__g"), F.col("__l")))
+    return last.withColumn("__rsi14", rsi14)
+
+
+def _last_values_per_bar(
+    df: DataFrame, series: dict[str, tuple[Column, Column]], b: float, lookback_days: int
+) -> DataFrame:
+    """Per bar ``t``: the last values and state of the cut ``[t - lookback_days, t]``."""
+    rn = F.col("__rn")
+    # Each series with the first bar its value depends on, carried forward as
+    # the last non-null (value, first bar) pair.
     df = df.withColumns(
         {
             f"__v_{name}": F.when(value.isNotNull(), F.struct(value.alias("v"), first.alias("s")))
@@ -168,22 +203,13 @@ def feature_snapshots(
     )
     carried = running()
     df = df.withColumns(
-        {f"__L_{name}": F.last(f"__v_{name}", ignorenulls=True).over(carried) for name in series}
+        {f"__C_{name}": F.last(f"__v_{name}", ignorenulls=True).over(carried) for name in series}
     ).drop(*[f"__v_{n}" for n in series], *[r[0] for r in ROLLING])
-
-    # Statistics of each row's own cut [t - lookback_days, t].
-    if single_cut:
-        cut = Window.partitionBy("ticker")
-    else:
-        cut = (
-            Window.partitionBy("ticker")
-            .orderBy(F.unix_date(F.col("date")))
-            .rangeBetween(-lookback_days, 0)
-        )
+    cut = Window.partitionBy("ticker").orderBy(F.unix_date(F.col("date"))).rangeBetween(-lookback_days, 0)
     df = df.withColumns(
         {
             "__cut_first": F.min("__rn").over(cut),
-            "__cut_peak": F.max(F.col("adj_close").cast("double")).over(cut),
+            "__peak": F.max(F.col("adj_close").cast("double")).over(cut),
             "__cut_g0": F.min_by("__gain", "__rn").over(cut),
             "__cut_l0": F.min_by("__loss", "__rn").over(cut),
             "__cut_d0": F.min_by("__delta", "__rn").over(cut),
@@ -191,29 +217,34 @@ def feature_snapshots(
             "__cut_downs": F.sum(F.when(F.col("__delta") < 0, 1).otherwise(0)).over(cut),
         }
     )
-    if start is not None:
-        df = df.filter(F.col("date") >= F.lit(start))
-
     first = F.col("__cut_first")
-
-    def L(name: str) -> Column:
-        c = F.col(f"__L_{name}")
-        return F.when(c["s"] >= first, c["v"])
-
     # RSI of the cut: remove the state carried in from before its first bar.
-    steps = (rn - first).cast("double")
+    decay_in = F.pow(F.lit(b), (rn - first).cast("double"))
     ups = F.col("__cut_ups") - F.when(F.col("__cut_d0") > 0, 1).otherwise(0)
     downs = F.col("__cut_downs") - F.when(F.col("__cut_d0") < 0, 1).otherwise(0)
-    decay_in = F.pow(F.lit(b), steps)
-    gain_cut = F.when(ups > 0, F.greatest(F.col("__gain") - decay_in * F.col("__cut_g0"), F.lit(0.0))).otherwise(0.0)
-    loss_cut = F.when(downs > 0, F.greatest(F.col("__loss") - decay_in * F.col("__cut_l0"), F.lit(0.0))).otherwise(0.0)
-    rsi14 = F.when(rn - first >= RSI_WINDOW - 1, rsi_from_averages(gain_cut, loss_cut))
-
+    gain = F.when(ups > 0, F.greatest(F.col("__gain") - decay_in * F.col("__cut_g0"), F.lit(0.0))).otherwise(0.0)
+    loss = F.when(downs > 0, F.greatest(F.col("__loss") - decay_in * F.col("__cut_l0"), F.lit(0.0))).otherwise(0.0)
     bars_in_cut = rn - first + 1
 
     def streak(inv: str) -> Column:
-        s = F.col(f"__st_{inv}")
-        return (F.signum(s) * F.least(F.abs(s), bars_in_cut)).cast("long")
+        st = F.col(f"__st_{inv}")
+        return (F.signum(st) * F.least(F.abs(st), bars_in_cut)).cast("long")
+
+    return df.select(
+        "ticker",
+        "date",
+        *[F.when(F.col(f"__C_{n}")["s"] >= first, F.col(f"__C_{n}")["v"]).alias(f"__L_{n}") for n in series],
+        *[streak(inv).alias(f"__streak_{inv}") for inv in _INVESTOR_COLUMNS],
+        F.when(rn - first >= RSI_WINDOW - 1, rsi_from_averages(gain, loss)).alias("__rsi14"),
+        "__peak",
+    )
+
+
+def _features(last: DataFrame) -> DataFrame:
+    """The 30 snapshot columns from last values (``__L_*``) and cut state."""
+
+    def L(name: str) -> Column:
+        return F.col(f"__L_{name}")
 
     close, sma20, sma60 = L("close"), L("sma20"), L("sma60")
     ret20, ret60, ret120 = L("ret_20"), L("ret_60"), L("ret_120")
@@ -225,7 +256,7 @@ def feature_snapshots(
         return F.when(usable(close) & usable(avg), (close - avg) > F.lit(TREND_TOLERANCE) * F.abs(avg))
 
     fs5, ts5 = L("foreign_sum_5"), L("trust_sum_5")
-    out = df.select(
+    return last.select(
         F.col("ticker"),
         F.col("date"),
         close.alias("close"),
@@ -238,17 +269,17 @@ def feature_snapshots(
         sma20.alias("sma20"),
         sma60.alias("sma60"),
         F.when(usable(close) & usable(sma20), close / sma20 - 1.0).alias("dist_sma20"),
-        rsi14.alias("rsi14"),
+        F.col("__rsi14").alias("rsi14"),
         safe_div(nonzero(L("volume")), nonzero(L("vol_mean_20"))).alias("vol_ratio"),
         L("volume_z").alias("volume_z"),
         L("range_pos").alias("range_pos"),
-        (safe_div(L("adj_close"), F.col("__cut_peak")) - 1.0).alias("drawdown"),
+        (safe_div(L("adj_close"), F.col("__peak")) - 1.0).alias("drawdown"),
         L("foreign_net").alias("foreign_net"),
         L("trust_net").alias("trust_net"),
         L("dealer_net").alias("dealer_net"),
-        streak("foreign").alias("foreign_streak"),
-        streak("trust").alias("trust_streak"),
-        streak("dealer").alias("dealer_streak"),
+        F.col("__streak_foreign").cast("long").alias("foreign_streak"),
+        F.col("__streak_trust").cast("long").alias("trust_streak"),
+        F.col("__streak_dealer").cast("long").alias("dealer_streak"),
         fs5.alias("foreign_sum_5"),
         ts5.alias("trust_sum_5"),
         safe_div(
@@ -259,7 +290,6 @@ def feature_snapshots(
         above(sma20).alias("above_sma20"),
         above(sma60).alias("above_sma60"),
     )
-    return out
 
 
 def cut_start(as_of: dt.date, lookback_days: int = LOOKBACK_DAYS) -> dt.date:
