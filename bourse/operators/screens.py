@@ -105,21 +105,57 @@ def metrics_text(columns: tuple[str, ...]) -> Column:
     return F.concat_ws(", ", *pairs)
 
 
+# Metric that orders each screen.
+SCREEN_METRIC = {
+    "top_gainers": "ret_1", "top_losers": "ret_1", "volume_anomalies": "volume_z",
+    "near_52w_high": "range_pos", "near_52w_low": "range_pos", "top_foreign_buys": "foreign_net",
+    "top_foreign_sells": "foreign_net", "both_bought": "foreign_net", "active_streaks": "foreign_streak",
+    "momentum_ranking": "momentum_score", "mean_reversion_candidates": "mean_reversion_score",
+}
+
+
+def _sort_key(name: str) -> tuple[Column, Column]:
+    """(nulls-last flag, ascending key) that sorts like the screen's own order."""
+    x = F.col(SCREEN_METRIC[name]).cast("double")
+    return x.isNull(), (-x if name in DESCENDING else x)
+
+
+# Screens ranked from the largest metric down.
+DESCENDING = {
+    "top_gainers", "volume_anomalies", "near_52w_high", "top_foreign_buys", "both_bought",
+    "active_streaks", "momentum_ranking", "mean_reversion_candidates",
+}
+
+
 def all_screens(snapshot: DataFrame, *, with_metrics: bool = False, **params) -> DataFrame:
     """Every screen over the snapshot rows as ``date, section, rank, ticker``.
 
-    With ``with_metrics`` a ``metrics`` text column holds the screen's other
-    columns as ``name=value`` pairs.
+    All screens are ranked by one window over ``(date, section)``: each
+    screen contributes its filtered rows with a common sort key, so the
+    whole report takes a single shuffle. With ``with_metrics`` a ``metrics``
+    text column holds the screen's other columns as ``name=value`` pairs.
     """
     parts = []
     for name in SCREEN_NAMES:
         spec = screen_spec(name, **params)
-        ranked = run_screen(snapshot, name, keep_date=True, **params)
-        cols = [F.col("date"), F.lit(name).alias("section"), F.col("rank"), F.col("ticker")]
+        rows = snapshot if spec.where is None else snapshot.filter(spec.where)
+        nulls_last, key = _sort_key(name)
+        cols = [
+            F.col("date"),
+            F.lit(name).alias("section"),
+            F.col("ticker"),
+            nulls_last.alias("__nulls"),
+            key.alias("__key"),
+            F.lit(spec.limit).cast("int").alias("__limit"),
+        ]
         if with_metrics:
             cols.append(metrics_text(spec.columns).alias("metrics"))
-        parts.append(ranked.select(*cols))
+        parts.append(rows.select(*cols))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    w = Window.partitionBy("date", "section").orderBy("__nulls", "__key", "ticker")
+    ranked = out.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = ranked.filter(F.col("__limit").isNull() | (F.col("rank") <= F.col("__limit")))
+    keep = ["date", "section", "rank", "ticker"] + (["metrics"] if with_metrics else [])
+    return ranked.select(*keep)

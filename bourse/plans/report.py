@@ -1,7 +1,7 @@
 """The daily digest: every screen of one day beside health, regime and holdings.
 
 One snapshot at the as-of date (420-day lookback, all loaded tickers) is
-written once and read by every output; screens and the regime see only the
+written once to the report folder and read by every output; screens and the regime see only the
 universe, holdings and the watchlist see every ticker. The store is only
 read; the outputs are written under the report folder partitioned by date.
 """
@@ -24,17 +24,19 @@ from bourse.operators.snapshot import LOOKBACK_DAYS, feature_snapshot
 from bourse.sources.tables import read_table, run_folder
 
 
+OUTPUTS = ["screens", "health", "regime", "holdings", "watchlist", "totals"]
+
+
 @dataclass
 class Digest:
-    """All outputs of one daily report."""
+    """All outputs of one daily report, as written under ``folder``."""
 
     as_of: dt.date
-    screens: DataFrame
-    health: DataFrame
-    regime: DataFrame
-    holdings: DataFrame
-    watchlist: DataFrame
-    totals: DataFrame
+    folder: str
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """One written output (``screens``, ``health``, ``regime``, ``holdings``, ``watchlist``, ``totals``)."""
+        return spark.read.parquet(f"{self.folder}/{name}").withColumn("date", F.col("date").cast("date"))
 
 
 def build_digest(
@@ -52,7 +54,9 @@ def build_digest(
     as_of = resolve_as_of(bars, requested)
     if as_of is None:
         raise ValueError(f"no stored bar on or before {requested}")
-    snap_path = f"{out}/_snapshot"
+    # Written once to the report folder: every output reads the stored
+    # snapshot, so it is computed once and survives lost executors.
+    snap_path = f"{out}/snapshot"
     feature_snapshot(attach_flows(bars, flows), as_of, lookback_days).write.mode("overwrite").parquet(snap_path)
     snap = spark.read.parquet(snap_path)
     universe = ticker_set(ticker_sets, "universe")
@@ -66,17 +70,14 @@ def build_digest(
         "watchlist": watchlist_view(snap, ticker_set(ticker_sets, "watchlist")),
     }
     outputs["totals"] = portfolio_totals(outputs["holdings"])
-    stored = {}
     for name, df in outputs.items():
         dated = df if "date" in df.columns else df.withColumn("date", F.lit(as_of))
         dated.write.mode("overwrite").partitionBy("date").parquet(f"{out}/{name}")
-        back = spark.read.parquet(f"{out}/{name}").withColumn("date", F.col("date").cast("date"))
-        stored[name] = back.select(*df.columns) if "date" in df.columns else back.drop("date")
-    return Digest(as_of, **stored)
+    return Digest(as_of, out)
 
 
 def daily_digest(spark: SparkSession, root: str, requested: dt.date | None = None) -> DataFrame:
     """The digest's screen table: ``date, section, rank, ticker, metrics``."""
     tables = [read_table(spark, root, n) for n in ("daily_bars", "daily_flows", "load_log", "holdings", "ticker_sets")]
     digest = build_digest(spark, *tables, run_folder(spark, "daily_digest"), requested)
-    return digest.screens.select("date", "section", "rank", "ticker", "metrics")
+    return digest.read(spark, "screens").select("date", "section", "rank", "ticker", "metrics")

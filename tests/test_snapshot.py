@@ -126,3 +126,16 @@ def test_neutral_with_nothing_scored(spark):
     few = panel.filter(F.col("date") <= days[10])
     row = market_regime(feature_snapshot(few, days[10])).first()
     assert row["regime"] == "Neutral" and row["breadth_n"] == 0 and row["median_ret_20"] == 0.0
+
+
+def test_all_screens_match_each_screen(spark, panel):
+    from bourse.operators.screens import SCREEN_NAMES, all_screens
+
+    days = [r.date for r in panel.select("date").distinct().orderBy("date").collect()]
+    snaps = feature_snapshots(panel, days[-30], days[-1])
+    together = {tuple(r) for r in all_screens(snaps).collect()}
+    one_by_one = set()
+    for name in SCREEN_NAMES:
+        for r in run_screen(snaps, name, keep_date=True).collect():
+            one_by_one.add((r["date"], name, r["rank"], r["ticker"]))
+    assert together == one_by_one and len(together) > 30
