@@ -205,25 +205,27 @@ def _last_values_per_bar(
     df = df.withColumns(
         {f"__C_{name}": F.last(f"__v_{name}", ignorenulls=True).over(carried) for name in series}
     ).drop(*[f"__v_{n}" for n in series], *[r[0] for r in ROLLING])
-    cut = Window.partitionBy("ticker").orderBy(F.unix_date(F.col("date"))).rangeBetween(-lookback_days, 0)
+    # Running counts of up and down moves, so a cut's counts are differences.
     df = df.withColumns(
         {
-            "__cut_first": F.min("__rn").over(cut),
-            "__peak": F.max(F.col("adj_close").cast("double")).over(cut),
-            "__cut_g0": F.min_by("__gain", "__rn").over(cut),
-            "__cut_l0": F.min_by("__loss", "__rn").over(cut),
-            "__cut_d0": F.min_by("__delta", "__rn").over(cut),
-            "__cut_ups": F.sum(F.when(F.col("__delta") > 0, 1).otherwise(0)).over(cut),
-            "__cut_downs": F.sum(F.when(F.col("__delta") < 0, 1).otherwise(0)).over(cut),
+            "__ups": F.sum(F.when(F.col("__delta") > 0, 1).otherwise(0)).over(carried),
+            "__downs": F.sum(F.when(F.col("__delta") < 0, 1).otherwise(0)).over(carried),
         }
     )
-    first = F.col("__cut_first")
+    # Two aggregates over each bar's cut: the cut's peak, and the state at its
+    # first bar (the minimum of a struct led by the bar number).
+    cut = Window.partitionBy("ticker").orderBy(F.unix_date(F.col("date"))).rangeBetween(-lookback_days, 0)
+    at_first = F.struct("__rn", "__gain", "__loss", "__ups", "__downs")
+    df = df.withColumns(
+        {"__peak": F.max(F.col("adj_close").cast("double")).over(cut), "__s": F.min(at_first).over(cut)}
+    )
+    first = F.col("__s.__rn")
     # RSI of the cut: remove the state carried in from before its first bar.
     decay_in = F.pow(F.lit(b), (rn - first).cast("double"))
-    ups = F.col("__cut_ups") - F.when(F.col("__cut_d0") > 0, 1).otherwise(0)
-    downs = F.col("__cut_downs") - F.when(F.col("__cut_d0") < 0, 1).otherwise(0)
-    gain = F.when(ups > 0, F.greatest(F.col("__gain") - decay_in * F.col("__cut_g0"), F.lit(0.0))).otherwise(0.0)
-    loss = F.when(downs > 0, F.greatest(F.col("__loss") - decay_in * F.col("__cut_l0"), F.lit(0.0))).otherwise(0.0)
+    ups = F.col("__ups") - F.col("__s.__ups")
+    downs = F.col("__downs") - F.col("__s.__downs")
+    gain = F.when(ups > 0, F.greatest(F.col("__gain") - decay_in * F.col("__s.__gain"), F.lit(0.0))).otherwise(0.0)
+    loss = F.when(downs > 0, F.greatest(F.col("__loss") - decay_in * F.col("__s.__loss"), F.lit(0.0))).otherwise(0.0)
     bars_in_cut = rn - first + 1
 
     def streak(inv: str) -> Column:
