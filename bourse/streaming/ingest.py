@@ -23,12 +23,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
 from bourse.functions.exprs import valid_ticker
 from bourse.operators.loadlog import request_log_rows
+from bourse.operators.panel import small_side
 from bourse.schemas import FETCH_BATCHES, FLOWS, PRICES
 from bourse.sources import vendor as vd
 
@@ -45,7 +46,13 @@ ARRIVAL = StructType(
 )
 
 # Envelope rows as stored by the stream: the landed columns and the micro-batch.
-ENVELOPE_LOG = StructType(list(FETCH_BATCHES.fields) + [StructField("epoch", LongType())])
+ENVELOPE_LOG = StructType(
+    list(FETCH_BATCHES.fields) + [StructField("epoch", LongType()), StructField("bucket", IntegerType())]
+)
+
+# Buckets of the envelope table: a micro-batch re-reads only the buckets of
+# the requests it touches, not every envelope that ever arrived.
+ENVELOPE_BUCKETS = 64
 
 DATASETS = {
     "prices": {"schema": PRICES, "envelopes": ["price", "price_adj"], "main": "price"},
@@ -82,19 +89,28 @@ class StreamStore:
             "overwrite"
         ).partitionBy("year").parquet(self.folder("state"))
         self.spark.createDataFrame([], ENVELOPE_LOG).write.mode("overwrite").partitionBy(
-            "epoch"
+            "bucket", "epoch"
         ).parquet(self.folder("envelopes"))
 
     def state(self) -> DataFrame:
         return self.spark.read.schema(_state_schema(self.dataset)).parquet(self.folder("state"))
 
-    def envelopes(self) -> DataFrame:
-        return self.spark.read.schema(ENVELOPE_LOG).parquet(self.folder("envelopes"))
+    def envelopes(self, buckets: list[int]) -> DataFrame:
+        """Arrived envelopes of the given buckets (pruned to those partitions)."""
+        stored = self.spark.read.schema(ENVELOPE_LOG).parquet(self.folder("envelopes"))
+        return stored.filter(F.col("bucket").isin(buckets))
+
 
     def curated(self) -> DataFrame:
         return self.state().select(*DATASETS[self.dataset]["schema"].fieldNames())
 
 
+def request_bucket(dataset: str) -> Column:
+    """Bucket of an envelope's request: price and adjusted envelopes share it."""
+    key = "request_id" if dataset == "prices" else "batch_id"
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(ENVELOPE_BUCKETS)).cast("int")
+
+
 def _rows_for_requests(dataset: str, env: DataFrame, records: dict[str, DataFrame]) -> DataFrame:
     """Canonical candidate rows of the given envelopes, each with its arrival key.
 
@@ -118,20 +134,23 @@ def _process(store: StreamStore, records: dict[str, DataFrame], batch: DataFrame
     spark, dataset = store.spark, store.dataset
     spec = DATASETS[dataset]
     env = batch.filter((F.col("source") == "vendor") & F.col("dataset").isin(*spec["envelopes"]))
+    env = env.withColumn("bucket", request_bucket(dataset))
     env.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
-    ).partitionBy("epoch").parquet(store.folder("envelopes"))
-    vd.vendor_rejects(env).write.mode("overwrite").parquet(f"{store.folder('rejects')}/epoch={epoch}")
-    main = env.filter(F.col("dataset") == spec["main"])
+    ).partitionBy("bucket", "epoch").parquet(store.folder("envelopes"))
+    vd.vendor_rejects(env.drop("bucket")).write.mode("overwrite").parquet(f"{store.folder('rejects')}/epoch={epoch}")
+    main = env.filter(F.col("dataset") == spec["main"]).drop("bucket")
     request_log_rows(main, records[spec["main"]].select("batch_id")).write.mode("overwrite").parquet(
         f"{store.folder('log')}/epoch={epoch}"
     )
 
     # Requests touched by this batch, rebuilt from every envelope arrived so far.
-    arrived = store.envelopes().drop("epoch")
+    # The bucket numbers are at most ENVELOPE_BUCKETS small integers.
+    buckets = [r.bucket for r in env.select("bucket").distinct().collect()]
+    arrived = store.envelopes(buckets).drop("epoch", "bucket")
     key = "request_id" if dataset == "prices" else "batch_id"
     touched = env.select(key).distinct()
-    scope = arrived.join(F.broadcast(touched), key, "left_semi")
+    scope = arrived.join(small_side(touched), key, "left_semi")
     rows = _rows_for_requests(dataset, scope, records)
     incoming = rows.select(
         *spec["schema"].fieldNames(),
