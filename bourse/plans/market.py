@@ -324,4 +324,11 @@ def regime_history(spark: SparkSession, root: str, start: dt.date = dt.date(2025
 
 
 def screen_history(spark: SparkSession, root: str, start: dt.date = dt.date(2025, 7, 1), end: dt.date | None = None) -> DataFrame:
-    return all_screens(_history(spark, root, start, end, universe_only=True))
+    """Every screen on every trading day in range.
+
+    The daily snapshots are written once and all eleven screens read the
+    stored table, instead of each screen recomputing the history.
+    """
+    path = run_folder(spark, "screen_history_snapshots")
+    _history(spark, root, start, end, universe_only=True).write.mode("overwrite").parquet(path)
+    return all_screens(spark.read.parquet(path))
