@@ -17,7 +17,7 @@ from bourse.operators import indicators as ind
 from bourse.operators.panel import attach_flows, price_flow_panel, restrict_to_universe, ticker_set, tracked_tickers
 from bourse.operators.portfolio import holdings_value_history, mark_to_market, portfolio_totals, watchlist_view
 from bourse.operators.regime import market_regime
-from bourse.operators.screens import SCREEN_NAMES, all_screens, run_screen
+from bourse.operators.screens import all_screens, run_screen
 from bourse.operators.snapshot import LOOKBACK_DAYS, SNAPSHOT_COLUMNS, feature_snapshot, feature_snapshots
 from bourse.sources.tables import read_table, run_folder
 
