@@ -69,10 +69,14 @@ def build_digest(
         "holdings": mark_to_market(holdings, bars, snap, as_of),
         "watchlist": watchlist_view(snap, ticker_set(ticker_sets, "watchlist")),
     }
-    outputs["totals"] = portfolio_totals(outputs["holdings"])
     for name, df in outputs.items():
         dated = df if "date" in df.columns else df.withColumn("date", F.lit(as_of))
         dated.write.mode("overwrite").partitionBy("date").parquet(f"{out}/{name}")
+    # Totals read the written marks instead of marking the holdings again.
+    marks = spark.read.parquet(f"{out}/holdings")
+    portfolio_totals(marks).withColumn("date", F.lit(as_of)).write.mode("overwrite").partitionBy("date").parquet(
+        f"{out}/totals"
+    )
     return Digest(as_of, out)
 
 
