@@ -386,3 +386,62 @@ SELECT date, ticker, close,
   CASE WHEN close <> 0 THEN qty * close - qty * avg_cost END AS unrealized_pnl
 FROM m
 """
+
+
+def _joined(parts: list[tuple[str, list[str]]]) -> str:
+    """Join per-indicator results on (ticker, date), keeping the named columns."""
+    sel = ", ".join(f"t{i}.{c}" for i, (_, cols) in enumerate(parts) for c in cols)
+    first = f"({parts[0][0]}) t0"
+    joins = " ".join(
+        f"JOIN ({sql}) t{i} ON t{i}.ticker = t0.ticker AND t{i}.date = t0.date"
+        for i, (sql, _) in enumerate(parts)
+        if i
+    )
+    return f"SELECT t0.ticker, t0.date, {sel} FROM {first} {joins}"
+
+
+SMA_60_SQL = SMA_SQL.replace("19 PRECEDING", "59 PRECEDING").replace("= 20", "= 60").replace("sma_20", "sma_60")
+RETURNS_1_SQL = RETURNS_SQL.replace("lag(adj_close, 20)", "lag(adj_close, 1)").replace("ret_20", "ret_1")
+TRUST_SUM_SQL = FLOW_SUM_SQL.replace("foreign_net_shares", "trust_net_shares").replace("foreign_sum_5", "trust_sum_5")
+
+APPLY_INDICATORS_SQL = _joined(
+    [
+        (SMA_SQL, ["sma_20"]),
+        (SMA_60_SQL, ["sma_60"]),
+        (RSI_SQL, ["rsi_14"]),
+        (RETURNS_1_SQL, ["ret_1"]),
+        (FLOW_STREAK_SQL, ["trust_streak"]),
+    ]
+)
+
+INDICATOR_PANEL_SQL = _joined(
+    [
+        (SMA_SQL, ["sma_20"]),
+        (EMA_SQL, ["ema_20"]),
+        (RSI_SQL, ["rsi_14"]),
+        (RETURNS_1_SQL, ["ret_1"]),
+        (RETURNS_SQL, ["ret_20"]),
+        (VOLUME_ZSCORE_SQL, ["volume_z"]),
+        (HIGH_LOW_52W_SQL, ["range_pos"]),
+        (DRAWDOWN_FROM_PEAK_SQL, ["drawdown"]),
+        (FLOW_SUM_SQL, ["foreign_sum_5"]),
+        (TRUST_SUM_SQL, ["trust_sum_5"]),
+        (FLOW_STREAK_SQL, ["foreign_streak", "trust_streak"]),
+        (FLOW_VS_VOLUME_SQL, ["foreign_vs_vol"]),
+    ]
+)
+
+_FEATURES = [
+    "close", "adj_close", "volume", "ret_1", "ret_20", "ret_60", "ret_120", "sma20", "sma60", "dist_sma20",
+    "rsi14", "vol_ratio", "volume_z", "range_pos", "drawdown", "foreign_net", "trust_net", "dealer_net",
+    "foreign_streak", "trust_streak", "dealer_streak", "foreign_sum_5", "trust_sum_5", "inst_flow_strength",
+    "momentum_score", "mean_reversion_score", "above_sma20", "above_sma60",
+]
+
+TICKER_FEATURES_SQL = f"""
+SELECT ticker, feature, value FROM (
+  SELECT ticker, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _FEATURES)}
+  FROM ({FEATURE_SNAPSHOT_SQL})
+  WHERE ticker IN (SELECT ticker FROM ticker_sets WHERE set_name = 'watchlist'))
+UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(_FEATURES)}))
+"""

@@ -255,3 +255,26 @@ cmp AS (
 SELECT ticker, date, "primary", secondary, note, (SELECT count(*) FROM checked) AS checked
 FROM cmp WHERE note IS NOT NULL
 """
+
+QUARANTINE_BAD_RECORDS_SQL = f"""
+SELECT DISTINCT batch_id, seq, reason FROM (
+  SELECT batch_id, CAST(NULL AS INTEGER) AS seq, 'bad_status' AS reason
+  FROM fetch_batches WHERE source = 'vendor' AND NOT ({GOOD})
+  UNION ALL
+  SELECT batch_id, NULL, 'bad_status' FROM exchange_months WHERE NOT (stat IS NULL OR stat = 'OK')
+  UNION ALL
+  SELECT batch_id, NULL, 'bad_ticker' FROM fetch_batches WHERE ticker IS NULL OR NOT {VALID_TICKER}
+  UNION ALL
+  SELECT r.batch_id, r.seq, CASE WHEN {ISO.replace('date', 'r.date')} IS NULL THEN 'bad_date' ELSE 'out_of_range' END
+  FROM (SELECT batch_id, seq, date FROM vendor_price_rows UNION ALL SELECT batch_id, seq, date FROM vendor_flow_rows) r
+  LEFT JOIN fetch_batches b USING (batch_id)
+  WHERE {ISO.replace('date', 'r.date')} IS NULL
+     OR NOT ({ISO.replace('date', 'r.date')} BETWEEN b.start_date AND b.end_date)
+  UNION ALL
+  SELECT batch_id, seq, 'unknown_name' FROM vendor_flow_rows
+  WHERE name NOT IN ('Foreign_Investor', 'Foreign_Dealer_Self', 'Investment_Trust', 'Dealer_self', 'Dealer_Hedging')
+  UNION ALL
+  SELECT batch_id, pos, 'bad_date' FROM ({CONVERT_ROC_DATES_SQL}) WHERE bad
+  UNION ALL
+  SELECT batch_id, pos, 'bad_number' FROM ({CLEAN_NUMERIC_TEXT_SQL}) WHERE bad)
+"""

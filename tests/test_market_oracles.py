@@ -54,3 +54,15 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, sf001, name, job, sql):
     assert_same(job(spark, sf001), sf001, sql, rel=1e-8, abs_=1e-9)
+
+
+MORE = [
+    ("apply_indicators", market.apply_indicators_job, market_sql.APPLY_INDICATORS_SQL),
+    ("indicator_panel", market.indicator_panel, market_sql.INDICATOR_PANEL_SQL),
+    ("ticker_features", market.ticker_features, market_sql.TICKER_FEATURES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_composed_jobs_match_sql(spark, sf001, name, job, sql):
+    assert_same(job(spark, sf001), sf001, sql, rel=1e-8, abs_=1e-9)

@@ -35,6 +35,7 @@ CASES = [
     ("reconcile_closes", payloads.reconcile_closes, payloads_sql.RECONCILE_CLOSES_SQL),
     ("stream_ingest_prices", payloads.stream_ingest_prices, payloads_sql.STREAM_INGEST_PRICES_SQL),
     ("stream_ingest_flows", payloads.stream_ingest_flows, payloads_sql.STREAM_INGEST_FLOWS_SQL),
+    ("quarantine_bad_records", payloads.quarantine_bad_records, payloads_sql.QUARANTINE_BAD_RECORDS_SQL),
 ]
 
 
