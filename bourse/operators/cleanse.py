@@ -9,7 +9,6 @@ from bourse.functions.exprs import iso_date, valid_ticker
 from bourse.schemas import FLOWS, PRICES, assert_schema
 from bourse.sources import exchange as ex
 from bourse.sources import vendor as vd
-from bourse.operators.panel import small_side
 
 
 def arrival(landed_at: str = "landed_at", batch_id: str = "batch_id", seq: str | None = "seq") -> F.Column:
@@ -40,7 +39,7 @@ def canonical_prices(batches: DataFrame, price_rows: DataFrame, adj_rows: DataFr
     """
     rows = vd.attach_adjusted_close(batches, price_rows, adj_rows).filter(F.col("date").isNotNull())
     env = vd.envelopes(batches, "price").select("batch_id", "landed_at")
-    rows = rows.join(small_side(env), "batch_id")
+    rows = rows.join(env, "batch_id")
     latest = latest_per_key(
         rows, ["ticker", "date"], arrival(), ["open", "high", "low", "close", "adj_close", "volume"]
     )
@@ -51,7 +50,7 @@ def canonical_flows(batches: DataFrame, flow_rows: DataFrame) -> DataFrame:
     """Net flows per ``(ticker, date)`` of the latest arriving good batch."""
     nets = vd.net_flows_by_investor(batches, flow_rows)
     env = vd.envelopes(batches, "flows").select("batch_id", "landed_at")
-    nets = nets.join(small_side(env), "batch_id")
+    nets = nets.join(env, "batch_id")
     latest = latest_per_key(
         nets,
         ["ticker", "date"],
@@ -111,7 +110,7 @@ def quarantine_bad_records(
     bad_ticker = batches.filter(F.col("ticker").isNull() | ~valid_ticker("ticker")).select(
         "batch_id", null_seq.alias("seq"), F.lit("bad_ticker").alias("reason")
     )
-    ranges = small_side(batches.select("batch_id", "start_date", "end_date"))
+    ranges = batches.select("batch_id", "start_date", "end_date")
     records = (
         price_rows.select("batch_id", "seq", "date")
         .unionByName(flow_rows.select("batch_id", "seq", "date"))

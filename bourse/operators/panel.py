@@ -10,18 +10,11 @@ from pyspark.sql import functions as F
 FLOW_COLUMNS = ["foreign_net_shares", "trust_net_shares", "dealer_net_shares"]
 PRICE_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
 
-# Largest key set that is ever broadcast; larger sets take a shuffle join.
-BROADCAST_KEY_LIMIT = 200_000
-
-
-def small_side(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Mark ``keys`` for broadcast only when its row count is proven small.
-
-    The count runs on the key table alone (a ticker list), so it is cheap; a
-    set above ``limit`` rows is left to a regular shuffle join instead.
-    """
-    n = keys.count()
-    return F.broadcast(keys) if n <= limit else keys
+# Joins against key sets (universe, watchlist, holdings, envelope lists) carry
+# no broadcast hint: Spark broadcasts a side only when its measured size is
+# under spark.sql.autoBroadcastJoinThreshold (at run time under adaptive
+# execution) and falls back to a shuffle join otherwise, so nothing is
+# broadcast without a size check and no extra counting job is needed.
 
 
 def ticker_set(ticker_sets: DataFrame, name: str) -> DataFrame:
@@ -31,7 +24,7 @@ def ticker_set(ticker_sets: DataFrame, name: str) -> DataFrame:
 
 def restrict_to_universe(df: DataFrame, universe: DataFrame) -> DataFrame:
     """Keep rows whose ticker is in ``universe`` (exact text; repeats do not multiply)."""
-    keys = small_side(universe.select("ticker").distinct())
+    keys = universe.select("ticker").distinct()
     return df.join(keys, on="ticker", how="left_semi")
 
 

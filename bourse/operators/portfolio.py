@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.exprs import safe_div
-from bourse.operators.panel import date_range, small_side
+from bourse.operators.panel import date_range
 
 
 def _usable_close(c: F.Column) -> F.Column:
@@ -21,7 +21,7 @@ def last_bars(bars: DataFrame, tickers: DataFrame, as_of: dt.date) -> DataFrame:
     ``close`` is that bar's raw close (possibly null) and ``prev`` the raw
     close of the bar before; one aggregate per ticker over that ticker's bars.
     """
-    held = bars.join(small_side(tickers.select("ticker").distinct()), "ticker", "left_semi")
+    held = bars.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
     held = date_range(held, None, as_of).withColumn(
         "prev", F.lag("close").over(Window.partitionBy("ticker").orderBy("date"))
     )
@@ -75,7 +75,7 @@ def portfolio_totals(marks: DataFrame) -> DataFrame:
 
 def watchlist_view(snapshot: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Snapshot rows of watched tickers (not restricted to the universe)."""
-    keys = small_side(watchlist.select("ticker").distinct())
+    keys = watchlist.select("ticker").distinct()
     return snapshot.join(keys, "ticker", "left_semi").select(
         "ticker", "close", "ret_1", "ret_20", "rsi14", "above_sma20", "momentum_score", "foreign_streak"
     )
@@ -99,7 +99,7 @@ def holdings_value_history(holdings: DataFrame, bars: DataFrame, start: dt.date,
         .join(F.broadcast(days), "date")
         .withColumn("__probe", F.lit(1))
     )
-    held = bars.join(small_side(holdings.select("ticker").distinct()), "ticker", "left_semi")
+    held = bars.join(holdings.select("ticker").distinct(), "ticker", "left_semi")
     held = date_range(held, None, end).select(
         "ticker", "date", F.struct(F.col("close")).alias("__bar"), F.lit(0).alias("__probe")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.operators.cleanse import latest_per_key
-from bourse.operators.panel import small_side
 from bourse.sources import exchange as ex
 
 # Largest absolute gap between two closes that still counts as a match.
@@ -49,13 +48,13 @@ def reconcile_closes(bars: DataFrame, batches: DataFrame, months: DataFrame) ->
     ok_months = (
         months.filter(ex.accepted())
         .select("batch_id", F.try_to_date(F.col("date"), "yyyyMMdd").alias("month"))
-        .join(small_side(env), "batch_id")
+        .join(env, "batch_id")
         .select("ticker", "month")
         .distinct()
     )
     checked = primary.withColumn("month", F.trunc("date", "month")).join(ok_months, ["ticker", "month"], "left_semi")
     quotes = ex.normalize_exchange_quotes(batches, months).join(
-        small_side(env.select("batch_id", "landed_at")), "batch_id"
+        env.select("batch_id", "landed_at"), "batch_id"
     )
     secondary = latest_per_key(
         quotes, ["ticker", "date"], F.struct("landed_at", "batch_id", "pos"), ["close"]

@@ -22,7 +22,6 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from bourse.functions.exprs import valid_ticker
 from bourse.operators.cleanse import canonical_flows, canonical_prices
 from bourse.operators.loadlog import MAIN_ENVELOPE, plan_load_ranges, record_load_log, requested_tickers
-from bourse.operators.panel import small_side
 from bourse.operators.store import merge_partitions, upsert_by_key
 from bourse.schemas import FLOWS, LOAD_LOG, PRICES
 from bourse.sources import vendor as vd
@@ -138,7 +137,7 @@ def unit_status(batches: DataFrame, plan: DataFrame) -> DataFrame:
         "dataset", F.when(F.col("dataset") == "price", F.lit("prices")).otherwise(F.lit("flows"))
     ).withColumn("good", vd.good_envelope())
     todo = plan.filter(~F.col("skip"))
-    hits = env.join(small_side(todo.select("ticker", "dataset", "load_start", "load_end")), ["ticker", "dataset"]).filter(
+    hits = env.join(todo.select("ticker", "dataset", "load_start", "load_end"), ["ticker", "dataset"]).filter(
         (F.col("start_date") <= F.col("load_end")) & (F.col("end_date") >= F.col("load_start"))
     )
     return hits.groupBy("ticker", "dataset").agg(
@@ -174,7 +173,7 @@ def incremental_load(
     plan_path = store.scratch("plan")
     plan_load_ranges(store.read("load_log"), tickers, start, end, force, source).write.mode("overwrite").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
-    todo = small_side(plan.filter(~F.col("skip")).select("ticker", "dataset", "load_start", "load_end"))
+    todo = plan.filter(~F.col("skip")).select("ticker", "dataset", "load_start", "load_end")
 
     vd.vendor_rejects(landed.batches).write.mode("overwrite").parquet(store.scratch("rejects"))
 

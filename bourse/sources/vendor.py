@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourse.functions.exprs import iso_date
-from bourse.operators.panel import small_side
 
 # Investor names of the flows feed, by bucket. Matching is exact (case and spaces count).
 FOREIGN_NAMES = ["Foreign_Investor", "Foreign_Dealer_Self"]
@@ -79,7 +78,7 @@ def vendor_rejects(batches: DataFrame) -> DataFrame:
 
 def _with_envelope(records: DataFrame, env: DataFrame, cols: list[str]) -> DataFrame:
     """Attach envelope columns to records (broadcast only when the envelope set is small)."""
-    return records.join(small_side(env.select("batch_id", *cols)), "batch_id")
+    return records.join(env.select("batch_id", *cols), "batch_id")
 
 
 def normalize_prices(batches: DataFrame, price_rows: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def attach_adjusted_close(batches: DataFrame, price_rows: DataFrame, adj_rows: D
     close is missing; null only when both are null.
     """
     env = envelopes(batches, "price").select("batch_id", "request_id")
-    raw = normalize_prices(batches, price_rows).join(small_side(env), "batch_id")
+    raw = normalize_prices(batches, price_rows).join(env, "batch_id")
     adj = adjusted_closes(batches, adj_rows)
     return raw.join(adj, ["request_id", "date"], "left").withColumn(
         "adj_close", F.coalesce(F.col("adj"), F.col("close"))

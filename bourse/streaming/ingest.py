@@ -29,7 +29,6 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType, Ti
 
 from bourse.functions.exprs import valid_ticker
 from bourse.operators.loadlog import request_log_rows
-from bourse.operators.panel import small_side
 from bourse.schemas import FETCH_BATCHES, FLOWS, PRICES
 from bourse.sources import vendor as vd
 
@@ -150,7 +149,7 @@ def _process(store: StreamStore, records: dict[str, DataFrame], batch: DataFrame
     arrived = store.envelopes(buckets).drop("epoch", "bucket")
     key = "request_id" if dataset == "prices" else "batch_id"
     touched = env.select(key).distinct()
-    scope = arrived.join(small_side(touched), key, "left_semi")
+    scope = arrived.join(touched, key, "left_semi")
     rows = _rows_for_requests(dataset, scope, records)
     incoming = rows.select(
         *spec["schema"].fieldNames(),
