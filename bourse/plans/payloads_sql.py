@@ -278,3 +278,41 @@ SELECT DISTINCT batch_id, seq, reason FROM (
   UNION ALL
   SELECT batch_id, pos, 'bad_number' FROM ({CLEAN_NUMERIC_TEXT_SQL}) WHERE bad)
 """
+
+_LOADED = f"""
+plan AS ({PLAN_LOAD_RANGES_SQL}),
+loaded_prices AS (
+  SELECT c.* FROM ({CANONICALIZE_SQL}) c
+  JOIN plan p ON p.ticker = c.ticker AND p.dataset = 'prices' AND NOT p.skip
+  WHERE c.date BETWEEN p.load_start AND p.load_end),
+loaded_flows AS (
+  SELECT c.* FROM ({CANONICAL_FLOWS_SQL}) c
+  JOIN plan p ON p.ticker = c.ticker AND p.dataset = 'flows' AND NOT p.skip
+  WHERE c.date BETWEEN p.load_start AND p.load_end)"""
+
+INCREMENTAL_LOAD_SQL = f"""
+WITH {_LOADED}
+SELECT * FROM loaded_prices
+UNION ALL
+SELECT b.* FROM daily_bars b
+WHERE NOT EXISTS (SELECT 1 FROM loaded_prices l WHERE l.ticker = b.ticker AND l.date = b.date)
+"""
+
+LOAD_SUMMARY_SQL = f"""
+WITH {_LOADED},
+env AS (
+  SELECT ticker, CASE WHEN dataset = 'price' THEN 'prices' ELSE 'flows' END AS dataset, start_date, end_date,
+    {GOOD} AS good
+  FROM fetch_batches WHERE source = 'vendor' AND dataset IN ('price', 'flows')),
+units AS (
+  SELECT p.ticker, p.dataset, count(e.ticker) AS n, count(e.ticker) FILTER (WHERE e.good) AS n_good
+  FROM plan p LEFT JOIN env e ON e.ticker = p.ticker AND e.dataset = p.dataset
+    AND e.start_date <= p.load_end AND e.end_date >= p.load_start
+  WHERE NOT p.skip GROUP BY 1, 2)
+SELECT (SELECT count(*) FROM loaded_prices) AS price_rows,
+  (SELECT count(*) FROM loaded_flows) AS flow_rows,
+  (SELECT count(*) FROM plan WHERE skip) AS skipped,
+  (SELECT count(*) FROM units WHERE n > 0 AND n_good = 0) AS errors,
+  coalesce((SELECT list(ticker || '/' || dataset ORDER BY ticker || '/' || dataset) FROM units
+            WHERE n > 0 AND n_good = 0), []) AS error_units
+"""

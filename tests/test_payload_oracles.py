@@ -36,6 +36,8 @@ CASES = [
     ("stream_ingest_prices", payloads.stream_ingest_prices, payloads_sql.STREAM_INGEST_PRICES_SQL),
     ("stream_ingest_flows", payloads.stream_ingest_flows, payloads_sql.STREAM_INGEST_FLOWS_SQL),
     ("quarantine_bad_records", payloads.quarantine_bad_records, payloads_sql.QUARANTINE_BAD_RECORDS_SQL),
+    ("incremental_load", payloads.incremental_load, payloads_sql.INCREMENTAL_LOAD_SQL),
+    ("load_summary", payloads.load_summary, payloads_sql.LOAD_SUMMARY_SQL),
 ]
 
 
