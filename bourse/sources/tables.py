@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +31,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def store_root(spark: SparkSession) -> str:
     """Shared folder where jobs write their tables.
 
-    The cluster's checkpoint folder (``spark.checkpoint.dir``) is preferred;
-    the SQL warehouse folder is the fallback. Both are shared locations on a
-    cluster, unlike a machine-local temporary folder.
+    This is the cluster's checkpoint folder (``spark.checkpoint.dir``). Only a
+    local session, whose tasks all see the same disk, may leave it unset; its
+    tables then go to the SQL warehouse folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
