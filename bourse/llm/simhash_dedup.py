@@ -194,8 +194,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Rows are linked if their SimHash fingerprints differ in ``max_distance``
     bits at most; a group is all that links reach. Returns one row per input
-    row: ``row``, ``doc_id``, ``simhash`` and ``component_id``, the smallest
-    doc_id of the group (null if all its ids are). Null texts and texts without
+    row: ``row``, ``doc_id``, ``simhash``, ``group`` (its smallest fingerprint) and
+    ``component_id``, its smallest doc_id (null if all its ids are). Null texts and texts without
     words have fingerprint 0. Other columns are ignored. ``row`` may name a
     bigint column that identifies rows; else they are numbered.
     """
@@ -209,8 +209,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
         "simhash", "first_id", F.coalesce("component", "simhash").alias("component")
     )
     least = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(least, "component").select("simhash", "component_id")
-    return docs.join(named, "simhash").select("row", "doc_id", "simhash", "component_id")
+    named = groups.join(least, "component").select("simhash", F.col("component").alias("group"), "component_id")
+    return docs.join(named, "simhash").select("row", "doc_id", "simhash", "group", "component_id")
 
 
 def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
