@@ -28,7 +28,7 @@ SAMPLE = 50_000
 FEATURES = [
     "length", "digits", "upper", "transitions", "letter_digit", "case_changes", "doubled", "dictionary",
     "assigned", "quoted", "telling_before", "telling_prefix", "telling_after", "path_depth", "path_example",
-]
+]
 
 
 def dictionary(docs: DataFrame, least_documents: int = WORD_DOCUMENTS) -> DataFrame:
