@@ -77,7 +77,7 @@ def roc_date(c: str | Column) -> Column:
     text = F.regexp_replace(col(c), r"^\s+|\s+$", "")
     parts = F.split(text, "/")
     ok = text.rlike(r"^[0-9]+/[0-9]+/[0-9]+$")
-    year = parts.getItem(0).try_cast("int") + F.lit(ROC_YEAR_OFFSET)
+    year = F.try_add(parts.getItem(0).try_cast("int"), F.lit(ROC_YEAR_OFFSET))
     month = parts.getItem(1).try_cast("int")
     day = parts.getItem(2).try_cast("int")
     return F.when(ok, _try_make_date(year, month, day))
@@ -96,15 +96,18 @@ def iso_date(c: str | Column) -> Column:
     return F.try_to_date(col(c), "yyyy-MM-dd")
 
 
-def numeric_text_decimal(c: str | Column) -> Column:
-    """Exchange numeric text as an exact decimal (null for placeholders and junk)."""
-    cleaned = clean_number_text(c)
-    return F.when(
-        ~is_placeholder(cleaned) & cleaned.rlike(DECIMAL_TEXT),
-        cleaned.try_cast("decimal(38,12)"),
-    )
+def thousands_text_to_units(c: str | Column) -> Column:
+    """Exchange numeric text times 1000, rounded half to even to a bigint.
 
-
-def thousands_to_units(c: Column) -> Column:
-    """Exact ``c * 1000`` rounded half to even to a whole bigint (``c`` decimal)."""
-    return F.bround(c * F.lit(1000), 0).try_cast("long")
+    The decimal point is moved in the text, so any number of digits counts.
+    Null for placeholders, junk and results beyond a bigint.
+    """
+    text = clean_number_text(c)
+    digits = F.regexp_replace(text, "^[+-]", "")
+    fraction = F.concat(F.regexp_extract(digits, r"\.([0-9]*)$", 1), F.lit("000"))
+    whole = F.regexp_replace(F.concat(F.substring_index(digits, ".", 1), F.substring(fraction, 1, 3)), "^0+(?=[0-9])", "")
+    rest = F.regexp_replace(F.substring(fraction, 4, 2**31 - 1), "0+$", "")
+    up = (rest > "5") | ((rest == "5") & whole.rlike("[13579]$"))
+    units = F.try_add(whole.try_cast("long"), up.cast("long"))
+    signed = F.when(text.startswith("-"), -units).otherwise(units)
+    return F.when(~is_placeholder(text) & text.rlike(DECIMAL_TEXT), signed)

@@ -63,7 +63,7 @@ def reconcile_closes(bars: DataFrame, batches: DataFrame, months: DataFrame) ->
     gap = F.abs(F.col("primary") - F.col("secondary"))
     note = (
         F.when(F.col("secondary").isNull(), F.lit("missing"))
-        .when(F.col("primary").isNull() | (gap > CLOSE_TOLERANCE), F.lit("gap"))
+        .when(gap > CLOSE_TOLERANCE, F.lit("gap"))
     )
     # The checked count is one number: computed by a small aggregate and
     # attached as a literal.

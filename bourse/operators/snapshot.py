@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from bourse.functions.exprs import nonzero, safe_div
 from bourse.functions.windows import add_rolling, bars, linear_recurrence, running
-from bourse.operators.indicators import flow_sign, gain_loss_terms, price_delta, rsi_from_averages
+from bourse.operators.indicators import INVESTOR_KINDS, flow_sign, gain_loss_terms, net_shares, price_delta, rsi_from_averages
 
 LOOKBACK_DAYS = 420
 RSI_WINDOW = 14
@@ -51,13 +51,6 @@ SNAPSHOT_COLUMNS = [
 # flat series whose mean carries rounding error is not counted as above it.
 TREND_TOLERANCE = 1e-9
 
-_INVESTOR_COLUMNS = {
-    "foreign": "foreign_net_shares",
-    "trust": "trust_net_shares",
-    "dealer": "dealer_net_shares",
-}
-
-
 # Rolling inputs of the snapshot: (column, statistic, input, bars).
 ROLLING = [
     ("__r_sma20", "mean", "close", 20),
@@ -100,7 +93,7 @@ def _series(rn: Column) -> dict[str, tuple[Column, Column]]:
     out["volume_z"] = (safe_div(vol - r("vol_mean_60"), r("vol_std_60")), rn - 59)
     lo, hi = r("close_lo_252"), r("close_hi_252")
     out["range_pos"] = (F.when(hi > lo, safe_div(close - lo, hi - lo)), rn - 251)
-    for inv, c in _INVESTOR_COLUMNS.items():
+    for inv, c in zip(INVESTOR_KINDS, map(net_shares, INVESTOR_KINDS)):
         out[f"{inv}_net"] = (F.col(c).cast("long"), rn)
     out["foreign_sum_5"] = (r("foreign_sum_5"), rn - 4)
     out["trust_sum_5"] = (r("trust_sum_5"), rn - 4)
@@ -109,9 +102,9 @@ def _series(rn: Column) -> dict[str, tuple[Column, Column]]:
 
 def _streak_columns(df: DataFrame) -> DataFrame:
     """Full-history signed run length of each investor's flow sign (``__st_*``)."""
-    df = df.withColumns({f"__sign_{inv}": flow_sign(F.col(c)) for inv, c in _INVESTOR_COLUMNS.items()})
+    df = df.withColumns({f"__sign_{inv}": flow_sign(F.col(c)) for inv, c in zip(INVESTOR_KINDS, map(net_shares, INVESTOR_KINDS))})
     starts = {}
-    for inv in _INVESTOR_COLUMNS:
+    for inv in INVESTOR_KINDS:
         s = F.col(f"__sign_{inv}")
         prev = F.lag(s, 1).over(bars())
         starts[f"__runstart_{inv}"] = F.when(prev.isNull() | (prev != s), F.col("__rn"))
@@ -120,9 +113,9 @@ def _streak_columns(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
             f"__st_{inv}": F.col(f"__sign_{inv}") * (F.col("__rn") - F.col(f"__runstart_{inv}") + 1)
-            for inv in _INVESTOR_COLUMNS
+            for inv in INVESTOR_KINDS
         }
-    ).drop(*starts, *[f"__sign_{inv}" for inv in _INVESTOR_COLUMNS])
+    ).drop(*starts, *[f"__sign_{inv}" for inv in INVESTOR_KINDS])
 
 
 def usable(c: Column) -> Column:
@@ -177,7 +170,7 @@ def _last_values_of_cut(df: DataFrame, series: dict[str, tuple[Column, Column]],
             F.max_by(f"__x_{name}", F.when(F.col(f"__x_{name}").isNotNull(), rn)).alias(f"__L_{name}")
             for name in series
         ],
-        *[F.max_by(f"__st_{inv}", rn).alias(f"__streak_{inv}") for inv in _INVESTOR_COLUMNS],
+        *[F.max_by(f"__st_{inv}", rn).alias(f"__streak_{inv}") for inv in INVESTOR_KINDS],
         F.max_by("__gain", rn).alias("__g"),
         F.max_by("__loss", rn).alias("__l"),
         F.max(rn).alias("__pos"),
@@ -236,7 +229,7 @@ def _last_values_per_bar(
         "ticker",
         "date",
         *[F.when(F.col(f"__C_{n}")["s"] >= first, F.col(f"__C_{n}")["v"]).alias(f"__L_{n}") for n in series],
-        *[streak(inv).alias(f"__streak_{inv}") for inv in _INVESTOR_COLUMNS],
+        *[streak(inv).alias(f"__streak_{inv}") for inv in INVESTOR_KINDS],
         F.when(rn - first >= RSI_WINDOW - 1, rsi_from_averages(gain, loss)).alias("__rsi14"),
         "__peak",
     )

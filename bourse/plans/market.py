@@ -19,7 +19,7 @@ from bourse.operators.portfolio import holdings_value_history, mark_to_market, p
 from bourse.operators.regime import market_regime
 from bourse.operators.screens import all_screens, run_screen
 from bourse.operators.snapshot import LOOKBACK_DAYS, SNAPSHOT_COLUMNS, feature_snapshot, feature_snapshots
-from bourse.sources.tables import read_table, run_folder
+from bourse.sources.tables import read_table, run_folder, written
 
 
 def _bars(spark: SparkSession, root: str) -> DataFrame:
@@ -171,8 +171,7 @@ def indicator_panel(spark: SparkSession, root: str, out_path: str | None = None)
     panel = ind.apply_indicators(_panel(spark, root), ind.DEFAULT_PANEL)
     out = panel.select("ticker", "date", *INDICATOR_PANEL_COLUMNS)
     path = out_path or run_folder(spark, "indicator_panel")
-    out.withColumn("year", F.year("date")).write.mode("overwrite").partitionBy("year").parquet(path)
-    return spark.read.parquet(path).select("ticker", "date", *INDICATOR_PANEL_COLUMNS)
+    return written(out.withColumn("year", F.year("date")), path, "year").drop("year")
 
 
 # ------------------------------------------------------------------ snapshots
@@ -309,10 +308,8 @@ def snapshot_history(
     """Daily snapshots of every trading day in range, written partitioned by date."""
     snaps = _history(spark, root, start, end, universe_only=False)
     path = out_path or run_folder(spark, "snapshot_history")
-    snaps.write.mode("overwrite").partitionBy("date").parquet(path)
-    stored = spark.read.parquet(path)
-    return stored.select(
-        "ticker", F.col("date").cast("date").alias("date"), "close", "ret_20", "rsi14", "volume_z",
+    return written(snaps, path, "date").select(
+        "ticker", "date", "close", "ret_20", "rsi14", "volume_z",
         "range_pos", "foreign_streak", "momentum_score", "above_sma20",
     )
 
@@ -330,5 +327,4 @@ def screen_history(spark: SparkSession, root: str, start: dt.date = dt.date(2025
     stored table, instead of each screen recomputing the history.
     """
     path = run_folder(spark, "screen_history_snapshots")
-    _history(spark, root, start, end, universe_only=True).write.mode("overwrite").parquet(path)
-    return all_screens(spark.read.parquet(path))
+    return all_screens(written(_history(spark, root, start, end, universe_only=True), path))

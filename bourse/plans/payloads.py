@@ -21,7 +21,7 @@ from bourse.operators.store import merge_partitions, replace_positions
 from bourse.plans import ingest
 from bourse.sources import exchange as ex
 from bourse.sources import vendor as vd
-from bourse.sources.tables import read_table, run_folder
+from bourse.sources.tables import read_table, read_table_if_any, run_folder, table_path, written
 from bourse.streaming import ingest as streaming
 
 # Default load window of the incremental loader.
@@ -114,16 +114,17 @@ def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
         _t(spark, root, "fetch_batches"), _t(spark, root, "vendor_price_rows"),
         _t(spark, root, "vendor_flow_rows"), _t(spark, root, "exchange_months"),
     )
-    path = run_folder(spark, "rejects")
-    rejects.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return written(rejects, run_folder(spark, "rejects"))
 
 
 # ------------------------------------------------------------------ raw layer and store
 
 
-def scan_raw_dataset(spark: SparkSession, root: str, dataset: str = "prices") -> DataFrame:
-    return ingest.scan_raw_dataset(_landed(spark, root), dataset)
+def scan_raw_dataset(spark: SparkSession, root: str, dataset: str = "prices", source: str = "vendor") -> DataFrame:
+    """One dataset of one source's landed data; tables without files count as empty."""
+    names = ("fetch_batches", "vendor_price_rows", "vendor_adj_rows", "vendor_flow_rows")
+    batches, *records = (read_table_if_any(spark, root, n) for n in names)
+    return ingest.scan_raw_dataset(ingest.Landed(batches.where(F.col("source") == source), *records), dataset)
 
 
 def raw_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -148,16 +149,16 @@ def merge_raw_partitions(spark: SparkSession, root: str, source: str = "vendor")
     incoming = _landed(spark, root).canonical("prices").filter(valid_ticker("ticker"))
     staged = incoming.select(F.lit(source).alias("source"), F.year("date").alias("year"), *incoming.columns)
     merge_partitions(spark, layer, staged, ["source", "ticker", "date"], ["source", "year"], f"{folder}/staging")
-    return spark.read.parquet(layer).filter(F.col("source") == source).select(*RAW_PRICE_COLUMNS)
+    schema = "source string, year int, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in bars.schema)
+    return spark.read.schema(schema).parquet(layer).filter(F.col("source") == source).select(*RAW_PRICE_COLUMNS)
 
 
 def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Stored flows upserted with the landed flows; written as the curated flows table."""
     result, batch_rows = ingest.upsert_flows(_t(spark, root, "daily_flows"), _landed(spark, root))
     folder = run_folder(spark, "flows")
-    result.write.mode("overwrite").parquet(f"{folder}/flows")
     batch_rows.write.mode("overwrite").parquet(f"{folder}/batch_rows")
-    return spark.read.parquet(f"{folder}/flows")
+    return written(result, f"{folder}/flows")
 
 
 def rebuild_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -165,10 +166,14 @@ def rebuild_tables(spark: SparkSession, root: str) -> DataFrame:
     return ingest.rebuild_tables(spark, store, {"vendor": _landed(spark, root)})
 
 
-def replace_positions_job(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{run_folder(spark, 'positions')}/positions"
-    replace_positions(_t(spark, root, "holdings"), path)
-    return spark.read.parquet(path)
+def replace_positions_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The positions table of folder ``store`` (default: a fresh one) after replacing it with the holdings.
+
+    Empty holdings leave it as it was.
+    """
+    store = store or run_folder(spark, "positions")
+    replace_positions(_t(spark, root, "holdings"), table_path(store, "positions"))
+    return read_table_if_any(spark, store, "positions")
 
 
 def record_load_log(spark: SparkSession, root: str) -> DataFrame:
@@ -177,9 +182,7 @@ def record_load_log(spark: SparkSession, root: str) -> DataFrame:
     delivered = landed.price_rows.select("batch_id").unionByName(landed.flow_rows.select("batch_id"))
     new_rows = loadlog.request_log_rows(landed.batches, delivered)
     merged = loadlog.record_load_log(_t(spark, root, "load_log"), new_rows)
-    path = f"{run_folder(spark, 'load_log')}/load_log"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return written(merged, f"{run_folder(spark, 'load_log')}/load_log")
 
 
 def _run_load(spark: SparkSession, root: str, job: str) -> tuple[ingest.Store, ingest.LoadResult]:

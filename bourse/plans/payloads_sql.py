@@ -250,7 +250,7 @@ s AS (SELECT ticker, date, close AS secondary FROM q WHERE rk = 1),
 cmp AS (
   SELECT c.ticker, c.date, c.primary_close AS "primary", s.secondary,
     CASE WHEN s.secondary IS NULL THEN 'missing'
-         WHEN c.primary_close IS NULL OR abs(c.primary_close - s.secondary) > 1e-6 THEN 'gap' END AS note
+         WHEN abs(c.primary_close - s.secondary) > 1e-6 THEN 'gap' END AS note
   FROM checked c LEFT JOIN s USING (ticker, date))
 SELECT ticker, date, "primary", secondary, note, (SELECT count(*) FROM checked) AS checked
 FROM cmp WHERE note IS NOT NULL

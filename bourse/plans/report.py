@@ -21,7 +21,7 @@ from bourse.operators.portfolio import mark_to_market, portfolio_totals, watchli
 from bourse.operators.regime import market_regime
 from bourse.operators.screens import all_screens
 from bourse.operators.snapshot import LOOKBACK_DAYS, feature_snapshot
-from bourse.sources.tables import read_table, run_folder
+from bourse.sources.tables import read_table, run_folder, written
 
 
 OUTPUTS = ["screens", "health", "regime", "holdings", "watchlist", "totals"]
@@ -29,14 +29,14 @@ OUTPUTS = ["screens", "health", "regime", "holdings", "watchlist", "totals"]
 
 @dataclass
 class Digest:
-    """All outputs of one daily report, as written under ``folder``."""
+    """All outputs of one daily report, as written and read back."""
 
     as_of: dt.date
-    folder: str
+    outputs: dict[str, DataFrame]
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """One written output (``screens``, ``health``, ``regime``, ``holdings``, ``watchlist``, ``totals``)."""
-        return spark.read.parquet(f"{self.folder}/{name}").withColumn("date", F.col("date").cast("date"))
+        return self.outputs[name]
 
 
 def build_digest(
@@ -56,9 +56,7 @@ def build_digest(
         raise ValueError(f"no stored bar on or before {requested}")
     # Written once to the report folder: every output reads the stored
     # snapshot, so it is computed once and survives lost executors.
-    snap_path = f"{out}/snapshot"
-    feature_snapshot(attach_flows(bars, flows), as_of, lookback_days).write.mode("overwrite").parquet(snap_path)
-    snap = spark.read.parquet(snap_path)
+    snap = written(feature_snapshot(attach_flows(bars, flows), as_of, lookback_days), f"{out}/snapshot")
     universe = ticker_set(ticker_sets, "universe")
     in_universe = restrict_to_universe(snap, universe)
     day = spark.range(1).select(F.lit(as_of).alias("date"))
@@ -71,17 +69,15 @@ def build_digest(
     }
     for name, df in outputs.items():
         dated = df if "date" in df.columns else df.withColumn("date", F.lit(as_of))
-        dated.write.mode("overwrite").partitionBy("date").parquet(f"{out}/{name}")
+        outputs[name] = written(dated, f"{out}/{name}", "date")
     # Totals read the written marks instead of marking the holdings again.
-    marks = spark.read.parquet(f"{out}/holdings")
-    portfolio_totals(marks).withColumn("date", F.lit(as_of)).write.mode("overwrite").partitionBy("date").parquet(
-        f"{out}/totals"
-    )
-    return Digest(as_of, out)
+    totals = portfolio_totals(outputs["holdings"].drop("date")).withColumn("date", F.lit(as_of))
+    outputs["totals"] = written(totals, f"{out}/totals", "date")
+    return Digest(as_of, outputs)
 
 
 def daily_digest(spark: SparkSession, root: str, requested: dt.date | None = None) -> DataFrame:
     """The digest's screen table: ``date, section, rank, ticker, metrics``."""
     tables = [read_table(spark, root, n) for n in ("daily_bars", "daily_flows", "load_log", "holdings", "ticker_sets")]
     digest = build_digest(spark, *tables, run_folder(spark, "daily_digest"), requested)
-    return digest.read(spark, "screens").select("date", "section", "rank", "ticker", "metrics")
+    return digest.read("screens").select("date", "section", "rank", "ticker", "metrics")

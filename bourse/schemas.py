@@ -132,6 +132,7 @@ EXCHANGE_MONTHS = _schema(
 
 TABLES: dict[str, StructType] = {
     "daily_bars": PRICES,
+    "positions": POSITIONS,
     "daily_flows": FLOWS,
     "load_log": LOAD_LOG,
     "holdings": HOLDINGS,

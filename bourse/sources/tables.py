@@ -6,6 +6,7 @@ import os
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from bourse.schemas import TABLES
@@ -28,6 +29,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def read_table_if_any(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A known table of folder ``root``; empty, with its columns, if the folder has no such files."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], TABLES[name])
+
+
+def written(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """``df`` written to ``path`` and read back with its own schema, so that no rows are no error.
+
+    Rows of a partition are brought together first, in files of even size:
+    the number of files then follows the data and not the number of tasks.
+    """
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def store_root(spark: SparkSession) -> str:
     """Shared folder where jobs write their tables.
 

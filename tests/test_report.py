@@ -16,18 +16,18 @@ def test_digest_matches_screens_and_side_outputs(spark, sf001):
     tables = [read_table(spark, sf001, n) for n in ("daily_bars", "daily_flows", "load_log", "holdings", "ticker_sets")]
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/digest"
     digest = build_digest(spark, *tables, out)
-    screens = {(r.section, r.rank, r.ticker) for r in digest.read(spark, "screens").collect()}
+    screens = {(r.section, r.rank, r.ticker) for r in digest.read("screens").collect()}
     expected = set()
     for name in SCREEN_NAMES:
         for r in market.screen(spark, sf001, name).collect():
             expected.add((name, r["rank"], r["ticker"]))
     assert screens == expected and screens
-    regime = digest.read(spark, "regime").drop("date").first().asDict()
+    regime = digest.read("regime").drop("date").first().asDict()
     want = market.market_regime_job(spark, sf001).drop("date").first().asDict()
     assert regime == want
-    assert digest.read(spark, "holdings").count() == read_table(spark, sf001, "holdings").count()
-    assert digest.read(spark, "totals").count() == 1
-    row = digest.read(spark, "screens").filter(F.col("section") == "top_gainers").orderBy("rank").first()
+    assert digest.read("holdings").count() == read_table(spark, sf001, "holdings").count()
+    assert digest.read("totals").count() == 1
+    row = digest.read("screens").filter(F.col("section") == "top_gainers").orderBy("rank").first()
     assert row.metrics.startswith("close=") and ", ret_1=" in row.metrics and ", volume_z=" in row.metrics
 
 
