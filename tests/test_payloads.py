@@ -1,142 +1,123 @@
-"""Cleansing of landed payloads on small rows built here (all values made up for the test)."""
+"""Cleansing of landed payloads on small rows; all prices, shares and messages are made up here."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from bourse.operators.cleanse import canonical_prices, check_tickers, quarantine_bad_records
-from bourse.schemas import EXCHANGE_MONTHS, FETCH_BATCHES, VENDOR_ADJ_ROWS, VENDOR_FLOW_ROWS, VENDOR_PRICE_ROWS, SchemaDriftError, assert_schema, PRICES
+from bourse.operators.reconcile import reconcile_closes
+from bourse.plans import payloads
+from bourse.schemas import EXCHANGE_MONTHS, FETCH_BATCHES, HOLDINGS, PRICES, VENDOR_ADJ_ROWS, VENDOR_FLOW_ROWS, VENDOR_PRICE_ROWS
+from bourse.schemas import SchemaDriftError, assert_schema
 from bourse.sources import exchange as ex
 from bourse.sources import vendor as vd
 
-T0 = dt.datetime(2024, 1, 10, 18, 0)
+LANDED = dt.datetime(2019, 7, 1, 6, 30)
+FROM, TO = dt.date(2019, 6, 3), dt.date(2019, 6, 28)
 
 
-def batches(spark, rows):
-    return spark.createDataFrame(rows, FETCH_BATCHES)
+def envelope(number, dataset, ticker="9910", status="200", message="success", source="vendor", days=0):
+    return (number, 70 + days, source, dataset, ticker, FROM, TO, LANDED + dt.timedelta(days=days), status, message)
 
 
-def env(batch_id, dataset, ticker="2330", request_id=1, status="200", msg="success", landed=T0, source="vendor"):
-    return (batch_id, request_id, source, dataset, ticker, dt.date(2024, 1, 2), dt.date(2024, 1, 5), landed, status, msg)
+def envelopes(spark, *rows):
+    return spark.createDataFrame(list(rows), FETCH_BATCHES)
 
 
-def price_rows(spark, rows):
-    full = [(b, s, d, "2330", 1000, 0, c, c, c, c, 0.0, 1) for b, s, d, c in rows]
-    return spark.createDataFrame(full, VENDOR_PRICE_ROWS)
+def prices(spark, *rows):
+    return spark.createDataFrame([(b, s, day, "9910", 40, 0, c, c, c, c, 0.0, 1) for b, s, day, c in rows], VENDOR_PRICE_ROWS)
 
 
-def adj_rows(spark, rows):
-    full = [(b, s, d, "2330", 1000, c, c, c, c) for b, s, d, c in rows]
-    return spark.createDataFrame(full, VENDOR_ADJ_ROWS)
+def adjusted(spark, *rows):
+    return spark.createDataFrame([(b, s, day, "9910", 40, c, c, c, c) for b, s, day, c in rows], VENDOR_ADJ_ROWS)
 
 
-def test_adjusted_close_falls_back_to_raw(spark):
-    b = batches(spark, [env(1, "price"), env(2, "price_adj")])
-    p = price_rows(spark, [(1, 0, "2024-01-02", 593.0), (1, 1, "2024-01-03", 589.0), (1, 2, "2024-01-04", 580.0)])
-    a = adj_rows(spark, [(2, 0, "2024-01-02", 583.0), (2, 1, "2024-01-03", 579.0)])
-    got = vd.attach_adjusted_close(b, p, a).orderBy("date").collect()
-    assert [r.adj_close for r in got] == [583.0, 579.0, 580.0]
+def month(spark, *data, stat="OK"):
+    return spark.createDataFrame([(8, stat, "20190601", "made up", ["a"], [list(d) for d in data])], EXCHANGE_MONTHS)
 
 
-def test_bad_adjusted_envelope_is_ignored(spark):
-    b = batches(spark, [env(1, "price"), env(2, "price_adj", status="500", msg="boom")])
-    p = price_rows(spark, [(1, 0, "2024-01-02", 593.0)])
-    a = adj_rows(spark, [(2, 0, "2024-01-02", 583.0)])
-    assert vd.attach_adjusted_close(b, p, a).first().adj_close == 593.0
+@pytest.mark.parametrize("status, expected", [("200", [31.5, 44.0]), ("503", [35.0, 44.0])])
+def test_adjusted_close_comes_from_good_envelopes_only(spark, status, expected):
+    sent = envelopes(spark, envelope(1, "price"), envelope(2, "price_adj", status=status, message="busy" if status == "503" else "success"))
+    raw = prices(spark, (1, 0, "2019-06-10", 35.0), (1, 1, "2019-06-11", 44.0))
+    found = vd.attach_adjusted_close(sent, raw, adjusted(spark, (2, 0, "2019-06-10", 31.5)))
+    assert [r["adj_close"] for r in found.orderBy("date").collect()] == expected
 
 
-def test_good_envelope_rule(spark):
-    cases = [("200", None, True), (None, None, True), ("500", "success", True), ("500", "err", False), ("402", None, False)]
-    df = spark.createDataFrame([(s, m) for s, m, _ in cases], "status string, msg string")
-    assert [r.g for r in df.select(vd.good_envelope().alias("g")).collect()] == [c[2] for c in cases]
+def test_net_shares_add_up_by_kind(spark):
+    named = [("Foreign_Investor", 900, 150), ("Foreign_Dealer_Self", 1, 31), ("Investment_Trust", 8, 80), ("Dealer_self", 64, 4), ("Dealer_Hedging", 5, 5), ("Bank", 77, 0)]
+    rows = [(1, i, "2019-06-12", "9910", *r) for i, r in enumerate(named)]
+    found = vd.net_flows_by_investor(envelopes(spark, envelope(1, "flows")), spark.createDataFrame(rows, VENDOR_FLOW_ROWS)).collect()
+    assert [(r["foreign_net_shares"], r["trust_net_shares"], r["dealer_net_shares"]) for r in found] == [(720, -72, 60)]
 
 
-def test_net_flows_by_investor(spark):
-    b = batches(spark, [env(1, "flows")])
-    recs = [
-        (1, 0, "2024-01-02", "2330", "Foreign_Investor", 6_000_000, 1_000_000),
-        (1, 1, "2024-01-02", "2330", "Foreign_Dealer_Self", 70_000, 10_000),
-        (1, 2, "2024-01-02", "2330", "Investment_Trust", 2_500_000, 500_000),
-        (1, 3, "2024-01-02", "2330", "Dealer_self", 100_000, 300_000),
-        (1, 4, "2024-01-02", "2330", "Dealer_Hedging", 150_000, 50_000),
-        (1, 5, "2024-01-03", "2330", "Foreign_Investor", 0, 1_000_000),
-        (1, 6, "2024-01-03", "2330", "Investment_Trust", 10, 10),
-        (1, 7, "2024-01-03", "2330", "Dealer_Hedging", 60_000, 10_000),
-        (1, 8, "2024-01-03", "2330", "Foreign_investor", 999, 0),
-        (1, 9, "2024-01-03", "2330", "Others", 999, 0),
-        (1, 10, "2024-01-03", "2330", "Dealer_self", None, 5),
-    ]
-    got = vd.net_flows_by_investor(b, spark.createDataFrame(recs, VENDOR_FLOW_ROWS)).orderBy("date").collect()
-    assert [(r.foreign_net_shares, r.trust_net_shares, r.dealer_net_shares) for r in got] == [
-        (5_060_000, 2_000_000, -100_000),
-        (-1_000_000, 0, 50_000),
-    ]
+def test_dates_of_any_year_convert_or_are_reported(spark):
+    texts = ["108/06/05", "1/01/01", "2147483000/01/01", "108/06/31", "June"]
+    found = ex.convert_roc_dates(month(spark, *((t, "1") for t in texts))).orderBy("pos").collect()
+    assert [r["date"] for r in found] == [dt.date(2019, 6, 5), dt.date(1912, 1, 1), None, None, None]
+    assert [r["bad"] for r in found] == [False, False, True, True, True]
 
 
-def exchange(spark, data, stat="OK"):
-    return spark.createDataFrame([(9, stat, "20240101", "title", ["a"], data)], EXCHANGE_MONTHS)
+def test_lots_are_rounded_on_all_their_digits(spark):
+    cases = {"2.25": 2250, "0.0025": 2, "0.0035": 4, "0.00250000000000001": 3, "0.0024999": 2, "-0.0035": -4, "1,204": 1_204_000, "7.": 7000, ".5": 500}
+    cases |= {"0" * 40 + "3": 3000, "9" * 30: None}
+    found = ex.lots_to_shares(month(spark, *(("x", t) for t in cases))).orderBy("pos").collect()
+    assert [r["shares"] for r in found] == list(cases.values())
 
 
-def test_exchange_quotes_drop_missing_close(spark):
-    b = batches(spark, [env(9, "stock_day", source="exchange")])
-    data = [
-        ["113/01/02", "25,000,000", "1", "590", "595", "589", "593.00", "+1.00", "10"],
-        ["113/01/03", "--", "1", "590", "595", "589", "589.00", "X0.00", "10"],
-        ["113/01/04", "1,000", "1", "590", "595", "589", "--", "0", "10"],
-    ]
-    got = ex.normalize_exchange_quotes(b, exchange(spark, data)).orderBy("pos").collect()
-    assert [(r.date, r.close, r.volume) for r in got] == [
-        (dt.date(2024, 1, 2), 593.0, 25_000_000),
-        (dt.date(2024, 1, 3), 589.0, 0),
-    ]
+def quote(day, volume, close):
+    return (day, volume, "0", "0", "0", "0", close, "0", "0")
 
 
-def test_roc_dates_and_numbers(spark):
-    m = exchange(spark, [["113/01/02", "25,000,000"], ["99/12/31", "593.00"], ["099/12/31", "--"], ["113/02/30", "1,2O0"]])
-    dates = ex.convert_roc_dates(m).orderBy("pos").collect()
-    assert [r.date for r in dates] == [dt.date(2024, 1, 2), dt.date(2010, 12, 31), dt.date(2010, 12, 31), None]
-    assert [r.bad for r in dates] == [False, False, False, True]
-    nums = ex.clean_numeric_text(m).orderBy("pos").collect()
-    assert [(r.value, r.bad) for r in nums] == [(25_000_000.0, False), (593.0, False), (None, False), (None, True)]
+def test_quotes_without_a_close_are_dropped(spark):
+    data = month(spark, quote("108/06/05", "3,300", "12.40"), quote("108/06/06", "--", "12.55"), quote("108/06/10", "5", "--"), quote("108/06/11", "-1.5", "9"))
+    found = ex.normalize_exchange_quotes(envelopes(spark, envelope(8, "stock_day", source="exchange")), data)
+    assert [(r["date"].day, r["close"], r["volume"]) for r in found.orderBy("pos").collect()] == [(5, 12.4, 3300), (6, 12.55, 0), (11, 9.0, -1)]
 
 
-def test_lots_to_shares_half_even(spark):
-    m = exchange(spark, [["d", "1.5"], ["d", "0.0005"], ["d", "0.0015"], ["d", "--"]])
-    assert [r.shares for r in ex.lots_to_shares(m).orderBy("pos").collect()] == [1500, 0, 2]
+def test_closes_are_compared_with_the_exchange(spark):
+    tickers = {"9910": 12.4, "9911": 12.0, "9912": 12.4, "9913": None}
+    stored = [(t, dt.date(2019, 6, 5 if t != "9912" else 7), 1.0, 1.0, 1.0, c, c, 1) for t, c in tickers.items()]
+    sent = envelopes(spark, *(envelope(20 + i, "stock_day", t, source="exchange") for i, t in enumerate(tickers)))
+    months = spark.createDataFrame([(20 + i, "OK", "20190601", "made up", ["a"], [list(quote("108/06/05", "1", "12.40"))]) for i in range(4)], EXCHANGE_MONTHS)
+    found = reconcile_closes(spark.createDataFrame(stored, PRICES), sent, months).collect()
+    assert {r["ticker"]: r["note"] for r in found} == {"9911": "gap", "9912": "missing"}
 
 
-def test_check_tickers(spark):
-    b = batches(spark, [env(1, "price", ticker="2330.TW"), env(2, "price", ticker="2330")])
-    sets = spark.createDataFrame([("universe", "2330\n"), ("universe", "２３３０"), ("universe", "2317")], "set_name string, ticker string")
-    holdings = spark.createDataFrame([(" 2330", 1, 1.0)], "ticker string, qty bigint, avg_cost double")
-    got = {(r.origin, r.ticker): r.n for r in check_tickers(b, sets, holdings).collect()}
-    assert got == {("fetch_batches", "2330.TW"): 1, ("ticker_sets", "2330\n"): 1, ("ticker_sets", "２３３０"): 1, ("holdings", " 2330"): 1}
+def test_tickers_are_four_ascii_digits(spark):
+    sets = spark.createDataFrame([("universe", t) for t in ("9910", "991", "99100", "٩٩١٠")], "set_name string, ticker string")
+    held = spark.createDataFrame([("9910 ", 3, 2.0)], HOLDINGS)
+    found = check_tickers(envelopes(spark, envelope(1, "price", ticker="99-1")), sets, held).collect()
+    assert {(r["origin"], r["ticker"]) for r in found} == {("fetch_batches", "99-1"), ("holdings", "9910 "), *(("ticker_sets", t) for t in ("991", "99100", "٩٩١٠"))}
 
-
-def test_canonical_keeps_latest_arrival_and_checks_schema(spark):
-    later = T0 + dt.timedelta(days=30)
-    b = batches(spark, [env(1, "price"), env(3, "price", request_id=2, landed=later)])
-    p = price_rows(spark, [(1, 0, "2024-01-02", 593.0), (1, 1, "2024-01-02", 594.0), (3, 0, "2024-01-02", 600.0), (1, 2, "2024-01-03", 1.0)])
-    a = adj_rows(spark, [])
-    got = {r.date: r.close for r in canonical_prices(b, p, a).collect()}
-    assert got == {dt.date(2024, 1, 2): 600.0, dt.date(2024, 1, 3): 1.0}
-    bad = canonical_prices(b, p, a).drop("adj_close")
-    with pytest.raises(SchemaDriftError):
-        assert_schema(bad, PRICES, "prices")
+
+def test_latest_arrival_wins(spark):
+    sent = envelopes(spark, envelope(1, "price", days=9), envelope(2, "price"))
+    found = canonical_prices(sent, prices(spark, (1, 0, "2019-06-10", 21.0), (2, 5, "2019-06-10", 22.0), (2, 6, "2019-06-11", 23.0)), adjusted(spark))
+    assert {r["date"].day: r["close"] for r in found.collect()} == {10: 21.0, 11: 23.0}
     with pytest.raises(SchemaDriftError):
-        assert_schema(canonical_prices(b, p, a).withColumn("volume", F.col("volume").cast("double")), PRICES, "prices")
-
-
-def test_quarantine_reasons(spark):
-    b = batches(spark, [env(1, "price"), env(2, "flows", status="402", msg="limit"), env(3, "price", ticker="2330.TW")])
-    p = price_rows(spark, [(1, 0, "2024-13-02", 1.0), (1, 1, "2023-12-01", 1.0), (1, 2, "2024-01-03", 1.0)])
-    f = spark.createDataFrame([(1, 0, "2024-01-02", "2330", "Dealer", 1, 1)], VENDOR_FLOW_ROWS)
-    m = exchange(spark, [["113/02/30", "1"], ["113/01/02", "X"]])
-    got = {(r.batch_id, r.seq, r.reason) for r in quarantine_bad_records(b, p, f, m).collect()}
-    assert got == {
-        (2, None, "bad_status"), (3, None, "bad_ticker"), (1, 0, "bad_date"), (1, 1, "out_of_range"),
-        (1, 0, "unknown_name"), (9, 0, "bad_date"), (9, 1, "bad_number"),
+        assert_schema(found.drop("open"), PRICES, "prices")
+
+
+def test_rejects_name_their_reason(spark):
+    sent = envelopes(spark, envelope(1, "price"), envelope(2, "price", status="429", message="slow down"), envelope(3, "flows", ticker="X"))
+    raw = prices(spark, (1, 0, "soon", 5.0), (1, 1, "2019-08-01", 5.0), (1, 2, "2019-06-10", 5.0))
+    found = quarantine_bad_records(sent, raw, spark.createDataFrame([], VENDOR_FLOW_ROWS), month(spark, ("108/06/05", "many")))
+    assert {(r["batch_id"], r["seq"], r["reason"]) for r in found.collect()} == {
+        (1, 0, "bad_date"), (1, 1, "out_of_range"), (2, None, "bad_status"), (3, None, "bad_ticker"), (8, 0, "bad_number")
     }
+
+
+def test_a_folder_without_files_is_an_empty_dataset(spark, tmp_path):
+    found = payloads.scan_raw_dataset(spark, str(tmp_path))
+    assert found.columns == PRICES.names and found.count() == 0
+
+
+def test_empty_holdings_leave_the_positions(spark, tmp_path):
+    def held(name, *rows):
+        spark.createDataFrame(list(rows), HOLDINGS).write.parquet(str(tmp_path / name / "holdings.parquet"))
+        return payloads.replace_positions_job(spark, str(tmp_path / name), str(tmp_path / "store")).count()
+
+    assert [held("none"), held("two", ("9910", 1, 2.0), ("9911", 1, 2.0)), held("none_again")] == [0, 2, 2]

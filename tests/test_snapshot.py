@@ -58,74 +58,67 @@ def test_tickers_do_not_affect_each_other(spark, panel):
     same({one: full[one]}, alone)
 
 
-def shaped(spark):
-    """Four synthetic tickers on 300 weekdays: rising, falling, dipping and flat."""
-    start = dt.date(2024, 1, 1)
-    days = []
-    d = start
-    while len(days) < 300:
-        if d.weekday() < 5:
-            days.append(d)
-        d += dt.timedelta(days=1)
-    shapes = {
-        "up": (lambda i: 100 + 0.5 * i, 100_000, 50_000),
-        "down": (lambda i: 100 - 0.25 * i, -100_000, -50_000),
-        "dip": (lambda i: 100 + 0.3 * i - (4 * (i - 291) if i >= 292 else 0), -100_000, 50_000),
-        "flat": (lambda i: 100.0, -100_000, -50_000),
-    }
-    rows = []
-    for name, (price, fnet, tnet) in shapes.items():
-        for i, day in enumerate(days):
-            c = float(price(i))
-            rows.append((name, day, c, c * 1.01, c * 0.99, c, c, 1_000_000 + (i % 5) * 10_000, fnet, tnet, 0))
-    schema = (
-        "ticker string, date date, open double, high double, low double, close double, adj_close double, "
-        "volume bigint, foreign_net_shares bigint, trust_net_shares bigint, dealer_net_shares bigint"
-    )
-    return spark.createDataFrame(rows, schema), days
-
-
-def test_shaped_series(spark):
-    panel, days = shaped(spark)
-    snap = feature_snapshot(panel, days[-1])
-    got = rows_by_ticker(snap)
-    assert got["up"]["above_sma20"] and got["up"]["above_sma60"]
-    assert got["down"]["momentum_score"] < 0 and got["down"]["foreign_streak"] < 0
-    assert got["flat"]["above_sma20"] is False
-    assert got["flat"]["rsi14"] is None
-    top = run_screen(snap, "momentum_ranking").collect()
-    assert top[0]["ticker"] == "up"
-    mr = [r["ticker"] for r in run_screen(snap, "mean_reversion_candidates", rsi_max=45.0).collect()]
-    assert "dip" in mr
-
-
-def test_regime_votes(spark):
-    panel, days = shaped(spark)
-    ups = panel.filter("ticker = 'up'")
-    bulls = ups.unionByName(ups.withColumn("ticker", F.lit("up2"))).unionByName(
-        ups.withColumn("ticker", F.lit("up3"))
-    ).unionByName(panel.filter("ticker = 'flat'"))
-    assert market_regime(feature_snapshot(bulls, days[-1])).first()["regime"] == "Bull"
-    downs = panel.filter("ticker = 'down'")
-    bears = downs.unionByName(downs.withColumn("ticker", F.lit("d2"))).unionByName(
-        downs.withColumn("ticker", F.lit("d3"))
-    )
-    assert market_regime(feature_snapshot(bears, days[-1])).first()["regime"] == "Bear"
-
-
-def test_snapshot_ignores_later_rows(spark):
-    panel, days = shaped(spark)
-    at = days[200]
-    got = rows_by_ticker(feature_snapshot(panel, at))
-    assert all(r["date"] == at for r in got.values())
-    assert got["up"]["close"] == 100 + 0.5 * 200
-
-
-def test_neutral_with_nothing_scored(spark):
-    panel, days = shaped(spark)
-    few = panel.filter(F.col("date") <= days[10])
-    row = market_regime(feature_snapshot(few, days[10])).first()
-    assert row["regime"] == "Neutral" and row["breadth_n"] == 0 and row["median_ret_20"] == 0.0
+MARKET = (
+    "ticker string, date date, open double, high double, low double, close double, adj_close double, "
+    "volume bigint, foreign_net_shares bigint, trust_net_shares bigint, dealer_net_shares bigint"
+)
+
+
+def market(spark, closes: dict[str, list[float]], net: dict[str, int] | None = None):
+    """Bars on consecutive days from made-up closes, all ending on 2022-12-30; volume is 500, net buying as given."""
+    end, rows = dt.date(2022, 12, 30), []
+    for ticker, own in closes.items():
+        bought = (net or {}).get(ticker, 0)
+        for i, close in enumerate(own):
+            day = end - dt.timedelta(days=len(own) - 1 - i)
+            rows.append((ticker, day, close, close, close, close, close, 500, bought, -bought, 0))
+    return spark.createDataFrame(rows, MARKET), end
+
+
+def test_features_by_hand(spark):
+    # 64 on all days but the last, which closes at 80.
+    panel, end = market(spark, {"1101": [64.0] * 69 + [80.0]}, {"1101": -25})
+    row = feature_snapshot(panel, end).first()
+    assert row["ret_20"] == pytest.approx(0.25) and row["ret_60"] == pytest.approx(0.25)
+    assert row["momentum_score"] == pytest.approx(0.25)
+    assert row["above_sma20"] and row["above_sma60"] and row["rsi14"] == 100
+    assert row["foreign_streak"] == -70
+
+
+def test_a_close_at_its_average_is_not_above_it(spark):
+    panel, end = market(spark, {"1102": [0.1] * 65})
+    row = feature_snapshot(panel, end).first()
+    assert row["above_sma20"] is False and row["above_sma60"] is False and row["rsi14"] is None
+
+
+def test_rankings_follow_the_slope(spark):
+    slopes = {"1201": 0.2, "1203": 0.9, "1210": 0.5}
+    panel, end = market(spark, {t: [50 + k * i for i in range(80)] for t, k in slopes.items()})
+    ranked = run_screen(feature_snapshot(panel, end), "momentum_ranking").orderBy("rank").collect()
+    assert [r["ticker"] for r in ranked] == ["1203", "1210", "1201"]
+
+
+def test_screens_of_volume_and_lows(spark):
+    # A hundred quiet days; then one ticker trades forty times as much and one closes at its low.
+    panel, end = market(spark, {"1301": [30.0, 31.0] * 140, "1303": [90 - i / 8 for i in range(280)]})
+    burst = (F.col("ticker") == "1301") & (F.col("date") == F.lit(end))
+    wobble = F.lit(500) + F.dayofmonth("date") % 3
+    panel = panel.withColumn("volume", F.when(burst, 20_000).otherwise(wobble).cast("long"))
+    snap = feature_snapshot(panel, end)
+    assert [r["ticker"] for r in run_screen(snap, "volume_anomalies").collect()] == ["1301"]
+    assert [r["ticker"] for r in run_screen(snap, "near_52w_low").collect()] == ["1303"]
+
+
+@pytest.mark.parametrize("slope, regime", [(0.4, "Bull"), (-0.4, "Bear")])
+def test_regime_of_a_market_that_moves_together(spark, slope, regime):
+    panel, end = market(spark, {str(1400 + k): [70 + slope * i + k for i in range(90)] for k in range(5)})
+    assert market_regime(feature_snapshot(panel, end)).first()["regime"] == regime
+
+
+def test_regime_of_new_listings_is_neutral(spark):
+    panel, end = market(spark, {"1501": [9.0, 9.5, 9.9]})
+    row = market_regime(feature_snapshot(panel, end)).first()
+    assert (row["regime"], row["breadth_n"]) == ("Neutral", 0)
 
 
 def test_all_screens_match_each_screen(spark, panel):
