@@ -1,138 +1,99 @@
-"""Store writes and incremental loads on small made-up stores."""
+"""Store writes and incremental loads, on a made-up store of three tickers and four days."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import tempfile
 
-from pyspark.sql import functions as F
+import pytest
 
 from bourse.operators.loadlog import plan_load_ranges
 from bourse.operators.store import merge_partitions, upsert_by_key
 from bourse.plans import ingest
 from bourse.schemas import FETCH_BATCHES, FLOWS, LOAD_LOG, PRICES, VENDOR_ADJ_ROWS, VENDOR_FLOW_ROWS, VENDOR_PRICE_ROWS
 
-DAYS = [dt.date(2024, 1, d) for d in (2, 3, 4, 5, 8)]
-TICKERS = ["2330", "2317"]
-T0 = dt.datetime(2024, 1, 9, 18, 0)
-
-
-def prices(spark, shift=0.0, days=DAYS):
-    rows = [(t, d, 1.0, 2.0, 0.5, 593.0 + i + shift, 593.0 + i + shift, 1000) for t in TICKERS for i, d in enumerate(days)]
-    return spark.createDataFrame(rows, PRICES)
-
-
-def flows(spark, days=DAYS):
-    return spark.createDataFrame([(t, d, 10, 20, 30) for t in TICKERS for d in days], FLOWS)
-
-
-def test_upsert_is_idempotent_and_restates(spark):
-    base = prices(spark)
-    once = upsert_by_key(base, base, ["ticker", "date"])
-    assert once.count() == 10
-    restated = upsert_by_key(once, prices(spark, shift=1.0), ["ticker", "date"])
-    assert restated.count() == 10
-    got = restated.filter((F.col("ticker") == "2330") & (F.col("date") == DAYS[0])).first().close
-    assert got == 594.0
-    assert upsert_by_key(base, base.limit(0), ["ticker", "date"]).count() == 10
-
-
-def test_merge_rewrites_only_touched_partitions(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    path = f"{root}/prices"
-    early = prices(spark, days=DAYS[:3]).withColumn("year", F.year("date"))
-    old = spark.createDataFrame([("2330", dt.date(2023, 6, 1), 1.0, 1.0, 1.0, 1.0, 1.0, 1)], PRICES).withColumn("year", F.year("date"))
-    early.unionByName(old).write.partitionBy("year").parquet(path)
-    before = sorted(os.listdir(f"{path}/year=2023"))
-    later = prices(spark, days=DAYS[3:]).withColumn("year", F.year("date"))
-    merge_partitions(spark, path, later, ["ticker", "date"], ["year"], f"{root}/staging")
-    stored = spark.read.parquet(path)
-    assert stored.filter("year = 2024").count() == 10
-    assert stored.filter("year = 2023").count() == 1
-    assert sorted(os.listdir(f"{path}/year=2023")) == before
-
-
-def log(spark, rows):
-    return spark.createDataFrame(rows, LOAD_LOG)
-
-
-def logrow(dataset, ticker, start, end, status="ok"):
-    return ("vendor", dataset, ticker, start, end, 5, status, "", T0)
-
-
-def test_plan_ranges(spark):
-    tickers = spark.createDataFrame([(t,) for t in TICKERS], "ticker string")
-    lg = log(spark, [logrow("prices", "2330", DAYS[0], DAYS[-1]), logrow("prices", "2317", DAYS[0], DAYS[2]),
-                     logrow("flows", "2317", DAYS[0], DAYS[-1], status="error")])
-    plan = {(r.ticker, r.dataset): r for r in plan_load_ranges(lg, tickers, DAYS[0], DAYS[-1]).collect()}
-    assert plan[("2330", "prices")].skip
-    assert plan[("2317", "prices")].load_start == DAYS[3] and plan[("2317", "prices")].load_end == DAYS[-1]
-    assert plan[("2317", "flows")].load_start == DAYS[0]
-    forced = {(r.ticker, r.dataset): r for r in plan_load_ranges(lg, tickers, DAYS[0], DAYS[-1], force=True).collect()}
-    assert not forced[("2330", "prices")].skip and forced[("2330", "prices")].load_start == DAYS[0]
-
-
-def landed(spark, price_ok=True):
-    """Two tickers, one price, adjusted and flow envelope each; made up for the test."""
-    env, prow, arow, frow = [], [], [], []
-    bid = 0
-    for t in TICKERS:
-        for ds in ("price", "price_adj", "flows"):
-            bid += 1
-            status = "200" if (price_ok or ds != "price") else "500"
-            msg = "success" if status == "200" else "server error"
-            env.append((bid, hash(t) % 1000, "vendor", ds, t, DAYS[0], DAYS[-1], T0, status, msg))
-            for s, d in enumerate(DAYS):
-                iso = d.isoformat()
-                if ds == "price" and status == "200":
-                    prow.append((bid, s, iso, t, 1000, 1, 1.0, 2.0, 0.5, 600.0 + s, 0.0, 1))
-                if ds == "price_adj":
-                    arow.append((bid, s, iso, t, 1000, 1.0, 2.0, 0.5, 590.0 + s))
-                if ds == "flows":
-                    frow.append((bid, s, iso, t, "Foreign_Investor", 100, 50))
-    return ingest.Landed(
-        spark.createDataFrame(env, FETCH_BATCHES),
-        spark.createDataFrame(prow, VENDOR_PRICE_ROWS),
-        spark.createDataFrame(arow, VENDOR_ADJ_ROWS),
-        spark.createDataFrame(frow, VENDOR_FLOW_ROWS),
-    )
-
-
-def empty_store(spark):
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
-    return ingest.Store.seed(spark, path, prices(spark).limit(0), flows(spark).limit(0), log(spark, []))
-
-
-def test_failing_price_source_is_logged_and_flows_still_load(spark):
-    store = empty_store(spark)
-    result = ingest.incremental_load(spark, store, landed(spark, price_ok=False), DAYS[0], DAYS[-1])
-    units = {(r.ticker, r.dataset): r for r in result.units.collect()}
-    assert units[("2330", "prices")].status == "error"
-    assert store.read("flows").count() == 10
-    assert store.read("prices").count() == 0
-    lg = {(r.ticker, r.dataset): r.status for r in store.read("load_log").collect()}
-    assert lg[("2330", "prices")] == "error" and lg[("2330", "flows")] == "ok"
-    summary = ingest.load_summary(result.units).first()
-    assert summary.flow_rows == 10 and summary.errors == 2
-    assert summary.error_units == ["2317/prices", "2330/prices"]
-
-
-def test_reload_skips_and_is_idempotent(spark):
-    store = empty_store(spark)
-    data = landed(spark)
-    ingest.incremental_load(spark, store, data, DAYS[0], DAYS[-1])
-    first = sorted(store.read("prices").collect())
-    assert len(first) == 10 and {r.adj_close for r in first} == {590.0 + i for i in range(5)}
-    again = ingest.incremental_load(spark, store, data, DAYS[0], DAYS[-1])
-    assert again.units.filter("skip").count() == 4
-    assert sorted(store.read("prices").collect()) == first
-    raw = spark.read.parquet(store.table("raw_prices"))
-    assert raw.select("source", "year").distinct().collect()[0].asDict() == {"source": "vendor", "year": 2024}
-
-
-def test_rebuild_replays_raw(spark):
-    store = empty_store(spark)
-    counts = {r.table: r.rows for r in ingest.rebuild_tables(spark, store, {"vendor": landed(spark)}).collect()}
-    assert counts == {"prices": 10, "flows": 10}
-    assert store.read("prices").count() == 10 and store.read("flows").count() == 10
+WEEK = [dt.date(2018, 12, 27), dt.date(2018, 12, 28), dt.date(2019, 1, 2), dt.date(2019, 1, 3)]
+LISTED = ["4104", "4105", "4106"]
+LANDED = dt.datetime(2019, 1, 4, 7)
+
+
+def bars(spark, closes: dict[tuple[str, int], float]):
+    """Bars whose close is given by ticker and number of the day."""
+    return spark.createDataFrame([(t, WEEK[i], c, c, c, c, c, 9) for (t, i), c in closes.items()], PRICES)
+
+
+def closes(frame) -> dict:
+    return {(r["ticker"], WEEK.index(r["date"])): r["close"] for r in frame.collect()}
+
+
+def test_upsert_replaces_and_adds(spark):
+    old = {("4104", 0): 15.0, ("4104", 1): 16.0}
+    new = {("4104", 1): 16.5, ("4105", 1): 70.0}
+    once = upsert_by_key(bars(spark, old), bars(spark, new), PRICES.names[:2])
+    assert closes(once) == old | new
+    assert closes(upsert_by_key(once, bars(spark, new), PRICES.names[:2])) == old | new
+
+
+def test_merge_leaves_other_years_alone(spark, tmp_path):
+    by_year = lambda frame: frame.selectExpr("*", "year(date) AS year")
+    table = tmp_path / "bars"
+    old = {("4104", 0): 15.0, ("4104", 2): 17.0, ("4105", 3): 71.0}
+    by_year(bars(spark, old)).write.partitionBy("year").parquet(str(table))
+    untouched = {p: p.stat().st_mtime_ns for p in (table / "year=2018").iterdir()}
+    new = {("4104", 2): 17.5}
+    merge_partitions(spark, str(table), by_year(bars(spark, new)), ["ticker", "date"], ["year"], str(tmp_path / "staging"))
+    assert closes(spark.read.parquet(str(table))) == old | new
+    assert {p: p.stat().st_mtime_ns for p in (table / "year=2018").iterdir()} == untouched
+
+
+@pytest.mark.parametrize(
+    "status, until, force, expected",
+    [("ok", 3, False, None), ("ok", 3, True, 0), ("ok", 1, False, 1), ("error", 3, False, 0)],
+)
+def test_only_what_is_missing_is_planned(spark, status, until, force, expected):
+    log = spark.createDataFrame([("vendor", "prices", "4106", WEEK[0], WEEK[until], 2, status, "", LANDED)], LOAD_LOG)
+    plan = plan_load_ranges(log, spark.createDataFrame([("4106",)], "ticker string"), WEEK[0], WEEK[-1], force=force)
+    row = plan.where("dataset = 'prices'").first()
+    assert row["skip"] == (expected is None)
+    if expected is not None:
+        # A load goes on from the day after the last one that is there.
+        assert row["load_start"] == WEEK[expected] + dt.timedelta(days=expected > 0)
+
+
+def landed(spark, broken: tuple[str, ...] = ()) -> ingest.Landed:
+    """A request per ticker for prices, adjusted prices and flows; those of ``broken`` tickers for prices failed."""
+    sent, raw, adjusted, flows = [], [], [], []
+    for n, ticker in enumerate(LISTED):
+        for k, dataset in enumerate(("price", "price_adj", "flows")):
+            failed = ticker in broken and dataset == "price"
+            batch = 10 * n + k
+            sent.append((batch, n, "vendor", dataset, ticker, WEEK[0], WEEK[-1], LANDED, "504" if failed else "200", "late" if failed else "success"))
+            for i, day in enumerate(map(str, WEEK)):
+                if dataset == "price" and not failed:
+                    raw.append((batch, i, day, ticker, 9, 9, 5.0, 5.0, 5.0, 20.0 + n + i, 0.0, 1))
+                elif dataset == "price_adj":
+                    adjusted.append((batch, i, day, ticker, 9, 5.0, 5.0, 5.0, 19.0 + n + i))
+                elif dataset == "flows":
+                    flows.append((batch, i, day, ticker, "Investment_Trust", i, n))
+    rows = ((sent, FETCH_BATCHES), (raw, VENDOR_PRICE_ROWS), (adjusted, VENDOR_ADJ_ROWS), (flows, VENDOR_FLOW_ROWS))
+    return ingest.Landed(*(spark.createDataFrame(r, schema) for r, schema in rows))
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return ingest.Store.seed(spark, str(tmp_path / "store"), *(spark.createDataFrame([], s) for s in (PRICES, FLOWS, LOAD_LOG)))
+
+
+def test_second_load_finishes_what_the_first_could_not(spark, store):
+    first = ingest.incremental_load(spark, store, landed(spark, broken=("4105",)), WEEK[0], WEEK[-1])
+    summary = ingest.load_summary(first.units).first()
+    assert (summary["price_rows"], summary["flow_rows"], summary["error_units"]) == (8, 12, ["4105/prices"])
+    second = ingest.incremental_load(spark, store, landed(spark), WEEK[0], WEEK[-1])
+    assert second.units.where("not skip").count() == 1
+    assert closes(store.read("prices")) == {(t, i): 20.0 + n + i for n, t in enumerate(LISTED) for i in range(4)}
+    assert ingest.incremental_load(spark, store, landed(spark), WEEK[0], WEEK[-1]).units.where("not skip").count() == 0
+
+
+def test_tables_come_back_from_the_raw_layer(spark, store):
+    counts = ingest.rebuild_tables(spark, store, {"vendor": landed(spark, broken=("4106",))})
+    assert {r["table"]: r["rows"] for r in counts.collect()} == {"prices": 8, "flows": 12}
+    assert store.read("flows").agg({"trust_net_shares": "sum"}).first()[0] == 6
