@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -68,6 +67,10 @@ POSITIONS = _schema(
     ("closed_at", DateType()),
 )
 
+DIVIDEND_EVENTS = _schema(
+    ("ticker", StringType()), ("ex_date", DateType()), ("cash", DoubleType()), ("stock", DoubleType())
+)
+
 TICKER_SETS = _schema(("set_name", StringType()), ("ticker", StringType()))
 
 # Landed payloads.
@@ -137,6 +140,7 @@ TABLES: dict[str, StructType] = {
     "load_log": LOAD_LOG,
     "holdings": HOLDINGS,
     "ticker_sets": TICKER_SETS,
+    "dividend_events": DIVIDEND_EVENTS,
     "fetch_batches": FETCH_BATCHES,
     "vendor_price_rows": VENDOR_PRICE_ROWS,
     "vendor_adj_rows": VENDOR_ADJ_ROWS,
@@ -144,8 +148,6 @@ TABLES: dict[str, StructType] = {
     "exchange_months": EXCHANGE_MONTHS,
 }
 
-BOOLEAN = BooleanType()
-
 
 class SchemaDriftError(ValueError):
     """A frame's column names, order or types differ from its contract."""
@@ -158,8 +160,3 @@ def assert_schema(df: DataFrame, schema: StructType, name: str) -> DataFrame:
     if got != want:
         raise SchemaDriftError(f"{name}: columns {got} do not match contract {want}")
     return df
-
-
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Project and cast ``df`` to ``schema`` (missing columns raise)."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 TABLES = [
     "daily_bars", "daily_flows", "fetch_batches", "vendor_price_rows", "vendor_adj_rows",
-    "vendor_flow_rows", "exchange_months", "load_log", "holdings", "ticker_sets",
+    "vendor_flow_rows", "exchange_months", "load_log", "holdings", "ticker_sets", "dividend_events",
 ]
 
 
