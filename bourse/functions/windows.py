@@ -65,14 +65,14 @@ def linear_recurrence(
     EMA and RSI; outputs that share ``decays`` and ``decay`` are solved
     together.
 
-    The recurrence is solved as a blocked prefix scan, so no task ever folds
-    a whole ticker: each ticker's rows are cut into blocks of ``B`` bars;
-    inside a block a running sum gives the zero-seeded result
-    ``decay**K_t * sum(c_j * decay**-K_j)`` (``K`` counts decaying bars, at
-    most ``B``, so the powers stay finite); one small fold per ticker over its
-    block summaries (``rows / B`` entries) yields each block's carried-in
-    value, which is added back with its decay. Every step runs on the single
-    hash partitioning by ``key``, and the join back is on ``key`` as well.
+    The recurrence is solved as a blocked prefix scan: each ticker's rows are
+    cut into blocks of ``B`` bars; inside a block a running sum gives the
+    zero-seeded result ``decay**K_t * sum(c_j * decay**-K_j)`` (``K`` counts
+    decaying bars, at most ``B``, so the powers stay finite); a block's first
+    row folds the results of the full blocks before it (``rows / B`` entries)
+    into the value carried in, which every row of the block adds with its
+    decay. All steps are windows on one partitioning by ``key`` and one sort,
+    so the input is read and shuffled once.
     """
     if not 0.0 <= decay <= 1.0:
         raise ValueError("decay must lie in [0, 1]")
@@ -91,46 +91,26 @@ def linear_recurrence(
     tag = "__lr"
     rn, blk, k = f"{tag}_rn", f"{tag}_blk", f"{tag}_k"
     in_block = Window.partitionBy(key, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    # The same order as within the blocks, so that it needs no sort of its own.
+    earlier = Window.partitionBy(key).orderBy(blk, order).rowsBetween(Window.unboundedPreceding, -1)
     d = F.lit(decay)
+    n = range(len(outs))
     staged = df.withColumns({rn: F.row_number().over(bars(key, order)) - 1, **{f"{tag}_c{i}": cs[o] for i, o in enumerate(outs)}})
     staged = staged.withColumn(blk, F.floor(F.col(rn) / size).cast("int"))
     staged = staged.withColumn(k, F.sum(F.when(m, 1).otherwise(0)).over(in_block))
     staged = staged.withColumns(
-        {
-            f"{tag}_l{i}": F.pow(d, F.col(k)) * F.sum(F.col(f"{tag}_c{i}") * F.pow(d, -F.col(k))).over(in_block)
-            for i in range(len(outs))
-        }
-    ).drop(*[f"{tag}_c{i}" for i in range(len(outs))])
-    summary = staged.groupBy(key, blk).agg(
-        F.max(k).alias("k_end"),
-        *[F.max_by(f"{tag}_l{i}", rn).alias(f"e_{i}") for i in range(len(outs))],
-    )
-    init = F.struct(
-        *[F.lit(0.0).alias(f"y_{i}") for i in range(len(outs))],
-        *[F.array().cast("array<double>").alias(f"ys_{i}") for i in range(len(outs))],
+        {f"{tag}_l{i}": F.pow(d, F.col(k)) * F.sum(F.col(f"{tag}_c{i}") * F.pow(d, -F.col(k))).over(in_block) for i in n}
     )
+    block_end = F.when(F.col(rn) % size == size - 1, F.struct(F.col(k).alias("k"), *[f"{tag}_l{i}" for i in n]))
+    staged = staged.withColumn(f"{tag}_ends", F.collect_list(block_end).over(earlier))
 
-    def step(acc: Column, x: Column) -> Column:
-        dk = F.pow(d, x["k_end"])
-        return F.struct(
-            *[(acc[f"y_{i}"] * dk + x[f"e_{i}"]).alias(f"y_{i}") for i in range(len(outs))],
-            *[F.concat(acc[f"ys_{i}"], F.array(acc[f"y_{i}"])).alias(f"ys_{i}") for i in range(len(outs))],
-        )
+    def carried_in(i: int) -> Column:
+        fold = F.aggregate(f"{tag}_ends", F.lit(0.0), lambda y, end: y * F.pow(d, end["k"]) + end[f"{tag}_l{i}"])
+        return F.first(F.when(F.col(rn) % size == 0, fold)).over(in_block)
 
-    folded = F.aggregate(
-        F.array_sort(F.collect_list(F.struct(blk, "k_end", *[f"e_{i}" for i in range(len(outs))]))),
-        init,
-        step,
-    )
-    carries = summary.groupBy(key).agg(folded.alias(f"{tag}_fold"))
-    joined = staged.join(carries, on=key, how="left").withColumns(
-        {
-            o: F.col(f"{tag}_l{i}")
-            + F.element_at(F.col(f"{tag}_fold")[f"ys_{i}"], F.col(blk) + 1) * F.pow(d, F.col(k))
-            for i, o in enumerate(outs)
-        }
-    )
-    return joined.drop(rn, blk, k, f"{tag}_fold", *[f"{tag}_l{i}" for i in range(len(outs))])
+    carried = staged.withColumns({f"{tag}_y{i}": carried_in(i) for i in n})
+    solved = carried.withColumns({o: F.col(f"{tag}_l{i}") + F.col(f"{tag}_y{i}") * F.pow(d, F.col(k)) for i, o in enumerate(outs)})
+    return solved.drop(rn, blk, k, f"{tag}_ends", *[f"{tag}_{x}{i}" for x in "cly" for i in n])
 
 
 # ---------------------------------------------------------------- rolling statistics
@@ -142,7 +122,8 @@ def linear_recurrence(
 # (exact bigint totals for integer columns, double totals for prices), and
 # minima and maxima are built by doubling (a window of 2k bars is two
 # overlapping windows of k bars, joined with one ``lag``), so a 252-bar
-# extreme takes eight lags. The sample standard deviation keeps Spark's
+# extreme takes eight lags. Inputs that are not finite are left out of the
+# totals and counted, so they spoil only the windows that hold them. The sample standard deviation keeps Spark's
 # sliding, numerically stable aggregate, so a constant window gives exactly 0.
 
 INTEGRAL = ("bigint", "int", "smallint", "tinyint")
@@ -162,7 +143,7 @@ def add_rolling(
 
     ``stat`` is ``sum``, ``mean``, ``std`` (sample), ``min``, ``max`` or
     ``count``. Except for ``count``, a value is null unless all ``n`` bars
-    hold a non-null input. Integer columns are summed exactly as bigint.
+    hold a non-null input; the sum and mean of bars that are not all finite is NaN. Integer columns are summed exactly as bigint.
     """
     w = bars(key, order)
     run = running(key, order)
@@ -176,26 +157,34 @@ def add_rolling(
     totals: dict[str, Column] = {}
     for c in cols:
         totals[_tot(c, "n")] = F.count(c).over(run)
-        if c in need_sum:
-            x = F.col(c).cast("long" if integral(c) else "double")
-            totals[_tot(c, "s1")] = F.sum(x).over(run)
+        if c in need_sum and integral(c):
+            totals[_tot(c, "s1")] = F.sum(F.col(c).cast("long")).over(run)
+        elif c in need_sum:
+            x = F.col(c).cast("double")
+            finite = F.abs(x) < float("inf")
+            totals[_tot(c, "s1")] = F.sum(F.when(finite, x)).over(run)
+            totals[_tot(c, "odd")] = F.count(F.when(~finite, 1)).over(run)
     out = df.withColumns(totals)
 
-    def window_total(c: str, kind: str, n: int) -> Column:
+    def since(c: str, kind: str, n: int) -> Column:
         t = F.col(_tot(c, kind))
         return t - F.coalesce(F.lag(t, n).over(w), F.lit(0))
 
+    def window_total(c: str, n: int) -> Column:
+        total = F.coalesce(since(c, "s1", n), F.lit(0))
+        return total if integral(c) else F.when(since(c, "odd", n) > 0, float("nan")).otherwise(total)
+
     results: dict[str, Column] = {}
     extremes = []
     for name, stat, c, n in specs:
-        cnt = F.col(_tot(c, "n")) - F.coalesce(F.lag(_tot(c, "n"), n).over(w), F.lit(0))
+        cnt = since(c, "n", n)
         is_full = cnt == n
         if stat == "count":
             results[name] = cnt
         elif stat == "sum":
-            results[name] = F.when(is_full, window_total(c, "s1", n))
+            results[name] = F.when(is_full, window_total(c, n))
         elif stat == "mean":
-            results[name] = F.when(is_full, window_total(c, "s1", n).cast("double") / F.lit(float(n)))
+            results[name] = F.when(is_full, window_total(c, n).cast("double") / F.lit(float(n)))
         elif stat == "std":
             x = F.col(c).cast("double")
             results[name] = F.when(is_full, F.stddev_samp(x).over(last_n(n, key, order)))
