@@ -35,46 +35,52 @@ def sample_latest_closes(bars: DataFrame, n: int = 5, seed: str = "check") -> Da
     return latest_bars(bars.join(F.broadcast(chosen), "ticker", "left_semi")).select("ticker", "date", "close")
 
 
-def reconcile_closes(bars: DataFrame, batches: DataFrame, months: DataFrame) -> DataFrame:
-    """Compare each ticker's latest stored close with the exchange close of that day.
+def exchange_closes(bars: DataFrame, batches: DataFrame, months: DataFrame) -> DataFrame:
+    """``ticker, date, primary, secondary, fetched`` of each ticker's latest bar.
 
-    Tickers whose exchange month has no accepted payload are failed fetches:
-    neither checked nor listed. A checked ticker mismatches when the exchange
-    has no close for the day (``missing``) or the gap exceeds 1e-6 (``gap``).
-    ``checked`` counts checked tickers and repeats on every row.
+    ``secondary`` is the exchange's close of that day, the latest landed of
+    several; ``fetched`` tells whether any payload of the month was accepted.
     """
-    primary = latest_bars(bars).withColumnRenamed("close", "primary")
-    env = batches.filter(F.col("source") == "exchange").select("batch_id", "ticker", "landed_at")
-    ok_months = (
-        months.filter(ex.accepted())
-        .select("batch_id", F.try_to_date(F.col("date"), "yyyyMMdd").alias("month"))
-        .join(env, "batch_id")
-        .select("ticker", "month")
-        .distinct()
-    )
-    checked = primary.withColumn("month", F.trunc("date", "month")).join(ok_months, ["ticker", "month"], "left_semi")
-    quotes = ex.normalize_exchange_quotes(batches, months).join(
-        env.select("batch_id", "landed_at"), "batch_id"
+    landed = batches.where("source = 'exchange'").select("batch_id", "ticker", "landed_at")
+    month = F.try_to_date("date", "yyyyMMdd").alias("month")
+    fetched = months.where(ex.accepted()).select("batch_id", month).join(landed, "batch_id").select("ticker", "month").distinct()
+    quotes = ex.normalize_exchange_quotes(batches, months).join(landed.drop("ticker"), "batch_id")
+    secondary = latest_per_key(quotes, ["ticker", "date"], F.struct("landed_at", "batch_id", "pos"), ["close"])
+    return (
+        latest_bars(bars).withColumnRenamed("close", "primary").withColumn("month", F.trunc("date", "month"))
+        .join(fetched.withColumn("fetched", F.lit(True)), ["ticker", "month"], "left")
+        .join(secondary.withColumnRenamed("close", "secondary"), ["ticker", "date"], "left")
+        .select("ticker", "date", "primary", "secondary", F.coalesce("fetched", F.lit(False)).alias("fetched"))
     )
-    secondary = latest_per_key(
-        quotes, ["ticker", "date"], F.struct("landed_at", "batch_id", "pos"), ["close"]
-    ).withColumnRenamed("close", "secondary")
-    compared = checked.join(secondary, ["ticker", "date"], "left")
+
+
+def mismatch() -> F.Column:
+    """``missing`` without an exchange close, ``gap`` if it differs by more than 1e-6, else null."""
     gap = F.abs(F.col("primary") - F.col("secondary"))
-    note = (
-        F.when(F.col("secondary").isNull(), F.lit("missing"))
-        .when(gap > CLOSE_TOLERANCE, F.lit("gap"))
-    )
-    # The checked count is one number: computed by a small aggregate and
-    # attached as a literal.
-    n_checked = compared.count()
-    return (
-        compared.withColumn("note", note)
-        .filter(F.col("note").isNotNull())
-        .select("ticker", "date", "primary", "secondary", "note", F.lit(n_checked).cast("long").alias("checked"))
+    return F.when(F.col("secondary").isNull(), "missing").when(gap > CLOSE_TOLERANCE, "gap")
+
+
+def reconcile_closes(bars: DataFrame, batches: DataFrame, months: DataFrame) -> DataFrame:
+    """Latest closes that the exchange lacks or differs from, with the number of closes ``checked``.
+
+    Tickers whose exchange month has no accepted payload are failed fetches:
+    neither checked nor listed.
+    """
+    checked = exchange_closes(bars, batches, months).where("fetched").withColumn("note", mismatch())
+    return checked.where("note IS NOT NULL").select(
+        "ticker", "date", "primary", "secondary", "note", checked.agg(F.count("*")).scalar().alias("checked")
     )
 
 
+def checked_closes(bars: DataFrame, batches: DataFrame, months: DataFrame) -> DataFrame:
+    """Every ticker's latest close with the outcome of its check: ``match``, ``gap``, ``missing`` or ``unchecked``."""
+    unchecked = F.col("primary").isNull() | ~F.col("fetched")
+    status = F.when(unchecked, "unchecked").otherwise(F.coalesce(mismatch(), F.lit("match")))
+    checks = exchange_closes(bars, batches, months).withColumn("status", status)
+    secondary = F.when(F.col("status").isin("gap", "match"), F.col("secondary")).alias("secondary")
+    return checks.select("ticker", "date", "primary", secondary, "status")
+
+
 def restated_bars(bars: DataFrame, canonical: DataFrame) -> DataFrame:
     """Stored bars whose close or adjusted close a later vendor row would change."""
 

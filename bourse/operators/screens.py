@@ -127,35 +127,32 @@ DESCENDING = {
 }
 
 
+def _ranked(snapshot: DataFrame, screens: list[Screen], with_metrics: bool) -> DataFrame:
+    """``date, section, rank, ticker`` of some screens: one pass turns each row into an entry per screen it meets."""
+    entries = []
+    for screen in screens:
+        nulls_last, key = _sort_key(screen.name)
+        metrics = [metrics_text(screen.columns).alias("metrics")] if with_metrics else []
+        limit = F.lit(screen.limit).cast("int").alias("limit")
+        entry = F.struct(F.lit(screen.name).alias("section"), nulls_last.alias("nulls"), key.alias("key"), limit, *metrics)
+        entries.append(entry if screen.where is None else F.when(screen.where, entry))
+    met = snapshot.select("date", "ticker", F.explode(F.array_compact(F.array(*entries))).alias("entry")).select("date", "ticker", "entry.*")
+    w = Window.partitionBy("date", "section").orderBy("nulls", "key", "ticker")
+    return met.withColumn("rank", F.row_number().over(w).cast("int")).select(
+        "date", "section", "rank", "ticker", *(["metrics"] if with_metrics else []), "limit"
+    )
+
+
 def all_screens(snapshot: DataFrame, *, with_metrics: bool = False, **params) -> DataFrame:
     """Every screen over the snapshot rows as ``date, section, rank, ticker``.
 
-    All screens are ranked by one window over ``(date, section)``: each
-    screen contributes its filtered rows with a common sort key, so the
-    whole report takes a single shuffle. With ``with_metrics`` a ``metrics``
+    The snapshot is read twice: for screens that list all they find, and for
+    those with a limit, whose highest limit is a literal so that Spark trims
+    each partition before the shuffle. With ``with_metrics`` a ``metrics``
     text column holds the screen's other columns as ``name=value`` pairs.
     """
-    parts = []
-    for name in SCREEN_NAMES:
-        spec = screen_spec(name, **params)
-        rows = snapshot if spec.where is None else snapshot.filter(spec.where)
-        nulls_last, key = _sort_key(name)
-        cols = [
-            F.col("date"),
-            F.lit(name).alias("section"),
-            F.col("ticker"),
-            nulls_last.alias("__nulls"),
-            key.alias("__key"),
-            F.lit(spec.limit).cast("int").alias("__limit"),
-        ]
-        if with_metrics:
-            cols.append(metrics_text(spec.columns).alias("metrics"))
-        parts.append(rows.select(*cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    w = Window.partitionBy("date", "section").orderBy("__nulls", "__key", "ticker")
-    ranked = out.withColumn("rank", F.row_number().over(w).cast("int"))
-    ranked = ranked.filter(F.col("__limit").isNull() | (F.col("rank") <= F.col("__limit")))
-    keep = ["date", "section", "rank", "ticker"] + (["metrics"] if with_metrics else [])
-    return ranked.select(*keep)
+    screens = [screen_spec(name, **params) for name in SCREEN_NAMES]
+    limited = [s for s in screens if s.limit is not None]
+    unlimited = [s for s in screens if s.limit is None]
+    top = _ranked(snapshot, limited, with_metrics).where(F.col("rank") <= max(s.limit for s in limited))
+    return top.where("rank <= limit").unionByName(_ranked(snapshot, unlimited, with_metrics)).drop("limit")

@@ -1,13 +1,18 @@
-"""Writes to the curated store: keyed upserts, partition merges, positions."""
+"""Writes to the curated store: keyed upserts, versions of years, positions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import datetime as dt
+import time
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from bourse.schemas import POSITIONS
+from bourse.sources.tables import read_if_any, written
 
 
 def upsert_by_key(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
@@ -22,36 +27,67 @@ def upsert_by_key(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> Da
     return kept.unionByName(incoming.select(*stored.columns))
 
 
-def merge_partitions(
-    spark: SparkSession,
-    path: str,
-    incoming: DataFrame,
-    keys: list[str],
-    partition_cols: list[str],
-    staging: str,
-    schema: StructType | None = None,
-) -> int:
-    """Merge ``incoming`` into the Parquet table at ``path``, rewriting only touched partitions.
-
-    The touched partitions are read, merged with :func:`upsert_by_key`,
-    staged under ``staging`` and then written back with dynamic partition
-    overwrite, so every other partition stays as it was. Returns the number
-    of partitions rewritten.
+def in_years(years: Iterable[int]) -> Column:
+    """Whether ``date`` lies in one of the years, as ranges that reach the scan."""
+    ranges = (F.col("date").between(F.lit(dt.date(y, 1, 1)), F.lit(dt.date(y, 12, 31))) for y in sorted(years))
+    return reduce(Column.__or__, ranges, F.lit(False))
+
+
+class RunStore:
+    """A lasting folder of tables that runs add to, on top of ``originals`` that are only read.
+
+    A run writes its files under ``<table>/run=<number>`` and changes no others.
+    :meth:`commit` makes all of them visible at once, so a run that stops half
+    way leaves nothing to see and is simply done again. Tables by date hold
+    whole years: of each year the latest run's version counts, and years that
+    no run has touched come from the original. One run may write at a time.
     """
-    touched = incoming.select(*partition_cols).distinct()
-    stored = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
-    current = stored.join(F.broadcast(touched), partition_cols, "left_semi")
-    merged = upsert_by_key(current, incoming.select(*stored.columns), keys)
-    merged.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
-    staged = (spark.read.schema(stored.schema) if schema is not None else spark.read).parquet(staging)
-    (
-        staged.select(*stored.columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-    return touched.count()
+
+    def __init__(self, spark: SparkSession, path: str, originals: Mapping[str, DataFrame]):
+        self.spark, self.path, self.originals = spark, path.rstrip("/"), originals
+
+    def new_run(self) -> int:
+        """A number above those of all earlier runs, finished or not."""
+        last = self._runs().agg(F.max("run")).first()[0]
+        return max(time.time_ns(), (last or 0) + 1)
+
+    def _runs(self) -> DataFrame:
+        return read_if_any(self.spark, f"{self.path}/runs", StructType([StructField("run", LongType())]))
+
+    def commit(self, run: int) -> None:
+        self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/runs/run={run}")
+
+    def add(self, name: str, rows: DataFrame, run: int, *partition_by: str) -> DataFrame:
+        """Write rows of a run and return them as written."""
+        return written(rows, f"{self.path}/{name}/run={run}", *partition_by)
+
+    def added(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
+        """What finished runs (numbered below ``before``) have added to a table, with its ``run``."""
+        runs = self._runs() if before is None else self._runs().where(F.col("run") < before)
+        rows = read_if_any(self.spark, f"{self.path}/{name}", StructType([*schema, StructField("run", LongType())]))
+        return rows.join(runs.distinct(), "run", "left_semi")
+
+    def read(self, name: str, years: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
+        """A table by date as it is now, or its rows of some years as they were before a run."""
+        original = self.originals[name]
+        versions = self.added(name, StructType([StructField("year", IntegerType())]), before)
+        latest = {r["year"]: r["run"] for r in versions.groupBy("year").agg(F.max("run").alias("run")).collect()}
+        if years is not None:
+            original = original.where(in_years(years))
+            latest = {y: latest[y] for y in years if y in latest}
+        if not latest:
+            return original
+        schema = StructType([*original.schema, StructField("run", LongType()), StructField("year", IntegerType())])
+        stored = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+        current = reduce(Column.__or__, ((F.col("run") == run) & (F.col("year") == year) for year, run in latest.items()))
+        return original.where(~in_years(latest)).unionByName(stored.where(current).select(*original.columns))
+
+    def change(self, name: str, rows: DataFrame, run: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Write the years that ``rows`` (stored, with a ``date``) touch, merged with what they held."""
+        years = [r[0] for r in rows.select(F.year("date")).distinct().collect()]  # one number per calendar year
+        if years:
+            merged = merge(self.read(name, years, before=run), rows)
+            self.add(name, merged.withColumn("year", F.year("date")), run, "year")
 
 
 def positions_from_holdings(holdings: DataFrame) -> DataFrame:

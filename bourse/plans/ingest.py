@@ -1,28 +1,27 @@
 """Loading landed vendor data into the raw layer and the curated store.
 
-A *store* is a folder holding the curated tables (``prices``, ``flows``,
-``load_log``), the raw layer (``raw/source=.../dataset=.../year=...``) and
-the quarantine (``rejects``). Prices, flows and the raw layer are
-partitioned by year and merged with dynamic partition overwrite, so a load
-rewrites only the years it touches. Every write is an idempotent upsert and
-the load log is written last, so a load that stops half way and is run again
-repeats harmless writes and then records its ranges.
+A *store* is a lasting folder with the curated tables (``prices``, ``flows``,
+``load_log``), the raw layer (``raw_prices`` and ``raw_flows`` by source and
+year) and the quarantine (``rejects``). It starts from tables that are only
+read; a load writes the years it touches and nothing else, the load log last,
+and all of it becomes visible together. A load that stops half way changes
+nothing and is done again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from bourse.functions.exprs import valid_ticker
-from bourse.operators.cleanse import canonical_flows, canonical_prices
+from bourse.operators.cleanse import canonical_flows, canonical_prices, latest_per_key
 from bourse.operators.loadlog import MAIN_ENVELOPE, plan_load_ranges, record_load_log, requested_tickers
-from bourse.operators.store import merge_partitions, upsert_by_key
+from bourse.operators.store import RunStore, upsert_by_key
 from bourse.schemas import FLOWS, LOAD_LOG, PRICES
 from bourse.sources import vendor as vd
 from bourse.sources.tables import read_table
@@ -58,69 +57,23 @@ class Landed:
         raise KeyError(f"unknown dataset {dataset!r}")
 
 
-class Store:
-    """Paths of one curated store folder."""
+class Store(RunStore):
+    """The curated tables and the load log, on top of those that were there before."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, prices: DataFrame, flows: DataFrame, log: DataFrame):
+        super().__init__(spark, path, {"prices": prices, "flows": flows})
+        self.first_log = log
 
-    def table(self, name: str) -> str:
-        return f"{self.path}/{name}"
+    def log(self) -> DataFrame:
+        """The load log, the latest row of each key."""
+        return record_load_log(self.first_log, self.added("load_log", LOAD_LOG).drop("run"))
 
-    def scratch(self, name: str) -> str:
-        return f"{self.path}/_work/{name}/{uuid.uuid4().hex}"
-
-    def read(self, name: str) -> DataFrame:
-        if name in CURATED:
-            schema = StructType(list(CURATED[name].fields) + [StructField("year", IntegerType())])
-            return self.spark.read.schema(schema).parquet(self.table(name)).select(*CURATED[name].fieldNames())
-        if name == "load_log":
-            return self.spark.read.schema(LOAD_LOG).parquet(self.table(name))
-        return self.spark.read.parquet(self.table(name))
-
-    @classmethod
-    def seed(cls, spark: SparkSession, path: str, prices: DataFrame, flows: DataFrame, log: DataFrame) -> Store:
-        """Create a store from existing curated tables and log."""
-        store = cls(spark, path)
-        for name, df in (("prices", prices), ("flows", flows)):
-            df.withColumn("year", F.year("date")).write.mode("overwrite").partitionBy("year").parquet(store.table(name))
-        log.select(*LOAD_LOG.fieldNames()).write.mode("overwrite").parquet(store.table("load_log"))
-        for dataset in CURATED:
-            empty = spark.createDataFrame([], cls.raw_schema(dataset))
-            empty.write.mode("overwrite").partitionBy("source", "year").parquet(store.table(f"raw_{dataset}"))
-        return store
-
-    def merge_curated(self, name: str, incoming: DataFrame) -> int:
-        """Upsert rows into curated table ``name``, rewriting only touched years."""
-        staged = incoming.withColumn("year", F.year("date"))
-        schema = StructType(list(CURATED[name].fields) + [StructField("year", IntegerType())])
-        return merge_partitions(self.spark, self.table(name), staged, KEYS, ["year"], self.scratch(name), schema=schema)
-
-    @staticmethod
-    def raw_schema(dataset: str) -> StructType:
-        return StructType(
-            [StructField("source", StringType()), StructField("dataset", StringType()), StructField("year", IntegerType())]
-            + list(CURATED[dataset].fields)
-        )
-
-    def write_raw(self, source: str, dataset: str, rows: DataFrame) -> None:
-        """Merge rows into the raw layer of ``dataset``, partitioned by source and year."""
-        staged = rows.select(
-            F.lit(source).alias("source"), F.lit(dataset).alias("dataset"), F.year("date").alias("year"),
-            *CURATED[dataset].fieldNames(),
-        )
-        merge_partitions(
-            self.spark, self.table(f"raw_{dataset}"), staged, ["source", *KEYS], ["source", "year"],
-            self.scratch(f"raw_{dataset}"), schema=self.raw_schema(dataset),
-        )
-
-    def write_log(self, new_rows: DataFrame) -> None:
-        """Merge new rows into the load log (staged first: the log is read while rewritten)."""
-        merged = record_load_log(self.read("load_log"), new_rows)
-        staging = self.scratch("load_log")
-        merged.write.mode("overwrite").parquet(staging)
-        self.spark.read.parquet(staging).write.mode("overwrite").parquet(self.table("load_log"))
+    def load(self, source: str, dataset: str, rows: DataFrame, run: int) -> DataFrame:
+        """Write rows to the raw layer and upsert them into the curated table; returns them as written."""
+        raw = self.add(f"raw_{dataset}", rows.withColumns({"source": F.lit(source), "year": F.year("date")}), run, "source", "year")
+        loaded = raw.select(*CURATED[dataset].names)
+        self.change(dataset, loaded, run, lambda stored, new: upsert_by_key(stored, new, KEYS))
+        return loaded
 
 
 @dataclass
@@ -147,7 +100,6 @@ def unit_status(batches: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def incremental_load(
-    spark: SparkSession,
     store: Store,
     landed: Landed,
     start: dt.date,
@@ -159,8 +111,7 @@ def incremental_load(
 ) -> LoadResult:
     """Load the missing ranges of landed vendor data, then log each attempt.
 
-    1. Plan per ticker and dataset from the log's checkpoints (materialised
-       before the log is rewritten).
+    1. Plan per ticker and dataset from the log's checkpoints.
     2. Take the canonical rows of each planned range (latest arrival wins).
     3. Quarantine bad envelopes, merge the rows into the raw layer by source
        and year, then upsert them into the curated prices and flows.
@@ -170,12 +121,11 @@ def incremental_load(
     tickers = requested_tickers(landed.batches)
     if universe is not None:
         tickers = tickers.join(universe.filter(valid_ticker("ticker")).select("ticker").distinct(), "ticker", "left_semi")
-    plan_path = store.scratch("plan")
-    plan_load_ranges(store.read("load_log"), tickers, start, end, force, source).write.mode("overwrite").parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
+    run = store.new_run()
+    plan = store.add("plans", plan_load_ranges(store.log(), tickers, start, end, force, source), run)
     todo = plan.filter(~F.col("skip")).select("ticker", "dataset", "load_start", "load_end")
 
-    vd.vendor_rejects(landed.batches).write.mode("overwrite").parquet(store.scratch("rejects"))
+    store.add("rejects", vd.vendor_rejects(landed.batches), run)
 
     loaded = {}
     counts = []
@@ -186,11 +136,7 @@ def incremental_load(
             .filter(F.col("date").between(F.col("load_start"), F.col("load_end")))
             .select(*CURATED[dataset].fieldNames())
         )
-        path = store.scratch(f"loaded_{dataset}")
-        rows.write.mode("overwrite").parquet(path)
-        loaded[dataset] = spark.read.parquet(path)
-        store.write_raw(source, dataset, loaded[dataset])
-        store.merge_curated(dataset, loaded[dataset])
+        loaded[dataset] = store.load(source, dataset, rows, run)
         counts.append(loaded[dataset].groupBy("ticker").agg(F.count(F.lit(1)).alias("rows")).withColumn("dataset", F.lit(dataset)))
 
     status = unit_status(landed.batches, plan)
@@ -206,9 +152,7 @@ def incremental_load(
         )
         .withColumn("rows", F.when(F.col("skip"), F.lit(None)).otherwise(F.coalesce("rows", F.lit(0))).cast("long"))
     )
-    units_path = store.scratch("units")
-    units.write.mode("overwrite").parquet(units_path)
-    units = spark.read.parquet(units_path)
+    units = store.add("units", units, run)
 
     log_rows = units.filter(~F.col("skip")).select(
         F.lit(source).alias("source"),
@@ -221,7 +165,8 @@ def incremental_load(
         F.when(F.col("status") == "ok", F.lit("")).otherwise(F.coalesce("msg", F.lit("all envelopes bad"))).alias("message"),
         F.current_timestamp().alias("fetched_at"),
     )
-    store.write_log(log_rows)
+    store.add("load_log", log_rows, run)
+    store.commit(run)
     return LoadResult(units, loaded["prices"], loaded["flows"])
 
 
@@ -243,27 +188,21 @@ def load_summary(units: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_tables(spark: SparkSession, store: Store, raw_by_source: dict[str, Landed]) -> DataFrame:
+def rebuild_tables(store: Store, raw_by_source: Mapping[str, Landed]) -> DataFrame:
     """Replay the raw layer into the curated tables; rows replayed per table.
 
     Sources are replayed in sorted order so the alphabetically last one wins
     a key. Curated tables are not cleared and the load log is left as is.
     """
-    counts = []
-    for dataset in ("prices", "flows"):
-        per_source = [
-            raw_by_source[src].canonical(dataset).withColumn("__src", F.lit(src)) for src in sorted(raw_by_source)
-        ]
-        union = per_source[0]
-        for p in per_source[1:]:
-            union = union.unionByName(p)
-        winners = union.groupBy(*KEYS).agg(F.max_by(F.struct(*CURATED[dataset].fieldNames()), "__src").alias("r")).select("r.*")
-        path = store.scratch(f"rebuild_{dataset}")
-        winners.write.mode("overwrite").parquet(path)
-        store.merge_curated(dataset, spark.read.parquet(path))
-        replayed = sum(p.count() for p in per_source)
-        counts.append((dataset, replayed))
-    return spark.createDataFrame(counts, "table string, rows bigint")
+    run, counts = store.new_run(), []
+    for dataset, contract in CURATED.items():
+        per_source = (landed.canonical(dataset).withColumn("source", F.lit(source)) for source, landed in raw_by_source.items())
+        replayed = store.add(f"replayed_{dataset}", reduce(DataFrame.unionByName, per_source), run)
+        winners = latest_per_key(replayed, KEYS, F.col("source"), [c for c in contract.names if c not in KEYS])
+        store.change(dataset, winners, run, lambda stored, new: upsert_by_key(stored, new, KEYS))
+        counts.append(replayed.agg(F.lit(dataset).alias("table"), F.count("*").alias("rows")))
+    store.commit(run)
+    return reduce(DataFrame.unionByName, counts)
 
 
 def scan_raw_dataset(landed: Landed, dataset: str = "prices") -> DataFrame:
@@ -277,10 +216,3 @@ def scan_raw_dataset(landed: Landed, dataset: str = "prices") -> DataFrame:
 def raw_inventory(batches: DataFrame) -> DataFrame:
     """Distinct ``(source, dataset)`` pairs with at least one good envelope."""
     return batches.filter(vd.good_envelope()).select("source", "dataset").distinct()
-
-
-def upsert_flows(stored: DataFrame, landed: Landed) -> tuple[DataFrame, DataFrame]:
-    """Stored flows upserted with the landed canonical flows of valid tickers; plus the batch count."""
-    incoming = landed.canonical("flows").filter(valid_ticker("ticker"))
-    result = upsert_by_key(stored.select(*FLOWS.fieldNames()), incoming, KEYS)
-    return result, incoming.agg(F.count(F.lit(1)).alias("rows"))

@@ -265,9 +265,11 @@ def market_regime_job(spark: SparkSession, root: str, as_of: dt.date | None = No
 
 
 def mark_to_market_job(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Holdings at their latest close; only held tickers are read on."""
     as_of = _as_of(spark, root, as_of)
     holdings = read_table(spark, root, "holdings")
-    return mark_to_market(holdings, _bars(spark, root), snapshot(spark, root, as_of), as_of)
+    bars, flows = (restrict_to_universe(t, holdings) for t in (_bars(spark, root), _flows(spark, root)))
+    return mark_to_market(holdings, bars, feature_snapshot(attach_flows(bars, flows), as_of), as_of)
 
 
 def portfolio_totals_job(spark: SparkSession, root: str) -> DataFrame:

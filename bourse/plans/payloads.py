@@ -1,10 +1,10 @@
 """Ingest-side jobs over one data folder: payload scans, cleansing, loads, checks.
 
 Each function takes a ``SparkSession`` and the folder holding the landed and
-stored tables and returns a DataFrame. Jobs that write do so into a fresh
-store folder under the session's shared store root (see
-:func:`bourse.sources.tables.run_folder`), seeded from the folder's curated
-tables, and return what they wrote.
+stored tables and returns a DataFrame. Jobs that load take the path of a
+lasting store, which starts from the folder's curated tables without copying
+them; without a path they use a fresh folder under the session's shared store
+root (see :func:`bourse.sources.tables.run_folder`).
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bourse.functions.exprs import valid_ticker
 from bourse.operators import cleanse, loadlog, reconcile
 from bourse.operators.calendar import resolve_as_of
-from bourse.operators.store import merge_partitions, replace_positions
+from bourse.operators.store import replace_positions
 from bourse.plans import ingest
 from bourse.sources import exchange as ex
 from bourse.sources import vendor as vd
@@ -37,11 +37,10 @@ def _landed(spark: SparkSession, root: str) -> ingest.Landed:
     return ingest.Landed.read(spark, root)
 
 
-def _seed_store(spark: SparkSession, root: str, job: str) -> ingest.Store:
-    return ingest.Store.seed(
-        spark, run_folder(spark, job), _t(spark, root, "daily_bars"), _t(spark, root, "daily_flows"),
-        _t(spark, root, "load_log"),
-    )
+def _store(spark: SparkSession, root: str, path: str | None, job: str) -> ingest.Store:
+    """The lasting store at ``path`` (default: a fresh one) on top of the folder's curated tables."""
+    originals = (_t(spark, root, name) for name in ("daily_bars", "daily_flows", "load_log"))
+    return ingest.Store(spark, path or run_folder(spark, job), *originals)
 
 
 # ------------------------------------------------------------------ payloads
@@ -131,39 +130,33 @@ def raw_inventory(spark: SparkSession, root: str) -> DataFrame:
     return ingest.raw_inventory(_t(spark, root, "fetch_batches"))
 
 
-RAW_PRICE_COLUMNS = ["ticker", "date", "year", "open", "high", "low", "close", "adj_close", "volume"]
-
+def _valid_rows_loaded(store: ingest.Store, landed: ingest.Landed, dataset: str, source: str) -> None:
+    """Upsert all landed rows of valid tickers into a curated table, and note their number."""
+    run = store.new_run()
+    loaded = store.load(source, dataset, landed.canonical(dataset).where(valid_ticker("ticker")), run)
+    store.add("loaded_rows", loaded.agg(F.lit(dataset).alias("dataset"), F.count("*").alias("rows")), run)
+    store.commit(run)
 
-def merge_raw_partitions(spark: SparkSession, root: str, source: str = "vendor") -> DataFrame:
-    """Merge canonical vendor prices of valid tickers into the stored bars.
 
-    The bars are laid out as a raw layer partitioned by source and year; the
-    merge rewrites only the partitions that incoming rows touch.
-    """
-    folder = run_folder(spark, "raw_prices")
-    layer = f"{folder}/layer"
-    bars = _t(spark, root, "daily_bars")
-    bars.select(F.lit(source).alias("source"), F.year("date").alias("year"), *bars.columns).write.mode(
-        "overwrite"
-    ).partitionBy("source", "year").parquet(layer)
-    incoming = _landed(spark, root).canonical("prices").filter(valid_ticker("ticker"))
-    staged = incoming.select(F.lit(source).alias("source"), F.year("date").alias("year"), *incoming.columns)
-    merge_partitions(spark, layer, staged, ["source", "ticker", "date"], ["source", "year"], f"{folder}/staging")
-    schema = "source string, year int, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in bars.schema)
-    return spark.read.schema(schema).parquet(layer).filter(F.col("source") == source).select(*RAW_PRICE_COLUMNS)
+def merge_raw_partitions(spark: SparkSession, root: str, source: str = "vendor", store: str | None = None) -> DataFrame:
+    """The stored bars merged with the canonical vendor prices of valid tickers; only touched years are written."""
+    tables = _store(spark, root, store, "raw_prices")
+    _valid_rows_loaded(tables, _landed(spark, root), "prices", source)
+    return tables.read("prices").select(
+        "ticker", "date", F.year("date").alias("year"), "open", "high", "low", "close", "adj_close", "volume"
+    )
 
 
-def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
-    """Stored flows upserted with the landed flows; written as the curated flows table."""
-    result, batch_rows = ingest.upsert_flows(_t(spark, root, "daily_flows"), _landed(spark, root))
-    folder = run_folder(spark, "flows")
-    batch_rows.write.mode("overwrite").parquet(f"{folder}/batch_rows")
-    return written(result, f"{folder}/flows")
+def upsert_by_key(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The stored flows upserted with the landed flows of valid tickers."""
+    tables = _store(spark, root, store, "flows")
+    _valid_rows_loaded(tables, _landed(spark, root), "flows", "vendor")
+    return tables.read("flows")
 
 
-def rebuild_tables(spark: SparkSession, root: str) -> DataFrame:
-    store = _seed_store(spark, root, "rebuild")
-    return ingest.rebuild_tables(spark, store, {"vendor": _landed(spark, root)})
+def rebuild_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Rows per curated table that a replay of all landed data writes."""
+    return ingest.rebuild_tables(_store(spark, root, store, "rebuild"), {"vendor": _landed(spark, root)})
 
 
 def replace_positions_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -185,20 +178,23 @@ def record_load_log(spark: SparkSession, root: str) -> DataFrame:
     return written(merged, f"{run_folder(spark, 'load_log')}/load_log")
 
 
-def _run_load(spark: SparkSession, root: str, job: str) -> tuple[ingest.Store, ingest.LoadResult]:
-    store = _seed_store(spark, root, job)
-    result = ingest.incremental_load(spark, store, _landed(spark, root), LOAD_START, LOAD_END)
-    return store, result
+def incremental_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The curated prices after loading what the store lacks."""
+    tables = _store(spark, root, store, "incremental_load")
+    ingest.incremental_load(tables, _landed(spark, root), LOAD_START, LOAD_END)
+    return tables.read("prices")
 
 
-def incremental_load(spark: SparkSession, root: str) -> DataFrame:
-    store, _ = _run_load(spark, root, "incremental_load")
-    return store.read("prices")
+def load_summary(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """What one load did: rows loaded, units skipped, units in error."""
+    result = ingest.incremental_load(_store(spark, root, store, "load_summary"), _landed(spark, root), LOAD_START, LOAD_END)
+    return ingest.load_summary(result.units)
 
 
-def load_summary(spark: SparkSession, root: str) -> DataFrame:
-    _, result = _run_load(spark, root, "load_summary")
-    return ingest.load_summary(result.units)
+def load_and_validate(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load what the store lacks, then check every ticker's latest close with the exchange; mismatches fail nothing."""
+    loaded = incremental_load(spark, root, store)
+    return reconcile.checked_closes(loaded, _t(spark, root, "fetch_batches"), _t(spark, root, "exchange_months"))
 
 
 def plan_load_ranges(spark: SparkSession, root: str, start: dt.date = LOAD_START, end: dt.date = LOAD_END, force: bool = False) -> DataFrame:
@@ -239,27 +235,24 @@ def restated_bars(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ streams
 
 
-def _stream(spark: SparkSession, root: str, dataset: str, stored: str) -> DataFrame:
-    """Stream the folder's landed envelopes into a store seeded from ``stored``."""
-    folder = run_folder(spark, f"stream_{dataset}")
-    store = streaming.StreamStore(spark, folder, dataset)
-    store.seed(_t(spark, root, stored))
+def _stream(spark: SparkSession, root: str, dataset: str, stored: str, path: str | None) -> DataFrame:
+    """Stream the folder's landed envelopes into the lasting store at ``path``, on top of table ``stored``."""
+    path = path or run_folder(spark, f"stream_{dataset}")
+    store = streaming.StreamStore(spark, path, dataset, _t(spark, root, stored))
     records = {
         "price": _t(spark, root, "vendor_price_rows"),
         "price_adj": _t(spark, root, "vendor_adj_rows"),
         "flows": _t(spark, root, "vendor_flow_rows"),
     }
-    streaming.run_stream(
-        spark, root, store, records, f"{folder}/checkpoint", path_glob="fetch_batches.parquet"
-    )
+    streaming.run_stream(spark, root, store, records, f"{path}/checkpoint", path_glob="fetch_batches.parquet")
     return store.curated()
 
 
-def stream_ingest_prices(spark: SparkSession, root: str) -> DataFrame:
+def stream_ingest_prices(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Curated prices kept current by streaming the landed price envelopes."""
-    return _stream(spark, root, "prices", "daily_bars")
+    return _stream(spark, root, "prices", "daily_bars", store)
 
 
-def stream_ingest_flows(spark: SparkSession, root: str) -> DataFrame:
+def stream_ingest_flows(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Curated flows kept current by streaming the landed flow envelopes."""
-    return _stream(spark, root, "flows", "daily_flows")
+    return _stream(spark, root, "flows", "daily_flows", store)

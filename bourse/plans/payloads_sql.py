@@ -316,3 +316,21 @@ SELECT (SELECT count(*) FROM loaded_prices) AS price_rows,
   coalesce((SELECT list(ticker || '/' || dataset ORDER BY ticker || '/' || dataset) FROM units
             WHERE n > 0 AND n_good = 0), []) AS error_units
 """
+
+LOAD_AND_VALIDATE_SQL = f"""
+WITH loaded AS ({INCREMENTAL_LOAD_SQL}),
+latest AS (SELECT ticker, max(date) AS date, arg_max_null(close, date) AS "primary" FROM loaded GROUP BY ticker),
+fetched AS (
+  SELECT DISTINCT b.ticker, CAST(try_strptime(m.date, '%Y%m%d') AS DATE) AS month
+  FROM exchange_months m JOIN fetch_batches b ON b.batch_id = m.batch_id AND b.source = 'exchange'
+  WHERE m.stat IS NULL OR m.stat = 'OK'),
+quotes AS (
+  SELECT q.ticker, q.date, arg_max_null(q.close, (b.landed_at, q.batch_id, q.pos)) AS secondary
+  FROM ({NORMALIZE_EXCHANGE_QUOTES_SQL}) q JOIN fetch_batches b USING (batch_id) GROUP BY 1, 2),
+checked AS (
+  SELECT l.*, q.secondary, CASE WHEN "primary" IS NULL OR f.month IS NULL THEN 'unchecked' WHEN secondary IS NULL THEN 'missing'
+    WHEN abs("primary" - secondary) > 1e-6 THEN 'gap' ELSE 'match' END AS status
+  FROM latest l LEFT JOIN fetched f ON f.ticker = l.ticker AND f.month = date_trunc('month', l.date)
+  LEFT JOIN quotes q ON q.ticker = l.ticker AND q.date = l.date)
+SELECT ticker, date, "primary", CASE WHEN status IN ('gap', 'match') THEN secondary END AS secondary, status FROM checked
+"""

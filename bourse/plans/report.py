@@ -9,6 +9,7 @@ read; the outputs are written under the report folder partitioned by date.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,9 +68,15 @@ def build_digest(
         "holdings": mark_to_market(holdings, bars, snap, as_of),
         "watchlist": watchlist_view(snap, ticker_set(ticker_sets, "watchlist")),
     }
-    for name, df in outputs.items():
+
+    def write(name: str) -> DataFrame:
+        df = outputs[name]
         dated = df if "date" in df.columns else df.withColumn("date", F.lit(as_of))
-        outputs[name] = written(dated, f"{out}/{name}", "date")
+        return written(dated, f"{out}/{name}", "date")
+
+    # The outputs are small and do not depend on each other, so their jobs run side by side.
+    with ThreadPoolExecutor(len(outputs)) as pool:
+        outputs = dict(zip(outputs, pool.map(write, list(outputs))))
     # Totals read the written marks instead of marking the holdings again.
     totals = portfolio_totals(outputs["holdings"].drop("date")).withColumn("date", F.lit(as_of))
     outputs["totals"] = written(totals, f"{out}/totals", "date")

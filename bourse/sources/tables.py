@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from bourse.schemas import TABLES
 
@@ -29,14 +30,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def read_table_if_any(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A known table of folder ``root``; empty, with its columns, if the folder has no such files."""
+def read_if_any(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files under ``path``; empty, with the columns of ``schema``, if there are none."""
     try:
-        return read_table(spark, root, name)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], TABLES[name])
+        return spark.createDataFrame([], schema)
+
+
+def read_table_if_any(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A known table of folder ``root``; empty, with its columns, if the folder has no such files."""
+    return read_if_any(spark, table_path(root, name), TABLES[name])
 
 
 def written(df: DataFrame, path: str, *partition_by: str) -> DataFrame:

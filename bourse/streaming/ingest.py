@@ -16,7 +16,8 @@ with Structured Streaming; each micro-batch is handled by ``foreachBatch``:
 The merge keeps a maximum, so it is idempotent and does not depend on the
 order of micro-batches: a restart from the checkpoint that replays a batch,
 or a late envelope, yields the same table as one batch job over everything.
-Only the years a batch touches are rewritten (dynamic partition overwrite).
+Only the years a batch touches are written, as a new version that is seen once
+the batch is done.
 """
 
 from __future__ import annotations
@@ -28,9 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
 from bourse.functions.exprs import valid_ticker
+from bourse.operators.cleanse import latest_per_key
 from bourse.operators.loadlog import request_log_rows
+from bourse.operators.store import RunStore
 from bourse.schemas import FETCH_BATCHES, FLOWS, PRICES
 from bourse.sources import vendor as vd
+from bourse.sources.tables import read_if_any
 
 KEYS = ["ticker", "date"]
 # Arrival of rows that were in the store before the stream started: lowest.
@@ -59,49 +63,37 @@ DATASETS = {
 }
 
 
-def _state_schema(dataset: str) -> StructType:
-    return StructType(
-        list(DATASETS[dataset]["schema"].fields)
-        + [StructField("arrival", ARRIVAL), StructField("year", IntegerType())]
-    )
-
+class StreamStore(RunStore):
+    """Curated state, envelopes, rejects and log of one streaming load; each micro-batch is a run.
 
-class StreamStore:
-    """Folders of one streaming load: curated state, envelopes, rejects, log."""
+    The state starts from the stored table, whose rows rank below any arrival.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, dataset: str):
-        self.spark, self.path, self.dataset = spark, path.rstrip("/"), dataset
+    def __init__(self, spark: SparkSession, path: str, dataset: str, stored: DataFrame):
+        arrival = F.struct(F.lit(BEFORE_STREAM).cast("timestamp"), *(F.lit(None) for _ in ARRIVAL.names[1:]))
+        columns = DATASETS[dataset]["schema"].names
+        super().__init__(spark, path, {"state": stored.select(*columns, arrival.cast(ARRIVAL).alias("arrival"))})
+        self.dataset, self.columns = dataset, columns
 
-    def folder(self, name: str) -> str:
-        return f"{self.path}/{name}"
+    def envelopes(self, buckets: list[int]) -> DataFrame:
+        """Arrived envelopes of the given buckets (pruned to those partitions)."""
+        return read_if_any(self.spark, f"{self.path}/envelopes", ENVELOPE_LOG).where(F.col("bucket").isin(buckets))
 
-    def seed(self, stored: DataFrame) -> None:
-        """Start the curated state from the stored table; its rows rank below any arrival."""
-        arrival = F.struct(
-            F.lit(BEFORE_STREAM).cast("timestamp").alias("landed_at"),
-            F.lit(None).cast("long").alias("batch_id"),
-            F.lit(None).cast("int").alias("seq"),
-            F.lit(None).cast("long").alias("epoch"),
-        )
-        cols = DATASETS[self.dataset]["schema"].fieldNames()
-        stored.select(*cols, arrival.alias("arrival"), F.year("date").alias("year")).write.mode(
-            "overwrite"
-        ).partitionBy("year").parquet(self.folder("state"))
-        self.spark.createDataFrame([], ENVELOPE_LOG).write.mode("overwrite").partitionBy(
-            "bucket", "epoch"
-        ).parquet(self.folder("envelopes"))
+    def curated(self) -> DataFrame:
+        return self.read("state").select(*self.columns)
 
-    def state(self) -> DataFrame:
-        return self.spark.read.schema(_state_schema(self.dataset)).parquet(self.folder("state"))
 
-    def envelopes(self, buckets: list[int]) -> DataFrame:
-        """Arrived envelopes of the given buckets (pruned to those partitions)."""
-        stored = self.spark.read.schema(ENVELOPE_LOG).parquet(self.folder("envelopes"))
-        return stored.filter(F.col("bucket").isin(buckets))
+def latest_arrivals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Of each key the row that arrived last."""
+    return latest_per_key(
+        stored.unionByName(incoming), KEYS, F.col("arrival"), [c for c in stored.columns if c not in KEYS]
+    )
 
 
-    def curated(self) -> DataFrame:
-        return self.state().select(*DATASETS[self.dataset]["schema"].fieldNames())
+def of_envelopes(records: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Records in the range of the envelopes' numbers, so that the scan skips all others."""
+    first, last = envelopes.agg(F.min("batch_id"), F.max("batch_id")).first()
+    return records.where(F.col("batch_id").between(F.lit(first).cast("long"), F.lit(last).cast("long")))
 
 
 def request_bucket(dataset: str) -> Column:
@@ -130,18 +122,16 @@ def _rows_for_requests(dataset: str, env: DataFrame, records: dict[str, DataFram
 
 
 def _process(store: StreamStore, records: dict[str, DataFrame], batch: DataFrame, epoch: int) -> None:
-    spark, dataset = store.spark, store.dataset
+    dataset = store.dataset
     spec = DATASETS[dataset]
     env = batch.filter((F.col("source") == "vendor") & F.col("dataset").isin(*spec["envelopes"]))
     env = env.withColumn("bucket", request_bucket(dataset))
     env.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
-    ).partitionBy("bucket", "epoch").parquet(store.folder("envelopes"))
-    vd.vendor_rejects(env.drop("bucket")).write.mode("overwrite").parquet(f"{store.folder('rejects')}/epoch={epoch}")
+    ).partitionBy("bucket", "epoch").parquet(f"{store.path}/envelopes")
+    store.add("rejects", vd.vendor_rejects(env.drop("bucket")), epoch)
     main = env.filter(F.col("dataset") == spec["main"]).drop("bucket")
-    request_log_rows(main, records[spec["main"]].select("batch_id")).write.mode("overwrite").parquet(
-        f"{store.folder('log')}/epoch={epoch}"
-    )
+    store.add("log", request_log_rows(main, of_envelopes(records[spec["main"]], main).select("batch_id")), epoch)
 
     # Requests touched by this batch, rebuilt from every envelope arrived so far.
     # The bucket numbers are at most ENVELOPE_BUCKETS small integers.
@@ -150,29 +140,11 @@ def _process(store: StreamStore, records: dict[str, DataFrame], batch: DataFrame
     key = "request_id" if dataset == "prices" else "batch_id"
     touched = env.select(key).distinct()
     scope = arrived.join(touched, key, "left_semi")
-    rows = _rows_for_requests(dataset, scope, records)
-    incoming = rows.select(
-        *spec["schema"].fieldNames(),
-        F.struct("landed_at", "batch_id", "seq", F.lit(epoch).cast("long").alias("epoch")).alias("arrival"),
-        F.year("date").alias("year"),
-    )
-    staging = f"{store.folder('staging')}/epoch={epoch}"
-    incoming.write.mode("overwrite").parquet(staging)
-    incoming = spark.read.schema(_state_schema(dataset)).parquet(staging)
-    years = incoming.select("year").distinct()
-    current = store.state().join(F.broadcast(years), "year", "left_semi")
-    cols = spec["schema"].fieldNames()
-    merged = (
-        current.unionByName(incoming)
-        .groupBy(*KEYS)
-        .agg(F.max_by(F.struct(*cols, "arrival", "year"), F.col("arrival")).alias("r"))
-        .select("r.*")
-    )
-    merged_path = f"{store.folder('merged')}/epoch={epoch}"
-    merged.write.mode("overwrite").parquet(merged_path)
-    spark.read.schema(_state_schema(dataset)).parquet(merged_path).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("year").parquet(store.folder("state"))
+    rows = _rows_for_requests(dataset, scope, {name: of_envelopes(r, scope) for name, r in records.items()})
+    arrival = F.struct("landed_at", "batch_id", "seq", F.lit(epoch).cast("long").alias("epoch")).alias("arrival")
+    incoming = store.add("arrivals", rows.select(*store.columns, arrival), epoch)
+    store.change("state", incoming, epoch, latest_arrivals)
+    store.commit(epoch)
 
 
 def run_stream(

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from bourse.operators.loadlog import plan_load_ranges
-from bourse.operators.store import merge_partitions, upsert_by_key
+from bourse.operators.store import RunStore, upsert_by_key
 from bourse.plans import ingest
 from bourse.schemas import FETCH_BATCHES, FLOWS, LOAD_LOG, PRICES, VENDOR_ADJ_ROWS, VENDOR_FLOW_ROWS, VENDOR_PRICE_ROWS
 
@@ -33,16 +33,19 @@ def test_upsert_replaces_and_adds(spark):
     assert closes(upsert_by_key(once, bars(spark, new), PRICES.names[:2])) == old | new
 
 
-def test_merge_leaves_other_years_alone(spark, tmp_path):
-    by_year = lambda frame: frame.selectExpr("*", "year(date) AS year")
-    table = tmp_path / "bars"
+def test_a_run_writes_only_the_years_it_touches_and_shows_them_once_done(spark, tmp_path):
     old = {("4104", 0): 15.0, ("4104", 2): 17.0, ("4105", 3): 71.0}
-    by_year(bars(spark, old)).write.partitionBy("year").parquet(str(table))
-    untouched = {p: p.stat().st_mtime_ns for p in (table / "year=2018").iterdir()}
-    new = {("4104", 2): 17.5}
-    merge_partitions(spark, str(table), by_year(bars(spark, new)), ["ticker", "date"], ["year"], str(tmp_path / "staging"))
-    assert closes(spark.read.parquet(str(table))) == old | new
-    assert {p: p.stat().st_mtime_ns for p in (table / "year=2018").iterdir()} == untouched
+    store = RunStore(spark, str(tmp_path), {"bars": bars(spark, old)})
+    merge = lambda stored, new: upsert_by_key(stored, new, ["ticker", "date"])
+    now = dict(old)
+    for change in ({("4104", 2): 17.5}, {("4106", 3): 9.0}):
+        run = store.new_run()
+        store.change("bars", store.add("new", bars(spark, change), run), run, merge)
+        assert closes(store.read("bars")) == now
+        store.commit(run)
+        now |= change
+        assert closes(store.read("bars")) == now
+        assert [p.name for p in (tmp_path / "bars" / f"run={run}").glob("year=*")] == ["year=2019"]
 
 
 @pytest.mark.parametrize(
@@ -80,20 +83,42 @@ def landed(spark, broken: tuple[str, ...] = ()) -> ingest.Landed:
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return ingest.Store.seed(spark, str(tmp_path / "store"), *(spark.createDataFrame([], s) for s in (PRICES, FLOWS, LOAD_LOG)))
+    return ingest.Store(spark, str(tmp_path / "store"), *(spark.createDataFrame([], s) for s in (PRICES, FLOWS, LOAD_LOG)))
+
+
+def loaded_closes() -> dict:
+    return {(t, i): 20.0 + n + i for n, t in enumerate(LISTED) for i in range(4)}
 
 
 def test_second_load_finishes_what_the_first_could_not(spark, store):
-    first = ingest.incremental_load(spark, store, landed(spark, broken=("4105",)), WEEK[0], WEEK[-1])
+    first = ingest.incremental_load(store, landed(spark, broken=("4105",)), WEEK[0], WEEK[-1])
     summary = ingest.load_summary(first.units).first()
     assert (summary["price_rows"], summary["flow_rows"], summary["error_units"]) == (8, 12, ["4105/prices"])
-    second = ingest.incremental_load(spark, store, landed(spark), WEEK[0], WEEK[-1])
+    second = ingest.incremental_load(store, landed(spark), WEEK[0], WEEK[-1])
     assert second.units.where("not skip").count() == 1
-    assert closes(store.read("prices")) == {(t, i): 20.0 + n + i for n, t in enumerate(LISTED) for i in range(4)}
-    assert ingest.incremental_load(spark, store, landed(spark), WEEK[0], WEEK[-1]).units.where("not skip").count() == 0
+    assert closes(store.read("prices")) == loaded_closes()
+    assert ingest.incremental_load(store, landed(spark), WEEK[0], WEEK[-1]).units.where("not skip").count() == 0
+    assert store.log().count() == 6
+
+
+def test_a_stopped_load_is_done_again(spark, store, monkeypatch):
+    add = store.add
+
+    def stops(name, *args):
+        if name == "load_log":
+            raise KeyboardInterrupt
+        return add(name, *args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "add", stops)
+        with pytest.raises(KeyboardInterrupt):
+            ingest.incremental_load(store, landed(spark), WEEK[0], WEEK[-1])
+    assert store.read("prices").isEmpty() and store.log().isEmpty()
+    again = ingest.incremental_load(store, landed(spark), WEEK[0], WEEK[-1])
+    assert again.units.where("skip").isEmpty() and closes(store.read("prices")) == loaded_closes()
 
 
 def test_tables_come_back_from_the_raw_layer(spark, store):
-    counts = ingest.rebuild_tables(spark, store, {"vendor": landed(spark, broken=("4106",))})
+    counts = ingest.rebuild_tables(store, {"vendor": landed(spark, broken=("4106",))})
     assert {r["table"]: r["rows"] for r in counts.collect()} == {"prices": 8, "flows": 12}
     assert store.read("flows").agg({"trust_net_shares": "sum"}).first()[0] == 6

@@ -44,3 +44,13 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, sf001, name, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_load_and_check_in_a_lasting_store(spark, sf001, tmp_path):
+    again = []
+    for _ in range(2):
+        checks = payloads.load_and_validate(spark, sf001, str(tmp_path / "store"))
+        assert assert_same(checks, sf001, payloads_sql.LOAD_AND_VALIDATE_SQL) > 0
+        loaded = spark.read.parquet(str(tmp_path / "store" / "units")).groupBy("run").agg({"rows": "sum"})
+        again.append(loaded.orderBy("run").collect()[-1][1])
+    assert again[0] > 0 and not again[1]

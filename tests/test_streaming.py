@@ -47,8 +47,7 @@ def test_stream_equals_batch_merge_with_restart(spark):
     landing = f"{root}/landing"
     env = envelopes()
     recs = records(spark)
-    store = streaming.StreamStore(spark, f"{root}/store", "prices")
-    store.seed(stored(spark))
+    store = streaming.StreamStore(spark, f"{root}/store", "prices", stored(spark))
     # The later envelopes land first; the first fetch lands in a second run.
     spark.createDataFrame(env[1:], FETCH_BATCHES).coalesce(1).write.parquet(f"{landing}/part1")
     streaming.run_stream(spark, f"{landing}/*", store, recs, f"{root}/ck", files_per_trigger=1)
