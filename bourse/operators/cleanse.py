@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +40,6 @@ def canonical_prices(batches: DataFrame, price_rows: DataFrame, adj_rows: DataFr
     types raises.
     """
     rows = vd.attach_adjusted_close(batches, price_rows, adj_rows).filter(F.col("date").isNotNull())
-    env = vd.envelopes(batches, "price").select("batch_id", "landed_at")
-    rows = rows.join(env, "batch_id")
     latest = latest_per_key(
         rows, ["ticker", "date"], arrival(), ["open", "high", "low", "close", "adj_close", "volume"]
     )
@@ -48,9 +48,7 @@ def canonical_prices(batches: DataFrame, price_rows: DataFrame, adj_rows: DataFr
 
 def canonical_flows(batches: DataFrame, flow_rows: DataFrame) -> DataFrame:
     """Net flows per ``(ticker, date)`` of the latest arriving good batch."""
-    nets = vd.net_flows_by_investor(batches, flow_rows)
-    env = vd.envelopes(batches, "flows").select("batch_id", "landed_at")
-    nets = nets.join(env, "batch_id")
+    nets = vd.landed_net_flows(batches, flow_rows)
     latest = latest_per_key(
         nets,
         ["ticker", "date"],
@@ -74,17 +72,10 @@ def check_tickers(batches: DataFrame, ticker_sets: DataFrame, holdings: DataFram
     )
 
 
-def strict_ticker_check(batches: DataFrame) -> DataFrame:
-    """Batches with a valid requested ticker; any invalid one fails the job.
-
-    ``raise_error`` is evaluated on the executors, so nothing is collected.
-    """
-    return batches.withColumn(
-        "ticker",
-        F.when(valid_ticker("ticker"), F.col("ticker")).otherwise(
-            F.raise_error(F.concat(F.lit("invalid requested ticker: "), F.coalesce("ticker", F.lit("null"))))
-        ),
-    )
+def _with_reasons(items: DataFrame, seq: F.Column, reasons: dict[str, F.Column]) -> DataFrame:
+    """``batch_id, seq, reason`` of every reason that holds for an item, in one pass."""
+    found = F.array_compact(F.array(*(F.when(holds, F.lit(reason)) for reason, holds in reasons.items())))
+    return items.select("batch_id", seq.cast("int").alias("seq"), F.explode(found).alias("reason"))
 
 
 def quarantine_bad_records(
@@ -100,40 +91,30 @@ def quarantine_bad_records(
     known ones) and ``bad_number`` (exchange numeric text that is junk). An
     item with several faults appears once per reason.
     """
-    null_seq = F.lit(None).cast("int")
-    bad_env = vd.envelopes(batches, good_only=False).filter(~vd.good_envelope()).select(
-        "batch_id", null_seq.alias("seq"), F.lit("bad_status").alias("reason")
-    )
-    bad_exchange = months.filter(~ex.accepted()).select(
-        "batch_id", null_seq.alias("seq"), F.lit("bad_status").alias("reason")
-    )
-    bad_ticker = batches.filter(F.col("ticker").isNull() | ~valid_ticker("ticker")).select(
-        "batch_id", null_seq.alias("seq"), F.lit("bad_ticker").alias("reason")
+    whole, seq, pos = F.lit(None), F.col("seq"), F.col("pos")
+    envelopes = _with_reasons(
+        batches,
+        whole,
+        {
+            "bad_status": (F.col("source") == "vendor") & ~vd.good_envelope(),
+            "bad_ticker": F.col("ticker").isNull() | ~valid_ticker("ticker"),
+        },
     )
     ranges = batches.select("batch_id", "start_date", "end_date")
-    records = (
-        price_rows.select("batch_id", "seq", "date")
-        .unionByName(flow_rows.select("batch_id", "seq", "date"))
-        .join(ranges, "batch_id", "left")
-        .withColumn("d", iso_date("date"))
-    )
-    bad_date = records.filter(F.col("d").isNull()).select(
-        "batch_id", "seq", F.lit("bad_date").alias("reason")
-    )
-    out_of_range = records.filter(
-        F.col("d").isNotNull() & ~F.col("d").between(F.col("start_date"), F.col("end_date"))
-    ).select("batch_id", "seq", F.lit("out_of_range").alias("reason"))
-    unknown = flow_rows.filter(~F.col("name").isin(*vd.KNOWN_NAMES)).select(
-        "batch_id", "seq", F.lit("unknown_name").alias("reason")
-    )
-    dates = ex.convert_roc_dates(months).filter("bad").select(
-        "batch_id", F.col("pos").alias("seq"), F.lit("bad_date").alias("reason")
-    )
-    numbers = ex.clean_numeric_text(months).filter("bad").select(
-        "batch_id", F.col("pos").alias("seq"), F.lit("bad_number").alias("reason")
-    )
-    parts = [bad_env, bad_exchange, bad_ticker, bad_date, out_of_range, unknown, dates, numbers]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    day = iso_date("date")
+
+    def records(rows: DataFrame, known: F.Column) -> DataFrame:
+        reasons = {
+            "bad_date": day.isNull(),
+            "out_of_range": ~day.between(F.col("start_date"), F.col("end_date")),
+            "unknown_name": ~known,
+        }
+        return _with_reasons(rows.join(ranges, "batch_id", "left"), seq, reasons)
+
+    payloads = _with_reasons(months, whole, {"bad_status": ~ex.accepted()})
+    exchange = _with_reasons(ex.data_rows(months), pos, {"bad_date": ex.bad_date(), "bad_number": ex.any_bad_number()})
+    parts = [
+        envelopes, payloads, exchange,
+        records(price_rows, F.lit(True)), records(flow_rows, F.col("name").isin(*vd.KNOWN_NAMES)),
+    ]
+    return reduce(DataFrame.unionByName, parts).distinct()

@@ -11,11 +11,6 @@ BULL_SHARE = 0.60
 BEAR_SHARE = 0.40
 VOTES_TO_DECIDE = 2
 
-REGIME_COLUMNS = [
-    "date", "regime", "breadth_n", "pct_above_sma20", "pct_above_sma60",
-    "median_ret_20", "bull_votes", "bear_votes",
-]
-
 
 def market_regime(snapshot: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """One regime row per snapshot date (or per row of ``dates`` when given).

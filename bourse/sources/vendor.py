@@ -20,9 +20,6 @@ TRUST_NAMES = ["Investment_Trust"]
 DEALER_NAMES = ["Dealer_self", "Dealer_Hedging"]
 KNOWN_NAMES = FOREIGN_NAMES + TRUST_NAMES + DEALER_NAMES
 
-# Record table of each vendor dataset.
-RECORD_TABLES = {"price": "vendor_price_rows", "price_adj": "vendor_adj_rows", "flows": "vendor_flow_rows"}
-
 
 def good_envelope(status: str | Column = "status", msg: str | Column = "msg") -> Column:
     """An envelope is bad only if its status is neither "200" nor null and its msg is not "success"."""
@@ -81,14 +78,15 @@ def _with_envelope(records: DataFrame, env: DataFrame, cols: list[str]) -> DataF
     return records.join(env.select("batch_id", *cols), "batch_id")
 
 
-def normalize_prices(batches: DataFrame, price_rows: DataFrame) -> DataFrame:
+def landed_prices(batches: DataFrame, price_rows: DataFrame) -> DataFrame:
     """Records of good ``price`` envelopes in the price contract's names and types.
 
     The ticker is the requested one, the ISO date text becomes a date (null
-    when it does not parse); nothing is removed or deduplicated.
+    when it does not parse); nothing is removed or deduplicated. ``request_id``
+    and ``landed_at`` tell where each record comes from.
     """
     env = envelopes(batches, "price")
-    rows = _with_envelope(price_rows, env, ["ticker"])
+    rows = _with_envelope(price_rows, env, ["ticker", "request_id", "landed_at"])
     return rows.select(
         F.col("batch_id"),
         F.col("seq"),
@@ -99,9 +97,16 @@ def normalize_prices(batches: DataFrame, price_rows: DataFrame) -> DataFrame:
         F.col("min").cast("double").alias("low"),
         F.col("close").cast("double"),
         F.col("Trading_Volume").cast("long").alias("volume"),
+        "request_id",
+        "landed_at",
     )
 
 
+def normalize_prices(batches: DataFrame, price_rows: DataFrame) -> DataFrame:
+    """:func:`landed_prices` in the price contract alone."""
+    return landed_prices(batches, price_rows).drop("request_id", "landed_at")
+
+
 def adjusted_closes(batches: DataFrame, adj_rows: DataFrame) -> DataFrame:
     """Per request and date, the adjusted close of the highest-``seq`` good record."""
     env = envelopes(batches, "price_adj")
@@ -119,23 +124,23 @@ def attach_adjusted_close(batches: DataFrame, price_rows: DataFrame, adj_rows: D
     Falls back to the raw close when the adjusted record, its envelope or its
     close is missing; null only when both are null.
     """
-    env = envelopes(batches, "price").select("batch_id", "request_id")
-    raw = normalize_prices(batches, price_rows).join(env, "batch_id")
+    raw = landed_prices(batches, price_rows)
     adj = adjusted_closes(batches, adj_rows)
     return raw.join(adj, ["request_id", "date"], "left").withColumn(
         "adj_close", F.coalesce(F.col("adj"), F.col("close"))
     ).drop("adj")
 
 
-def net_flows_by_investor(batches: DataFrame, flow_rows: DataFrame) -> DataFrame:
+def landed_net_flows(batches: DataFrame, flow_rows: DataFrame) -> DataFrame:
     """Signed net shares per good ``flows`` envelope and day, by investor bucket.
 
     ``buy - sell`` is summed over each bucket's names; other names add 0, an
     absent bucket is 0, and a record with a null side adds 0. Records whose
     date does not parse are left out (the quarantine reports them).
+    ``landed_at`` tells when the envelope came.
     """
     env = envelopes(batches, "flows")
-    rows = _with_envelope(flow_rows, env, ["ticker"]).withColumn("date", iso_date("date"))
+    rows = _with_envelope(flow_rows, env, ["ticker", "landed_at"]).withColumn("date", iso_date("date"))
     net = F.coalesce(F.col("buy") - F.col("sell"), F.lit(0))
 
     def bucket(names: list[str]) -> Column:
@@ -143,10 +148,15 @@ def net_flows_by_investor(batches: DataFrame, flow_rows: DataFrame) -> DataFrame
 
     return (
         rows.filter(F.col("date").isNotNull())
-        .groupBy("batch_id", "ticker", "date")
+        .groupBy("batch_id", "ticker", "landed_at", "date")
         .agg(
             bucket(FOREIGN_NAMES).alias("foreign_net_shares"),
             bucket(TRUST_NAMES).alias("trust_net_shares"),
             bucket(DEALER_NAMES).alias("dealer_net_shares"),
         )
     )
+
+
+def net_flows_by_investor(batches: DataFrame, flow_rows: DataFrame) -> DataFrame:
+    """:func:`landed_net_flows` without the time of landing."""
+    return landed_net_flows(batches, flow_rows).drop("landed_at")

@@ -110,13 +110,10 @@ def _rows_for_requests(dataset: str, env: DataFrame, records: dict[str, DataFram
     env = env.filter(valid_ticker("ticker"))
     if dataset == "prices":
         rows = vd.attach_adjusted_close(env, records["price"], records["price_adj"])
-        landed = vd.envelopes(env, "price").select("batch_id", "landed_at")
-        return rows.join(landed, "batch_id").filter(F.col("date").isNotNull()).select(
+        return rows.filter(F.col("date").isNotNull()).select(
             *PRICES.fieldNames(), "landed_at", "batch_id", "seq"
         )
-    nets = vd.net_flows_by_investor(env, records["flows"])
-    landed = vd.envelopes(env, "flows").select("batch_id", "landed_at")
-    return nets.join(landed, "batch_id").select(
+    return vd.landed_net_flows(env, records["flows"]).select(
         *FLOWS.fieldNames(), "landed_at", "batch_id", F.lit(None).cast("int").alias("seq")
     )
 
