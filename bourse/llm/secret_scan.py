@@ -15,10 +15,24 @@ from pyspark.sql import functions as F
 
 from bourse.llm.common import stored
 
-#: A candidate is a run of these characters with a digit in it.
+#: Anywhere, a run of these characters with a digit in it is a candidate.
 CANDIDATE = r"(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{12,}"
-#: Words near a credential.
+#: Words near a credential, and parts of its name.
 TELLING = ["key", "token", "secret", "pass", "pwd", "auth", "cred", "api", "bearer", "private"]
+_SPACE = r"\x20\x09-\x0D"
+# Looking at the first letter alone passes over most of a text quickly.
+_NAME = f"(?=[{''.join(sorted({word[0] for word in TELLING}))}])(?:{'|'.join(TELLING)})"
+#: The whole value (group 2) after a credential's name and = or : is a candidate too. In quotes
+#: (group 1, also escaped or tripled) it ends with them, else at white space or at a quote before it
+#: that closes what stands around the assignment. The match itself ends where the value begins.
+NAMED = (
+    rf"(?is){_NAME}(?:(?!{_NAME})[a-z0-9_.-])*+[\\\"'`\])]*+[{_SPACE}]*+[=:]++>?[{_SPACE}]*+"
+    r"""(\\*(?:\"{3}|'{3}|["'`])|)"""
+    r"""(?=((?:(?!\1)(?:\\.|[^\\]))++(?=\1)"""
+    rf"""|(?!["'`])[^{_SPACE}]+?(?=\\*["'`]+[,;.)\]}}>]*+(?:[{_SPACE}]|\z)|[{_SPACE}]|\z)))"""
+)
+#: Marks where values begin, in a copy of the text in which another character takes its place.
+_MARK, _OTHER = "\ue000", "\ue001"
 #: Parts of a path that suggest examples instead of live values.
 EXAMPLES = "test|example|sample|mock|fixture|doc"
 #: A letter sequence is a dictionary word if so many documents have it.
@@ -26,7 +40,7 @@ WORD_DOCUMENTS = 5
 #: Labelled findings, about, from which a forest is grown.
 SAMPLE = 50_000
 FEATURES = [
-    "length", "digits", "upper", "transitions", "letter_digit", "case_changes", "doubled", "dictionary",
+    "length", "digits", "upper", "symbols", "transitions", "letter_digit", "case_changes", "doubled", "dictionary",
     "assigned", "quoted", "telling_before", "telling_prefix", "telling_after", "path_depth", "path_example",
 ]
 
@@ -40,12 +54,21 @@ def dictionary(docs: DataFrame, least_documents: int = WORD_DOCUMENTS) -> DataFr
 def candidates(docs: DataFrame) -> DataFrame:
     """Every candidate in the whole ``text`` of ``docs`` (``doc_id``, ``text``, ``path``), with its surroundings.
 
-    Returns ``doc_id``, ``path``, ``word_number`` (from 0), ``candidate``,
-    ``prefix`` (what stands before it in its word), ``before`` (the two words
-    before) and ``after`` (the next word). Null texts have none.
+    Candidates are long runs with a digit, wherever they stand, and whatever is
+    assigned to the name of a credential, of any length and characters. Returns
+    ``doc_id``, ``path``, ``word_number`` (from 0; where it begins),
+    ``candidate``, ``prefix`` (what stands before it in its word), ``before``
+    (the two words before) and ``after`` (the next word). Null texts have none.
     """
-    words = F.split("text", r"[\x20\x09-\x0D]+")
-    with_words = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "path", words.alias("words"))
+    return _runs(docs).unionByName(_named_values(docs))
+
+
+def _words(text: Column | str) -> Column:
+    return F.split(text, f"[{_SPACE}]+")
+
+
+def _runs(docs: DataFrame) -> DataFrame:
+    with_words = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "path", _words("text").alias("words"))
     numbers = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike(CANDIDATE))
     at = F.col("word_number")
     found = with_words.select("*", F.explode(numbers).alias("word_number")).select(
@@ -60,6 +83,41 @@ def candidates(docs: DataFrame) -> DataFrame:
     return each.withColumn("prefix", F.expr("substring_index(word, candidate, 1)")).drop("word")
 
 
+def _named_values(docs: DataFrame) -> DataFrame:
+    """Values of named credentials, without those that are found as runs."""
+    marked = _words(F.regexp_replace(F.translate("text", _MARK, _OTHER), NAMED, f"$0{_MARK}"))
+    # For each mark of a word, the word's number and how many characters stand before the value.
+    starts = lambda word, i: F.slice(
+        F.transform(
+            F.split(word, _MARK),
+            lambda _, mark: F.struct(
+                i.alias("word_number"),
+                (F.length(F.call_function("substring_index", word, F.lit(_MARK), mark)) - mark + 1).alias("ahead"),
+            ),
+        ),
+        2,
+        F.length(word),
+    )
+    values = F.arrays_zip(
+        F.regexp_extract_all("text", F.lit(NAMED), 2).alias("candidate"),
+        F.flatten(F.transform(marked, starts)).alias("start"),
+    )
+    with_words = docs.where(F.col("text").rlike(NAMED)).select("doc_id", "path", "text", _words("text").alias("words"))
+    # Within inline, not as a column: Spark would filter on that, and work it out for every text.
+    found = with_words.select("doc_id", "path", "words", F.inline(values))
+    at, value = F.col("start.word_number"), F.col("candidate")
+    last = at + F.regexp_count(value, F.lit(f"[{_SPACE}]+"))
+    return found.where(~value.rlike(rf"\A{CANDIDATE}\z")).select(
+        "doc_id",
+        "path",
+        at.alias("word_number"),
+        F.concat_ws(" ", F.get("words", at - 2), F.get("words", at - 1)).alias("before"),
+        F.coalesce(F.get("words", last + 1), F.lit("")).alias("after"),
+        value,
+        F.substring(F.get("words", at), F.lit(1), F.col("start.ahead")).alias("prefix"),
+    )
+
+
 def described(found: DataFrame, words: DataFrame) -> DataFrame:
     """``found`` candidates with the ``FEATURES`` of each."""
     text = F.col("candidate")
@@ -73,6 +131,7 @@ def described(found: DataFrame, words: DataFrame) -> DataFrame:
             "length": length,
             "digits": share("[0-9]"),
             "upper": share("[A-Z]"),
+            "symbols": share("[^A-Za-z0-9]"),
             "transitions": (F.length(kinds) - 1) / length,
             "letter_digit": share("(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]"),
             "case_changes": share("(?<=[a-z])[A-Z]|(?<=[A-Z])[a-z]"),

@@ -239,6 +239,39 @@ def test_secret_scan_drops_false_positives(spark, none):
     assert scan(none.withColumn("path", F.col("source")), F.lit(True)).count() == 0
 
 
+def test_secret_candidates_are_whole_named_values(spark):
+    # Made-up credentials.
+    cases = [
+        ('password = "correct-horse-battery"', "correct-horse-battery", 2, '"', ""),
+        ("set pwd=Hunter2! now", "Hunter2!", 1, "pwd=", "now"),
+        ("password: Tr0ub4dor&3", "Tr0ub4dor&3", 1, "", ""),
+        ('db_password="s3cr3t!pass#word"', "s3cr3t!pass#word", 0, 'db_password="', ""),
+        ("  API_KEY :=\n'one  two\nthree' end", "one  two\nthree", 3, "'", "end"),
+        (r'\ue000 {\"user\":1,\"Secret\": \"a\"}'.replace(r"\ue000", "\ue000"), "a", 2, '\\"', ""),
+        (r'passphrase="say \"x\" twice";', r"say \"x\" twice", 0, 'passphrase="', ""),
+        ('curl -H "X-Token: ab/c=" url', "ab/c=", 3, "", "url"),
+        ('token="open', "open", 0, 'token="', ""),
+        ("token=" + "x!" * 50_000, "x!" * 50_000, 0, "token=", ""),
+        ('secret="' + "x! " * 50_000 + '" z', "x! " * 50_000, 0, 'secret="', "z"),
+    ]
+    docs = spark.createDataFrame([(i, c[0], None) for i, c in enumerate(cases)], "doc_id long, text string, path string")
+    found = {r["doc_id"]: (r["candidate"], r["word_number"], r["prefix"], r["after"]) for r in candidates(docs).collect()}
+    assert found == {i: c[1:] for i, c in enumerate(cases)}
+    several = [(0, 'a_key=x,y {"token":"p;q","pwd":"","api":"r s"} key: none', None)]
+    found = candidates(spark.createDataFrame(several, docs.schema)).collect()
+    assert [(r["word_number"], r["candidate"], r["prefix"]) for r in found] == [
+        (0, "x,y", "a_key="), (1, "p;q", '{"token":"'), (1, "r s", '{"token":"p;q","pwd":"","api":"'), (4, "none", ""),
+    ]
+
+
+def test_secret_scan_judges_short_named_values(spark):
+    # Made-up passwords without digits, and ordinary values.
+    text = lambda i: f'user {i} password = "{"xkqzvw"[i % 6]}!{"#&%$"[i % 4]}x" and keyboard: {["german", "english"][i % 2]}'
+    docs = spark.createDataFrame([(i, text(i), "src/app.py") for i in range(80)], "doc_id long, text string, path string")
+    found = scan(docs, F.when(F.col("doc_id") < 60, F.col("prefix").endswith('"'))).where("doc_id >= 60").collect()
+    assert len(found) == 40 and all(r["secret"] == (len(r["candidate"]) == 4) for r in found)
+
+
 @pytest.mark.parametrize("which", ["docs", "none"])
 def test_pipeline_stages(request, spark, which, tmp_path):
     start = frame = request.getfixturevalue(which)
