@@ -17,8 +17,11 @@ from bourse.llm.common import read_documents
 
 #: Characters of an anchor, and of the inner substrings of which the least must lie at its edge.
 ANCHOR, INNER = 10, 4
-#: Anchors that a fingerprint keeps: those with the least hashes.
+#: Anchors that a fingerprint keeps at least, if the text has so many: those with the least hashes.
 KEEP = 64
+#: It keeps every anchor with a hash below this, an eighth of all, so that passages of long texts
+#: keep as many as those of short ones: about one in 28 characters.
+DENSE = 1 << 29
 _SLICE = 1 << 20
 _ENTRY = np.dtype([("hash", "<u4"), ("position", "<u4")])
 
@@ -53,20 +56,25 @@ def syncmers(codes: np.ndarray, anchor: int = ANCHOR, inner: int = INNER) -> tup
     return (_mixed(whole) >> np.uint64(32)).astype(np.uint32), at
 
 
+def _least(found: np.ndarray, keep: int) -> np.ndarray:
+    hashes, first = np.unique(found["hash"], return_index=True)
+    return found[first[: max(keep, np.searchsorted(hashes, DENSE))]]
+
+
 def fingerprint(text: str, keep: int = KEEP) -> np.ndarray:
-    """The ``keep`` anchors with the least hashes, each with its first position.
+    """The anchors with hashes below ``DENSE``, and at least the ``keep`` least, each with its first position.
 
-    The whole text counts, however long. A text without anchors has itself as
+    They are in the order of their hashes. The whole text counts, however long. A text without anchors has itself as
     the only one; an empty text has none.
     """
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    found = np.empty(0, _ENTRY)
+    parts = [np.empty(0, _ENTRY)]
     for start in range(0, len(codes), _SLICE):
         hashes, at = syncmers(codes[start : start + _SLICE + ANCHOR - 1].astype(np.uint64))
         part = np.empty(len(hashes), _ENTRY)
         part["hash"], part["position"] = hashes, at + start
-        found = np.concatenate([found, part])
-        found = found[np.unique(found["hash"], return_index=True)[1][:keep]]
+        parts.append(_least(part, keep))
+    found = _least(np.concatenate(parts), keep)
     if len(codes) and not len(found):
         digest = hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=4).digest()
         found = np.array([(int.from_bytes(digest, "little"), 0)], _ENTRY)
@@ -85,10 +93,14 @@ def decoded(text: str) -> np.ndarray:
 def likeness(a: np.ndarray, b: np.ndarray, keep: int = KEEP) -> float:
     """Estimated share of anchors that two texts have in common in the same order, from 0 to 1.
 
-    Of the ``keep`` least hashes of both fingerprints together, counts those
-    that both have and whose positions rise in both. Two empty texts are alike.
+    Of the hashes up to which both fingerprints, made with ``keep``, are
+    complete, counts those that both have and whose positions rise in both.
+    Two empty texts are alike.
     """
-    union = np.union1d(a["hash"], b["hash"])[:keep]
+    # One with fewer than keep anchors has all of its text.
+    complete = min((max(int(p["hash"][-1]), DENSE - 1) for p in (a, b) if len(p) >= keep), default=2**32 - 1)
+    union = np.union1d(a["hash"], b["hash"])
+    union = union[union <= complete]
     if not len(union):
         return 1.0
     common, i, j = np.intersect1d(a["hash"], b["hash"], assume_unique=True, return_indices=True)

@@ -22,7 +22,7 @@ from bourse.llm.quality import fit_quality, quality
 from bourse.llm.secret_scan import candidates, scan
 from bourse.llm.sharding import shard_documents, write_shards
 from bourse.llm.simhash_dedup import near_duplicates, near_links
-from bourse.llm.syncmers import dealt_in_order, decoded, encoded, fingerprint, likeness
+from bourse.llm.syncmers import ANCHOR, DENSE, dealt_in_order, decoded, encoded, fingerprint, likeness
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, block int, copies int"
 ENGLISH = "the ships of the north were sailing through another morning fog with their lanterns still burning"
@@ -204,6 +204,19 @@ def test_syncmers():
     assert likeness(fingerprint("ab"), fingerprint("ab")) == 1
 
 
+def test_passages_of_long_texts_keep_their_anchors():
+    random = np.random.default_rng(5)
+    made_up = lambda n: "".join(map(chr, random.integers(97, 123, n)))
+    passage, front = made_up(400), made_up(1_100_000)
+    own, whole = fingerprint(passage), fingerprint(front + passage + made_up(100_000))
+    inside = whole[(whole["position"] >= len(front)) & (whole["position"] <= len(front) + len(passage) - ANCHOR)]
+    assert len(inside) >= 5 and set(inside["hash"]) == set(own["hash"][own["hash"] < DENSE])
+    assert (np.diff(whole["hash"].astype(np.int64)) > 0).all()
+    # Half of the longer text is the shorter one.
+    half = made_up(50_000)
+    assert abs(likeness(fingerprint(half), fingerprint(half + made_up(50_000))) - 0.5) < 0.03
+
+
 def test_every_document_is_followed_by_the_next(docs, none):
     # A row's follower is the next row of its part, also if that is a copy from the next part.
     dealt = [tuple(r) for r in dealt_in_order(docs).collect()]
