@@ -61,9 +61,9 @@ class _Loaded:
     def byte_level(self, text: str) -> np.ndarray:
         """Ids by the byte-level BPE; names of special tokens are ordinary text."""
         try:
-            return self.usual.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+            return self.usual.encode_to_numpy(text, disallowed_special=())
         except ValueError:  # the encoding's own matcher gives up on very long runs of white space
-            return np.array([i for cut in regex.findall(SPLIT, text) for i in self.single.encode_ordinary(cut)], np.int64)
+            return np.array([i for cut in regex.findall(SPLIT, text) for i in self.single.encode_ordinary(cut)], np.uint32)
 
 
 @cache
@@ -71,86 +71,107 @@ def _loaded(ranks: bytes, model: bytes) -> _Loaded:
     return _Loaded(ranks, model)
 
 
-def common_ends(short: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where two rising lists of offsets have the same ones: their indices in both.
+def _galloped(values: np.ndarray, long: np.ndarray) -> np.ndarray:
+    """For each of the rising ``values`` a last index of ``long`` whose offset is below it, or 0.
 
-    Each offset of the shorter list gallops through the longer one, in steps
-    that double, from where its rank would put it, and is then looked for
-    between the last two steps. All do so at once.
+    Each gallops from where its rank would put it, in steps that double. All do so at once.
     """
-    if not len(short):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
     last = len(long) - 1
-    low = np.arange(len(short)) * last // len(short)
-    step, left = 1, np.flatnonzero(long[low] > short)
+    low = np.arange(len(values)) * last // len(values)
+    step, left = 1, np.flatnonzero(long[low] >= values)
     while len(left):
         low[left] = np.maximum(low[left] - step, 0)
-        step, left = 2 * step, left[(long[low[left]] > short[left]) & (low[left] > 0)]
+        step, left = 2 * step, left[(long[low[left]] >= values[left]) & (low[left] > 0)]
     high = np.minimum(low + 1, last)
-    step, left = 1, np.flatnonzero(long[high] < short)
+    step, left = 1, np.flatnonzero(long[high] < values)
     while len(left):
         low[left] = high[left]
         high[left] = np.minimum(high[left] + step, last)
-        step, left = 2 * step, left[(long[high[left]] < short[left]) & (high[left] < last)]
-    # An offset that the longer list has now lies from low to high.
-    while len(left := np.flatnonzero(high - low > 1)):
-        middle = (low[left] + high[left]) // 2
-        before = long[middle] < short[left]
-        low[left] = np.where(before, middle, low[left])
-        high[left] = np.where(before, high[left], middle)
-    at = np.where(long[low] == short, low, high)
+        step, left = 2 * step, left[(long[high[left]] < values[left]) & (high[left] < last)]
+    return _halved(values, long, low, high)
+
+
+def _halved(values: np.ndarray, long: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The last index from ``low`` and before ``high`` whose offset is below each value, or ``low``."""
+    for _ in range(int((high - low).max(initial=1) - 1).bit_length()):
+        middle = (low + high) >> 1
+        before = long[middle] < values
+        low, high = np.where(before, middle, low), np.where(before, high, middle)
+    return low
+
+
+def common_ends(short: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where two rising lists of offsets have the same ones: their indices in both.
+
+    The shorter list drives. Every sixteenth of its offsets gallops through the longer
+    one; those between are looked for by halving what lies between these finds.
+    """
+    if not len(short):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    known = _galloped(short[::16], long)
+    low = np.repeat(known, 16)[: len(short)]
+    high = np.repeat(np.minimum(np.r_[known[1:], len(long) - 1] + 1, len(long) - 1), 16)[: len(short)]
+    low = _halved(short, long, low, high)
+    at = np.where(long[low] == short, low, np.minimum(low + 1, len(long) - 1))
     found = np.flatnonzero(long[at] == short)
     return found, at[found]
 
 
 @dataclass
 class Alignment:
-    """Token ids of a text by both tokenizers, and the last tokens of each group (indices).
+    """Token ids of texts by both tokenizers, one text after the other, cut into groups.
 
-    A group is the least run of tokens of both that covers the same bytes.
+    A group is the least run of tokens of both that covers the same bytes;
+    ``a_last`` and ``b_last`` are the indices of its last tokens. Each text
+    begins at an index of ``a_start``, ``b_start`` and ``group_start``, which have one more for the end.
     """
 
     a: np.ndarray
     b: np.ndarray
     a_last: np.ndarray
     b_last: np.ndarray
+    a_start: np.ndarray
+    b_start: np.ndarray
+    group_start: np.ndarray
 
-    def written(self, loaded: _Loaded) -> str:
-        """The groups as text: ``a1,a2|b1;a3|b2,b3``."""
-        if not len(self.a):
-            return ""
+    def written(self, loaded: _Loaded) -> Iterator[str]:
+        """The groups of each text as ``a1,a2|b1;a3|b2,b3``."""
         # Tokens of one tokenizer come after all those that the other has in the groups before (or up to this one).
         order = np.empty(len(self.a) + len(self.b), np.int64)
         sizes = lambda last: np.diff(last, prepend=-1)
         a_ids, b_ids = self.a.copy(), self.b + 2 * len(loaded.a_bytes)
         a_ids[self.a_last] += len(loaded.a_bytes)
         b_ids[self.b_last] += len(loaded.b_bytes)
-        order[np.arange(len(self.a)) + np.repeat(np.r_[0, self.b_last[:-1] + 1], sizes(self.a_last))] = a_ids
+        order[np.arange(len(self.a)) + np.repeat(np.r_[0, self.b_last + 1][:-1], sizes(self.a_last))] = a_ids
         order[np.arange(len(self.b)) + np.repeat(self.a_last + 1, sizes(self.b_last))] = b_ids
-        return "".join(map(loaded.written.__getitem__, order.tolist()))[:-1]
+        start = (self.a_start + self.b_start).tolist()
+        for i, end in zip(start, start[1:]):
+            yield "".join(map(loaded.written.__getitem__, order[i:end].tolist()))[:-1]
 
 
-def align(texts: list[str | None], loaded: _Loaded) -> Iterator[Alignment]:
+def align(texts: list[str | None], loaded: _Loaded) -> Alignment:
     """Align the tokens of whole texts, each with a space in front.
 
     A text that is null or empty, or that a tokenizer changes, has no tokens.
     """
     none = np.empty(0, np.int64)
+    tokens = [(none, none)]
     for text, b in zip(texts, loaded.pieces.encode([t or "" for t in texts], num_threads=1)):
-        if text:
-            spaced = " " + text
-            a, whole = loaded.byte_level(spaced), spaced.encode()
-            same = lambda ids, table: b"".join(map(table.__getitem__, ids)) == whole
-            if same(b, loaded.b_bytes) and same(a.tolist(), loaded.a_bytes):
-                b = np.array(b, np.int64)
-                ends = loaded.a_lengths[a].cumsum(), loaded.b_lengths[b].cumsum()
-                if len(a) <= len(b):
-                    a_last, b_last = common_ends(*ends)
-                else:
-                    b_last, a_last = common_ends(*ends[::-1])
-                yield Alignment(a, b, a_last, b_last)
-                continue
-        yield Alignment(none, none, none, none)
+        spaced = " " + (text or "")
+        if text and b"".join(map(loaded.b_bytes.__getitem__, b)) == spaced.encode():
+            tokens.append((loaded.byte_level(spaced), np.array(b, np.int64)))
+        else:
+            tokens.append((none, none))
+    # Byte-level tokens are cut from the text itself and always give it back.
+    a, b = (np.concatenate(ids).astype(np.int64) for ids in zip(*tokens))
+    a_start, b_start = (np.cumsum([len(ids) for ids in own]) for own in zip(*tokens))
+    # The offsets go on from text to text, so that none is the same in two.
+    ends = loaded.a_lengths[a].cumsum(), loaded.b_lengths[b].cumsum()
+    if len(a) <= len(b):
+        a_last, b_last = common_ends(*ends)
+    else:
+        b_last, a_last = common_ends(*ends[::-1])
+    return Alignment(a, b, a_last, b_last, a_start, b_start, np.searchsorted(a_last, a_start))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -179,9 +200,14 @@ def token_groups(docs: DataFrame, tokenizers: Tokenizers | None = None) -> DataF
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            found = [(x.a, x.b, x.a_last, x.b_last) for x in align([r[2] for r in block], tokenizers.load())]
-            columns = [pa.array([r[1] for r in block], pa.int64()), *(pa.array(c, pa.list_(pa.int64())) for c in zip(*found))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "a", "b", "a_last", "b_last"])
+            x = align([r[2] for r in block], tokenizers.load())
+            lists = (
+                (x.a, x.a_start), (x.b, x.b_start),
+                (x.a_last - np.repeat(x.a_start[:-1], np.diff(x.group_start)), x.group_start),
+                (x.b_last - np.repeat(x.b_start[:-1], np.diff(x.group_start)), x.group_start),
+            )
+            columns = [pa.ListArray.from_arrays(pa.array(start, pa.int32()), pa.array(values)) for values, start in lists]
+            yield pa.RecordBatch.from_arrays([pa.array([r[1] for r in block], pa.int64()), *columns], ["doc_id", "a", "b", "a_last", "b_last"])
 
     lists = ", ".join(f"{c} array<long>" for c in ("a", "b", "a_last", "b_last"))
     return _numbered(docs).mapInArrow(groups, f"doc_id long, {lists}")
@@ -222,12 +248,12 @@ def linked_tokens(docs: DataFrame, tokenizers: Tokenizers | None = None) -> Data
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = tokenizers.load()
         for block in _blocks(batches):
-            rows, links = [], [np.empty(0, np.int64)]
-            for (_, doc_id, _), x in zip(block, align([r[2] for r in block], loaded)):
-                digest = hashlib.sha256(x.written(loaded).encode()).hexdigest() if len(x.a) else ""
-                rows.append(dict(zip(_DOCS.names, (doc_id, len(x.a), len(x.b), len(x.a_last), digest))))
-                links.append(x.b[x.b_last] << 32 | x.a[x.a_last])
-            pairs, index, times = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
+            x = align([r[2] for r in block], loaded)
+            digests = [hashlib.sha256(groups.encode()).hexdigest() if groups else "" for groups in x.written(loaded)]
+            counts = (np.diff(start).tolist() for start in (x.a_start, x.b_start, x.group_start))
+            rows = [dict(zip(_DOCS.names, row)) for row in zip([r[1] for r in block], *counts, digests)]
+            links = x.b[x.b_last] << 32 | x.a[x.a_last]
+            pairs, index, times = np.unique(links, return_inverse=True, return_counts=True)
             values = block[0][0], rows, pairs, times, index.astype("<u4").tobytes()
             yield pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(values, _BLOCK.values())], list(_BLOCK))
 

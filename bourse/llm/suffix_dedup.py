@@ -217,6 +217,9 @@ def _text_blocks(docs: DataFrame) -> DataFrame:
         def block(rows: list[tuple]) -> pa.RecordBatch:
             ids, texts, spread = zip(*(r[1:] for r in rows))
             digests = [hashlib.blake2b(t, digest_size=16).digest() for t in texts]
+            # Only the earliest of equal texts in a block is compared with other blocks.
+            earliest = {digests[i]: i for i in sorted(range(len(ids)), key=lambda i: (ids[i], i), reverse=True)}
+            digests = [d if earliest[d] == i else None for i, d in enumerate(digests)]
             sample = [t for t, s in zip(texts, spread) if s < share]
             packed = zstandard.compress(b"".join(texts))
             return _batch([(rows[0][0], ids, [len(t) for t in texts], digests, sample, packed)], _BLOCKS)
@@ -317,8 +320,9 @@ def _copies(blocks: DataFrame) -> DataFrame:
     docs = blocks.select("block", F.posexplode(F.arrays_zip("ids", "digests")).alias("copy", "doc")).select(
         "block", "copy", F.struct("doc.ids", "block", "copy").alias("place"), F.col("doc.digests").alias("digest")
     )
-    firsts = docs.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    return docs.join(firsts, "digest").where("place != first").select("block", "copy")
+    firsts = docs.where("digest is not null").groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    others = docs.join(firsts, "digest").where("place != first").select("block", "copy")
+    return others.union(docs.where("digest is null").select("block", "copy"))
 
 
 _STRETCHES = pa.schema(
