@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bourse.functions.exprs import iso_date, valid_ticker
 from bourse.schemas import FLOWS, PRICES, assert_schema
@@ -13,12 +14,10 @@ from bourse.sources import exchange as ex
 from bourse.sources import vendor as vd
 
 
-def arrival(landed_at: str = "landed_at", batch_id: str = "batch_id", seq: str | None = "seq") -> F.Column:
-    """Arrival order of a record: landing time, then batch, then position."""
-    parts = [F.col(landed_at).alias("landed_at"), F.col(batch_id).alias("batch_id")]
-    if seq is not None:
-        parts.append(F.col(seq).alias("seq"))
-    return F.struct(*parts)
+def arrival(seq: str | None = "seq") -> F.Column:
+    """Arrival order of a record: landing time, then batch, then position (if it has one)."""
+    place = F.lit(None).cast("int") if seq is None else F.col(seq)
+    return F.struct("landed_at", "batch_id", place.alias("seq"))
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], order: F.Column, columns: list[str]) -> DataFrame:
@@ -32,30 +31,28 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: F.Column, columns: l
     return picked.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in columns])
 
 
-def canonical_prices(batches: DataFrame, price_rows: DataFrame, adj_rows: DataFrame) -> DataFrame:
+def canonical_prices(batches: DataFrame, price_rows: DataFrame, adj_rows: DataFrame, with_arrival: bool = False) -> DataFrame:
     """The latest arriving vendor price row per ``(ticker, date)``, in the price contract.
 
     Ticker text stays as requested; rows without a date are dropped. The
     result is checked against the contract: any drift in names, order or
-    types raises.
+    types raises. ``with_arrival`` adds when each row arrived.
     """
     rows = vd.attach_adjusted_close(batches, price_rows, adj_rows).filter(F.col("date").isNotNull())
-    latest = latest_per_key(
-        rows, ["ticker", "date"], arrival(), ["open", "high", "low", "close", "adj_close", "volume"]
-    )
-    return assert_schema(latest.select(*PRICES.fieldNames()), PRICES, "canonical prices")
+    return _latest(rows, arrival(), PRICES, "canonical prices", with_arrival)
 
 
-def canonical_flows(batches: DataFrame, flow_rows: DataFrame) -> DataFrame:
+def canonical_flows(batches: DataFrame, flow_rows: DataFrame, with_arrival: bool = False) -> DataFrame:
     """Net flows per ``(ticker, date)`` of the latest arriving good batch."""
-    nets = vd.landed_net_flows(batches, flow_rows)
-    latest = latest_per_key(
-        nets,
-        ["ticker", "date"],
-        arrival(seq=None),
-        ["foreign_net_shares", "trust_net_shares", "dealer_net_shares"],
-    )
-    return assert_schema(latest.select(*FLOWS.fieldNames()), FLOWS, "canonical flows")
+    return _latest(vd.landed_net_flows(batches, flow_rows), arrival(seq=None), FLOWS, "canonical flows", with_arrival)
+
+
+def _latest(rows: DataFrame, order: F.Column, contract: StructType, name: str, with_arrival: bool) -> DataFrame:
+    extra = ["arrival"] if with_arrival else []
+    rows = rows.withColumn("arrival", order)
+    latest = latest_per_key(rows, ["ticker", "date"], F.col("arrival"), [*contract.names[2:], *extra])
+    assert_schema(latest.select(*contract.names), contract, name)
+    return latest.select(*contract.names, *extra)
 
 
 def check_tickers(batches: DataFrame, ticker_sets: DataFrame, holdings: DataFrame) -> DataFrame:

@@ -96,14 +96,14 @@ def request_log_rows(batches: DataFrame, record_batches: DataFrame) -> DataFrame
     Price requests are grouped by ``request_id`` with the ``price`` envelope
     as the main one; flow requests are single envelopes. ``rows`` counts the
     main envelope's records; the status is ``ok`` when it is good, and the
-    message is empty then, else the envelope's msg. ``record_batches`` holds
-    the ``batch_id`` of every delivered record.
+    message is empty then, else the envelope's msg. A request whose main envelope never
+    landed has no message. ``record_batches`` holds the ``batch_id`` of every delivered
+    record. The last column, ``batch_id``, is that of the envelope logged.
     """
     env = vd.envelopes(batches, good_only=False).filter(valid_ticker("ticker"))
     counts = record_batches.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
     env = env.join(counts, "batch_id", "left").withColumn("good", vd.good_envelope())
-    is_main = F.col("dataset").isin("price", "flows")
-    requests = env.withColumn(
+    requests = env.withColumn("main", F.col("dataset").isin(*MAIN_ENVELOPE.values())).withColumn(
         "request", F.when(F.col("dataset") == "flows", F.col("batch_id")).otherwise(F.col("request_id"))
     ).withColumn("kind", F.when(F.col("dataset") == "flows", "flows").otherwise("prices"))
     # Prefer the main envelope of each request; a request whose main envelope
@@ -111,33 +111,30 @@ def request_log_rows(batches: DataFrame, record_batches: DataFrame) -> DataFrame
     main = latest_per_key(
         requests,
         ["kind", "request"],
-        F.struct(is_main.alias("main"), F.col("landed_at"), F.col("batch_id")),
-        ["source", "ticker", "start_date", "end_date", "landed_at", "good", "n", "msg", "dataset"],
+        F.struct("main", "landed_at", "batch_id"),
+        ["source", "ticker", "start_date", "end_date", "landed_at", "good", "n", "msg", "main", "batch_id"],
     )
-    main_ok = F.col("good") & F.col("dataset").isin("price", "flows")
-    rows = main.select(
+    ok = F.col("main") & F.col("good")
+    return main.select(
         "source",
         F.col("kind").alias("dataset"),
         "ticker",
         "start_date",
         "end_date",
-        F.when(F.col("dataset").isin("price", "flows") & F.col("good"), F.coalesce("n", F.lit(0)))
-        .otherwise(F.lit(0))
-        .cast("int")
-        .alias("rows"),
-        F.when(main_ok, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
-        F.when(main_ok, F.lit("")).otherwise(F.col("msg")).alias("message"),
+        F.when(ok, F.coalesce("n", F.lit(0))).otherwise(0).cast("int").alias("rows"),
+        F.when(ok, "ok").otherwise("error").alias("status"),
+        F.when(ok, "").when(F.col("main"), F.col("msg")).alias("message"),
         F.col("landed_at").alias("fetched_at"),
+        "batch_id",
     )
-    return rows
 
 
 def record_load_log(log: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Merge new log rows into the log; a new row replaces the one with its key.
 
-    When several new rows share a key the latest landed wins.
+    When several new rows share a key the latest landed wins, of several landed at
+    once that of the highest ``batch_id``, if they have one.
     """
-    latest = latest_per_key(
-        new_rows, LOG_KEY, F.col("fetched_at"), ["rows", "status", "message", "fetched_at"]
-    ).select(*LOAD_LOG.fieldNames())
+    landed = F.struct("fetched_at", *(c for c in ("batch_id",) if c in new_rows.columns))
+    latest = latest_per_key(new_rows, LOG_KEY, landed, ["rows", "status", "message", "fetched_at"]).select(*LOAD_LOG.fieldNames())
     return upsert_by_key(log.select(*LOAD_LOG.fieldNames()), latest, LOG_KEY)

@@ -132,14 +132,15 @@ def _ranked(snapshot: DataFrame, screens: list[Screen], with_metrics: bool) -> D
     entries = []
     for screen in screens:
         nulls_last, key = _sort_key(screen.name)
-        metrics = [metrics_text(screen.columns).alias("metrics")] if with_metrics else []
+        value = F.col(SCREEN_METRIC[screen.name]).cast("double").alias("value")
+        metrics = [metrics_text(screen.columns).alias("metrics"), value] if with_metrics else []
         limit = F.lit(screen.limit).cast("int").alias("limit")
         entry = F.struct(F.lit(screen.name).alias("section"), nulls_last.alias("nulls"), key.alias("key"), limit, *metrics)
         entries.append(entry if screen.where is None else F.when(screen.where, entry))
     met = snapshot.select("date", "ticker", F.explode(F.array_compact(F.array(*entries))).alias("entry")).select("date", "ticker", "entry.*")
     w = Window.partitionBy("date", "section").orderBy("nulls", "key", "ticker")
     return met.withColumn("rank", F.row_number().over(w).cast("int")).select(
-        "date", "section", "rank", "ticker", *(["metrics"] if with_metrics else []), "limit"
+        "date", "section", "rank", "ticker", *(["metrics", "value"] if with_metrics else []), "limit"
     )
 
 
@@ -149,7 +150,8 @@ def all_screens(snapshot: DataFrame, *, with_metrics: bool = False, **params) ->
     The snapshot is read twice: for screens that list all they find, and for
     those with a limit, whose highest limit is a literal so that Spark trims
     each partition before the shuffle. With ``with_metrics`` a ``metrics``
-    text column holds the screen's other columns as ``name=value`` pairs.
+    text column holds the screen's other columns as ``name=value`` pairs, and
+    ``value`` the one that orders it.
     """
     screens = [screen_spec(name, **params) for name in SCREEN_NAMES]
     limited = [s for s in screens if s.limit is not None]

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import time
-from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from bourse.schemas import POSITIONS
-from bourse.sources.tables import read_if_any, written
+from bourse.operators.cleanse import latest_per_key
+from bourse.schemas import ARRIVAL, POSITIONS, TABLES
+from bourse.sources.tables import KEPT, MANIFEST, Manifest, current_table, read_if_any, read_manifest, written
+
+KEYS = ["ticker", "date"]
+CURATED = ("prices", "flows")
+_NAMES = {table: name for name, table in KEPT.items()}
 
 
 def upsert_by_key(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
@@ -27,67 +30,101 @@ def upsert_by_key(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> Da
     return kept.unionByName(incoming.select(*stored.columns))
 
 
-def in_years(years: Iterable[int]) -> Column:
-    """Whether ``date`` lies in one of the years, as ranges that reach the scan."""
-    ranges = (F.col("date").between(F.lit(dt.date(y, 1, 1)), F.lit(dt.date(y, 12, 31))) for y in sorted(years))
-    return reduce(Column.__or__, ranges, F.lit(False))
+def latest_arrivals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Of each ticker and date the row that arrived last, in whatever order the two were stored."""
+    values = [c for c in stored.columns if c not in KEYS]
+    return latest_per_key(stored.unionByName(incoming), KEYS, F.col("arrival"), values)
 
 
-class RunStore:
-    """A lasting folder of tables that runs add to, on top of ``originals`` that are only read.
+class Store:
+    """A lasting folder with the curated ``prices`` and ``flows``, the load log and the raw layer.
 
-    A run writes its files under ``<table>/run=<number>`` and changes no others.
-    :meth:`commit` makes all of them visible at once, so a run that stops half
-    way leaves nothing to see and is simply done again. Tables by date hold
-    whole years: of each year the latest run's version counts, and years that
-    no run has touched come from the original. One run may write at a time.
+    It is started on a folder ``base`` whose curated tables it only reads
+    (None: on nothing). A run writes new versions of the calendar years that
+    it changes and touches no other files. :meth:`commit` then makes them current all
+    at once, with a manifest that names the version of every year; a run that
+    stops half way leaves nothing to see and is simply done again. One run may
+    write at a time. Readers keep the versions with which they began, as
+    replaced ones stay until the owner removes them (see :meth:`replaced`).
     """
 
-    def __init__(self, spark: SparkSession, path: str, originals: Mapping[str, DataFrame]):
-        self.spark, self.path, self.originals = spark, path.rstrip("/"), originals
+    def __init__(self, spark: SparkSession, path: str, base: str | None = None):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.manifest = read_manifest(spark, self.path)
+        if not self.manifest.runs:
+            self.manifest = Manifest(base=base)
+        self.changed: dict[tuple[str, int | None], str] = {}
 
     def new_run(self) -> int:
-        """A number above those of all earlier runs, finished or not."""
-        last = self._runs().agg(F.max("run")).first()[0]
-        return max(time.time_ns(), (last or 0) + 1)
-
-    def _runs(self) -> DataFrame:
-        return read_if_any(self.spark, f"{self.path}/runs", StructType([StructField("run", LongType())]))
+        """Begin a run; its number is above those of all earlier ones."""
+        self.manifest, self.changed = replace(read_manifest(self.spark, self.path), base=self.manifest.base), {}
+        return max(time.time_ns(), max(self.manifest.runs, default=0) + 1)
 
     def commit(self, run: int) -> None:
-        self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/runs/run={run}")
+        """Make everything that the run has written current."""
+        folders = {**self.manifest.folders, **self.changed}
+        rows = [("", None, self.manifest.base), *((table, year, folder) for (table, year), folder in folders.items())]
+        self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.parquet(f"{self.path}/manifests/run={run}")
+        self.manifest, self.changed = Manifest((*self.manifest.runs, run), folders, self.manifest.base), {}
+
+    def replaced(self) -> list[str]:
+        """Folders of versions that no longer count; remove them once no reader uses them any more.
+
+        A version is listed as soon as a later run has replaced it, never one of an unfinished run.
+        """
+        earlier = self.spark.read.schema(MANIFEST).parquet(f"{self.path}/manifests").where("table != ''").distinct().collect()
+        versions = {(r["table"], r["year"], r["folder"]) for r in earlier}
+        current = {(table, year, folder) for (table, year), folder in self.manifest.folders.items()}
+        return sorted(f"{self.path}/{folder}" + (f"/year={year}" if year else "") for _, year, folder in versions - current)
 
     def add(self, name: str, rows: DataFrame, run: int, *partition_by: str) -> DataFrame:
         """Write rows of a run and return them as written."""
         return written(rows, f"{self.path}/{name}/run={run}", *partition_by)
 
-    def added(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
-        """What finished runs (numbered below ``before``) have added to a table, with its ``run``."""
-        runs = self._runs() if before is None else self._runs().where(F.col("run") < before)
-        rows = read_if_any(self.spark, f"{self.path}/{name}", StructType([*schema, StructField("run", LongType())]))
-        return rows.join(runs.distinct(), "run", "left_semi")
-
-    def read(self, name: str, years: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
-        """A table by date as it is now, or its rows of some years as they were before a run."""
-        original = self.originals[name]
-        versions = self.added(name, StructType([StructField("year", IntegerType())]), before)
-        latest = {r["year"]: r["run"] for r in versions.groupBy("year").agg(F.max("run").alias("run")).collect()}
-        if years is not None:
-            original = original.where(in_years(years))
-            latest = {y: latest[y] for y in years if y in latest}
-        if not latest:
-            return original
-        schema = StructType([*original.schema, StructField("run", LongType()), StructField("year", IntegerType())])
-        stored = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
-        current = reduce(Column.__or__, ((F.col("run") == run) & (F.col("year") == year) for year, run in latest.items()))
-        return original.where(~in_years(latest)).unionByName(stored.where(current).select(*original.columns))
-
-    def change(self, name: str, rows: DataFrame, run: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Write the years that ``rows`` (stored, with a ``date``) touch, merged with what they held."""
+    def read(self, table: str) -> DataFrame:
+        """The prices, flows or load log as they are now."""
+        return current_table(self.spark, self.path, self.manifest, _NAMES[table])
+
+    def load(self, table: str, rows: DataFrame, run: int) -> DataFrame:
+        """Write rows to the raw layer and merge them into a curated table, the latest arrival winning.
+
+        Beside the table's columns they have their ``source`` and ``arrival``.
+        Returns them as written. Only years with new rows get a new version.
+        """
+        arrival = F.struct(*(F.col(f"arrival.{c}") for c in ARRIVAL.names[:-1]), F.lit(run).alias("run")).cast(ARRIVAL)
+        rows = rows.select(*TABLES[_NAMES[table]].names, arrival.alias("arrival"), "source", F.year("date").alias("year"))
+        raw = self.add(f"raw_{table}", rows, run, "source", "year")
+        self._merge(table, raw, run, self.manifest)
+        return raw
+
+    def _merge(self, table: str, rows: DataFrame, run: int, before: Manifest) -> None:
         years = [r[0] for r in rows.select(F.year("date")).distinct().collect()]  # one number per calendar year
         if years:
-            merged = merge(self.read(name, years, before=run), rows)
-            self.add(name, merged.withColumn("year", F.year("date")), run, "year")
+            first = F.struct(*(F.lit(None) for _ in ARRIVAL)).cast(ARRIVAL).alias("arrival")  # below any arrival
+            stored = current_table(self.spark, self.path, before, _NAMES[table], years, [first])
+            merged = latest_arrivals(stored, rows.select(*stored.columns))
+            self.add(table, merged.withColumn("year", F.year("date")), run, "year")
+            self.changed |= {(table, year): f"{table}/run={run}" for year in years}
+
+    def replace_log(self, log: DataFrame, run: int) -> None:
+        self.add("load_log", log, run)
+        self.changed["load_log", None] = f"load_log/run={run}"
+
+    def restore(self) -> None:
+        """Make the prices and flows anew from the raw layer, as if their versions were lost.
+
+        The raw layer has every row that finished loads and streams have stored;
+        of several with one ticker and date the latest arrival counts. The load
+        log stays as it is.
+        """
+        run = self.new_run()
+        finished = self.spark.createDataFrame([(r,) for r in self.manifest.runs], "finished long")
+        lost = replace(self.manifest, folders={})
+        for table in CURATED:
+            schema = StructType([*TABLES[_NAMES[table]], StructField("arrival", ARRIVAL)])
+            raw = read_if_any(self.spark, f"{self.path}/raw_{table}", schema)
+            self._merge(table, raw.join(finished, F.col("arrival.run") == F.col("finished"), "left_semi"), run, lost)
+        self.commit(run)
 
 
 def positions_from_holdings(holdings: DataFrame) -> DataFrame:

@@ -1,11 +1,8 @@
 """Loading landed vendor data into the raw layer and the curated store.
 
-A *store* is a lasting folder with the curated tables (``prices``, ``flows``,
-``load_log``), the raw layer (``raw_prices`` and ``raw_flows`` by source and
-year) and the quarantine (``rejects``). It starts from tables that are only
-read; a load writes the years it touches and nothing else, the load log last,
-and all of it becomes visible together. A load that stops half way changes
-nothing and is done again.
+A load writes new versions of the calendar years that it touches, the raw
+layer, the quarantine (``rejects``) and, last, the load log; all of it becomes
+current together. A load that stops half way changes nothing and is done again.
 """
 
 from __future__ import annotations
@@ -21,14 +18,10 @@ from pyspark.sql import functions as F
 from bourse.functions.exprs import valid_ticker
 from bourse.operators.cleanse import canonical_flows, canonical_prices, latest_per_key
 from bourse.operators.loadlog import MAIN_ENVELOPE, plan_load_ranges, record_load_log, requested_tickers
-from bourse.operators.store import RunStore, upsert_by_key
-from bourse.schemas import FLOWS, LOAD_LOG, PRICES
+from bourse.operators.store import CURATED, KEYS, Store
 from bourse.sources import vendor as vd
 from bourse.sources.tables import read_table
 
-KEYS = ["ticker", "date"]
-CURATED = {"prices": PRICES, "flows": FLOWS}
-
 
 @dataclass(frozen=True)
 class Landed:
@@ -48,34 +41,15 @@ class Landed:
             read_table(spark, root, "vendor_flow_rows"),
         )
 
-    def canonical(self, dataset: str) -> DataFrame:
+    def canonical(self, dataset: str, with_arrival: bool = False) -> DataFrame:
         """Deduplicated rows of one curated dataset, latest arrival winning each key."""
         if dataset == "prices":
-            return canonical_prices(self.batches, self.price_rows, self.adj_rows)
+            return canonical_prices(self.batches, self.price_rows, self.adj_rows, with_arrival)
         if dataset == "flows":
-            return canonical_flows(self.batches, self.flow_rows)
+            return canonical_flows(self.batches, self.flow_rows, with_arrival)
         raise KeyError(f"unknown dataset {dataset!r}")
 
 
-class Store(RunStore):
-    """The curated tables and the load log, on top of those that were there before."""
-
-    def __init__(self, spark: SparkSession, path: str, prices: DataFrame, flows: DataFrame, log: DataFrame):
-        super().__init__(spark, path, {"prices": prices, "flows": flows})
-        self.first_log = log
-
-    def log(self) -> DataFrame:
-        """The load log, the latest row of each key."""
-        return record_load_log(self.first_log, self.added("load_log", LOAD_LOG).drop("run"))
-
-    def load(self, source: str, dataset: str, rows: DataFrame, run: int) -> DataFrame:
-        """Write rows to the raw layer and upsert them into the curated table; returns them as written."""
-        raw = self.add(f"raw_{dataset}", rows.withColumns({"source": F.lit(source), "year": F.year("date")}), run, "source", "year")
-        loaded = raw.select(*CURATED[dataset].names)
-        self.change(dataset, loaded, run, lambda stored, new: upsert_by_key(stored, new, KEYS))
-        return loaded
-
-
 @dataclass
 class LoadResult:
     units: DataFrame
@@ -122,21 +96,20 @@ def incremental_load(
     if universe is not None:
         tickers = tickers.join(universe.filter(valid_ticker("ticker")).select("ticker").distinct(), "ticker", "left_semi")
     run = store.new_run()
-    plan = store.add("plans", plan_load_ranges(store.log(), tickers, start, end, force, source), run)
+    plan = store.add("plans", plan_load_ranges(store.read("load_log"), tickers, start, end, force, source), run)
     todo = plan.filter(~F.col("skip")).select("ticker", "dataset", "load_start", "load_end")
 
     store.add("rejects", vd.vendor_rejects(landed.batches), run)
 
     loaded = {}
     counts = []
-    for dataset in ("prices", "flows"):
+    for dataset in CURATED:
         rows = (
-            landed.canonical(dataset)
+            landed.canonical(dataset, with_arrival=True)
             .join(todo.filter(F.col("dataset") == dataset), "ticker")
             .filter(F.col("date").between(F.col("load_start"), F.col("load_end")))
-            .select(*CURATED[dataset].fieldNames())
         )
-        loaded[dataset] = store.load(source, dataset, rows, run)
+        loaded[dataset] = store.load(dataset, rows.withColumn("source", F.lit(source)), run)
         counts.append(loaded[dataset].groupBy("ticker").agg(F.count(F.lit(1)).alias("rows")).withColumn("dataset", F.lit(dataset)))
 
     status = unit_status(landed.batches, plan)
@@ -165,7 +138,7 @@ def incremental_load(
         F.when(F.col("status") == "ok", F.lit("")).otherwise(F.coalesce("msg", F.lit("all envelopes bad"))).alias("message"),
         F.current_timestamp().alias("fetched_at"),
     )
-    store.add("load_log", log_rows, run)
+    store.replace_log(record_load_log(store.read("load_log"), log_rows), run)
     store.commit(run)
     return LoadResult(units, loaded["prices"], loaded["flows"])
 
@@ -195,11 +168,10 @@ def rebuild_tables(store: Store, raw_by_source: Mapping[str, Landed]) -> DataFra
     a key. Curated tables are not cleared and the load log is left as is.
     """
     run, counts = store.new_run(), []
-    for dataset, contract in CURATED.items():
-        per_source = (landed.canonical(dataset).withColumn("source", F.lit(source)) for source, landed in raw_by_source.items())
+    for dataset in CURATED:
+        per_source = (landed.canonical(dataset, with_arrival=True).withColumn("source", F.lit(source)) for source, landed in raw_by_source.items())
         replayed = store.add(f"replayed_{dataset}", reduce(DataFrame.unionByName, per_source), run)
-        winners = latest_per_key(replayed, KEYS, F.col("source"), [c for c in contract.names if c not in KEYS])
-        store.change(dataset, winners, run, lambda stored, new: upsert_by_key(stored, new, KEYS))
+        store.load(dataset, latest_per_key(replayed, KEYS, F.col("source"), [c for c in replayed.columns if c not in KEYS]), run)
         counts.append(replayed.agg(F.lit(dataset).alias("table"), F.count("*").alias("rows")))
     store.commit(run)
     return reduce(DataFrame.unionByName, counts)

@@ -3,8 +3,8 @@
 Each function takes a ``SparkSession`` and the folder holding the landed and
 stored tables and returns a DataFrame. Jobs that load take the path of a
 lasting store, which starts from the folder's curated tables without copying
-them; without a path they use a fresh folder under the session's shared store
-root (see :func:`bourse.sources.tables.run_folder`).
+them, and which all analysis jobs can read in place of a folder; without a path they use a fresh folder
+under the session's shared store root (see :func:`bourse.sources.tables.run_folder`).
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from bourse.functions.exprs import valid_ticker
 from bourse.operators import cleanse, loadlog, reconcile
 from bourse.operators.calendar import resolve_as_of
-from bourse.operators.store import replace_positions
+from bourse.operators.store import Store, replace_positions
 from bourse.plans import ingest
+from bourse.schemas import FLOWS, PRICES
 from bourse.sources import exchange as ex
 from bourse.sources import vendor as vd
 from bourse.sources.tables import read_table, read_table_if_any, run_folder, table_path, written
@@ -37,10 +38,9 @@ def _landed(spark: SparkSession, root: str) -> ingest.Landed:
     return ingest.Landed.read(spark, root)
 
 
-def _store(spark: SparkSession, root: str, path: str | None, job: str) -> ingest.Store:
-    """The lasting store at ``path`` (default: a fresh one) on top of the folder's curated tables."""
-    originals = (_t(spark, root, name) for name in ("daily_bars", "daily_flows", "load_log"))
-    return ingest.Store(spark, path or run_folder(spark, job), *originals)
+def _store(spark: SparkSession, root: str, path: str | None, job: str) -> Store:
+    """The lasting store at ``path`` (default: a fresh one), started on the folder's curated tables."""
+    return Store(spark, path or run_folder(spark, job), root)
 
 
 # ------------------------------------------------------------------ payloads
@@ -130,10 +130,11 @@ def raw_inventory(spark: SparkSession, root: str) -> DataFrame:
     return ingest.raw_inventory(_t(spark, root, "fetch_batches"))
 
 
-def _valid_rows_loaded(store: ingest.Store, landed: ingest.Landed, dataset: str, source: str) -> None:
-    """Upsert all landed rows of valid tickers into a curated table, and note their number."""
+def _valid_rows_loaded(store: Store, landed: ingest.Landed, dataset: str, source: str) -> None:
+    """Merge all landed rows of valid tickers into a curated table, and note their number."""
     run = store.new_run()
-    loaded = store.load(source, dataset, landed.canonical(dataset).where(valid_ticker("ticker")), run)
+    rows = landed.canonical(dataset, with_arrival=True).where(valid_ticker("ticker"))
+    loaded = store.load(dataset, rows.withColumn("source", F.lit(source)), run)
     store.add("loaded_rows", loaded.agg(F.lit(dataset).alias("dataset"), F.count("*").alias("rows")), run)
     store.commit(run)
 
@@ -159,6 +160,18 @@ def rebuild_tables(spark: SparkSession, root: str, store: str | None = None) ->
     return ingest.rebuild_tables(_store(spark, root, store, "rebuild"), {"vendor": _landed(spark, root)})
 
 
+def restore_store(spark: SparkSession, store: str) -> DataFrame:
+    """Make the lost price and flow tables of a store anew from its raw layer, and return them side by side."""
+    tables = Store(spark, store)
+    tables.restore()
+    prices, flows = (tables.read(t).withColumn(f"in_{t}", F.lit(True)) for t in ("prices", "flows"))
+    both = prices.join(flows, ["ticker", "date"], "full")
+    return both.select(
+        "ticker", "date", *(F.coalesce(c, F.lit(False)).alias(c) for c in ("in_prices", "in_flows")),
+        *PRICES.names[2:], *FLOWS.names[2:],
+    )
+
+
 def replace_positions_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The positions table of folder ``store`` (default: a fresh one) after replacing it with the holdings.
 
@@ -235,24 +248,24 @@ def restated_bars(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ streams
 
 
-def _stream(spark: SparkSession, root: str, dataset: str, stored: str, path: str | None) -> DataFrame:
-    """Stream the folder's landed envelopes into the lasting store at ``path``, on top of table ``stored``."""
-    path = path or run_folder(spark, f"stream_{dataset}")
-    store = streaming.StreamStore(spark, path, dataset, _t(spark, root, stored))
+def _stream(spark: SparkSession, root: str, dataset: str, path: str | None) -> DataFrame:
+    """Stream the folder's landed envelopes into the lasting store at ``path``."""
+    store = _store(spark, root, path, f"stream_{dataset}")
     records = {
         "price": _t(spark, root, "vendor_price_rows"),
         "price_adj": _t(spark, root, "vendor_adj_rows"),
         "flows": _t(spark, root, "vendor_flow_rows"),
     }
-    streaming.run_stream(spark, root, store, records, f"{path}/checkpoint", path_glob="fetch_batches.parquet")
-    return store.curated()
+    # The pattern also matches a table that is a single file, which streams do not take by its name.
+    streaming.run_stream(spark, table_path(root, "fetch_batches") + "*", store, dataset, records)
+    return store.read(dataset)
 
 
 def stream_ingest_prices(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Curated prices kept current by streaming the landed price envelopes."""
-    return _stream(spark, root, "prices", "daily_bars", store)
+    return _stream(spark, root, "prices", store)
 
 
 def stream_ingest_flows(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Curated flows kept current by streaming the landed flow envelopes."""
-    return _stream(spark, root, "flows", "daily_flows", store)
+    return _stream(spark, root, "flows", store)

@@ -22,6 +22,8 @@ from bourse.operators.portfolio import mark_to_market, portfolio_totals, watchli
 from bourse.operators.regime import market_regime
 from bourse.operators.screens import all_screens
 from bourse.operators.snapshot import LOOKBACK_DAYS, feature_snapshot
+from bourse.operators.store import Store
+from bourse.plans import ingest, payloads
 from bourse.sources.tables import read_table, run_folder, written
 
 
@@ -88,3 +90,20 @@ def daily_digest(spark: SparkSession, root: str, requested: dt.date | None = Non
     tables = [read_table(spark, root, n) for n in ("daily_bars", "daily_flows", "load_log", "holdings", "ticker_sets")]
     digest = build_digest(spark, *tables, run_folder(spark, "daily_digest"), requested)
     return digest.read("screens").select("date", "section", "rank", "ticker", "metrics")
+
+
+def daily_run(
+    spark: SparkSession, root: str, store: str | None = None, start: dt.date = payloads.LOAD_START, end: dt.date = payloads.LOAD_END
+) -> DataFrame:
+    """The whole daily job: load what the store lacks, then report from it.
+
+    A load that failed in part is logged and does not stop the report. The
+    outputs lie in the store's ``reports``, partitioned by date. Returns every
+    pick of the screens with the ``value`` that ranks it.
+    """
+    tables = Store(spark, store or run_folder(spark, "daily_run"), root)
+    ingest.incremental_load(tables, ingest.Landed.read(spark, root), start, end)
+    current = [tables.read(t) for t in ("prices", "flows", "load_log")]
+    lists = [read_table(spark, root, n) for n in ("holdings", "ticker_sets")]
+    digest = build_digest(spark, *current, *lists, f"{tables.path}/reports/run={tables.manifest.runs[-1]}")
+    return digest.read("screens").select("date", "section", "rank", "ticker", "value")

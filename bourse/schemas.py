@@ -53,6 +53,9 @@ LOAD_LOG = _schema(
     ("fetched_at", TimestampType()),
 )
 
+# When a stored row arrived: the landing of its envelope, its place there, and the run that stored it.
+ARRIVAL = _schema(("landed_at", TimestampType()), ("batch_id", LongType()), ("seq", IntegerType()), ("run", LongType()))
+
 HOLDINGS = _schema(
     ("ticker", StringType()),
     ("qty", LongType()),

@@ -9,44 +9,29 @@ with Structured Streaming; each micro-batch is handled by ``foreachBatch``:
 * the requests touched by the batch are rebuilt from *all* arrived
   envelopes, so a price row gets its adjusted close even when the
   ``price_adj`` envelope lands in a later batch;
-* the rows are merged into the curated table, which keeps for each
-  ``(ticker, date)`` the row of the latest arrival ``(landed_at, batch_id,
-  seq)``; stored rows that predate the stream rank lowest.
+* the rows go to the store that loads and reports use as well: to its raw
+  layer, and into its curated table, which keeps for each ``(ticker, date)``
+  the row of the latest arrival; rows that were there before any load or
+  stream rank lowest.
 
 The merge keeps a maximum, so it is idempotent and does not depend on the
 order of micro-batches: a restart from the checkpoint that replays a batch,
 or a late envelope, yields the same table as one batch job over everything.
-Only the years a batch touches are written, as a new version that is seen once
-the batch is done.
+The stream's own files lie in the store's folder ``streams/<dataset>``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from bourse.functions.exprs import valid_ticker
-from bourse.operators.cleanse import latest_per_key
 from bourse.operators.loadlog import request_log_rows
-from bourse.operators.store import RunStore
+from bourse.operators.store import Store
 from bourse.schemas import FETCH_BATCHES, FLOWS, PRICES
 from bourse.sources import vendor as vd
-from bourse.sources.tables import read_if_any
-
-KEYS = ["ticker", "date"]
-# Arrival of rows that were in the store before the stream started: lowest.
-BEFORE_STREAM = dt.datetime(1, 1, 1)
-ARRIVAL = StructType(
-    [
-        StructField("landed_at", TimestampType()),
-        StructField("batch_id", LongType()),
-        StructField("seq", IntegerType()),
-        StructField("epoch", LongType()),
-    ]
-)
+from bourse.sources.tables import read_if_any, written
 
 # Envelope rows as stored by the stream: the landed columns and the micro-batch.
 ENVELOPE_LOG = StructType(
@@ -58,38 +43,11 @@ ENVELOPE_LOG = StructType(
 ENVELOPE_BUCKETS = 64
 
 DATASETS = {
-    "prices": {"schema": PRICES, "envelopes": ["price", "price_adj"], "main": "price"},
-    "flows": {"schema": FLOWS, "envelopes": ["flows"], "main": "flows"},
+    "prices": {"envelopes": ["price", "price_adj"], "main": "price"},
+    "flows": {"envelopes": ["flows"], "main": "flows"},
 }
 
 
-class StreamStore(RunStore):
-    """Curated state, envelopes, rejects and log of one streaming load; each micro-batch is a run.
-
-    The state starts from the stored table, whose rows rank below any arrival.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, dataset: str, stored: DataFrame):
-        arrival = F.struct(F.lit(BEFORE_STREAM).cast("timestamp"), *(F.lit(None) for _ in ARRIVAL.names[1:]))
-        columns = DATASETS[dataset]["schema"].names
-        super().__init__(spark, path, {"state": stored.select(*columns, arrival.cast(ARRIVAL).alias("arrival"))})
-        self.dataset, self.columns = dataset, columns
-
-    def envelopes(self, buckets: list[int]) -> DataFrame:
-        """Arrived envelopes of the given buckets (pruned to those partitions)."""
-        return read_if_any(self.spark, f"{self.path}/envelopes", ENVELOPE_LOG).where(F.col("bucket").isin(buckets))
-
-    def curated(self) -> DataFrame:
-        return self.read("state").select(*self.columns)
-
-
-def latest_arrivals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Of each key the row that arrived last."""
-    return latest_per_key(
-        stored.unionByName(incoming), KEYS, F.col("arrival"), [c for c in stored.columns if c not in KEYS]
-    )
-
-
 def of_envelopes(records: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Records in the range of the envelopes' numbers, so that the scan skips all others."""
     first, last = envelopes.agg(F.min("batch_id"), F.max("batch_id")).first()
@@ -118,57 +76,58 @@ def _rows_for_requests(dataset: str, env: DataFrame, records: dict[str, DataFram
     )
 
 
-def _process(store: StreamStore, records: dict[str, DataFrame], batch: DataFrame, epoch: int) -> None:
-    dataset = store.dataset
-    spec = DATASETS[dataset]
+def _process(store: Store, dataset: str, records: dict[str, DataFrame], batch: DataFrame, epoch: int) -> None:
+    spec, folder = DATASETS[dataset], stream_folder(store, dataset)
     env = batch.filter((F.col("source") == "vendor") & F.col("dataset").isin(*spec["envelopes"]))
     env = env.withColumn("bucket", request_bucket(dataset))
     env.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
-    ).partitionBy("bucket", "epoch").parquet(f"{store.path}/envelopes")
-    store.add("rejects", vd.vendor_rejects(env.drop("bucket")), epoch)
+    ).partitionBy("bucket", "epoch").parquet(f"{folder}/envelopes")
+    written(vd.vendor_rejects(env.drop("bucket")), f"{folder}/rejects/epoch={epoch}")
     main = env.filter(F.col("dataset") == spec["main"]).drop("bucket")
-    store.add("log", request_log_rows(main, of_envelopes(records[spec["main"]], main).select("batch_id")), epoch)
+    written(request_log_rows(main, of_envelopes(records[spec["main"]], main).select("batch_id")), f"{folder}/log/epoch={epoch}")
 
     # Requests touched by this batch, rebuilt from every envelope arrived so far.
     # The bucket numbers are at most ENVELOPE_BUCKETS small integers.
     buckets = [r.bucket for r in env.select("bucket").distinct().collect()]
-    arrived = store.envelopes(buckets).drop("epoch", "bucket")
+    arrived = read_if_any(store.spark, f"{folder}/envelopes", ENVELOPE_LOG).where(F.col("bucket").isin(buckets)).drop("epoch", "bucket")
     key = "request_id" if dataset == "prices" else "batch_id"
     touched = env.select(key).distinct()
     scope = arrived.join(touched, key, "left_semi")
     rows = _rows_for_requests(dataset, scope, {name: of_envelopes(r, scope) for name, r in records.items()})
-    arrival = F.struct("landed_at", "batch_id", "seq", F.lit(epoch).cast("long").alias("epoch")).alias("arrival")
-    incoming = store.add("arrivals", rows.select(*store.columns, arrival), epoch)
-    store.change("state", incoming, epoch, latest_arrivals)
-    store.commit(epoch)
+    arrival = F.struct("landed_at", "batch_id", "seq").alias("arrival")
+    run = store.new_run()
+    store.load(dataset, rows.select("*", arrival, F.lit("vendor").alias("source")), run)
+    store.commit(run)
+
+
+def stream_folder(store: Store, dataset: str) -> str:
+    """Where the stream of a dataset keeps its envelopes, rejects, request log and progress."""
+    return f"{store.path}/streams/{dataset}"
 
 
 def run_stream(
     spark: SparkSession,
     landing: str,
-    store: StreamStore,
+    store: Store,
+    dataset: str,
     records: dict[str, DataFrame],
-    checkpoint: str,
     *,
     files_per_trigger: int | None = None,
-    path_glob: str | None = None,
 ) -> None:
-    """Process every envelope file available in ``landing`` and stop.
+    """Bring the prices or flows of ``store`` up to date with every envelope file in ``landing``, and stop.
 
-    Progress is kept in ``checkpoint``: running again resumes after the last
+    Progress is kept in the store: running again resumes after the last
     committed micro-batch, and a batch that was cut short is replayed with
     the same result.
     """
     reader = spark.readStream.schema(FETCH_BATCHES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
     query = (
         reader.parquet(landing)
-        .writeStream.foreachBatch(lambda df, epoch: _process(store, records, df, epoch))
-        .option("checkpointLocation", checkpoint)
+        .writeStream.foreachBatch(lambda df, epoch: _process(store, dataset, records, df, epoch))
+        .option("checkpointLocation", f"{stream_folder(store, dataset)}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )

@@ -1,67 +1,99 @@
-"""Streaming loads equal one batch merge, across files, restarts and late envelopes."""
+"""Streams of prices and flows into one store with loads, on landings made up for the test."""
 
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 
-from bourse.operators.cleanse import canonical_prices
-from bourse.operators.store import upsert_by_key
-from bourse.schemas import FETCH_BATCHES, PRICES, VENDOR_ADJ_ROWS, VENDOR_PRICE_ROWS
+import pytest
+from pyspark.sql import functions as F
+
+from bourse.operators.cleanse import canonical_flows, canonical_prices
+from bourse.operators.store import Store, upsert_by_key
+from bourse.plans import payloads, report
+from bourse.schemas import (
+    FETCH_BATCHES, FLOWS, HOLDINGS, LOAD_LOG, PRICES, TICKER_SETS, VENDOR_ADJ_ROWS, VENDOR_FLOW_ROWS, VENDOR_PRICE_ROWS,
+)
 from bourse.streaming import ingest as streaming
 
-DAYS = [dt.date(2024, 1, d) for d in (2, 3, 4, 5, 8)]
-T0 = dt.datetime(2024, 1, 9, 18, 0)
-
-
-def envelopes():
-    """Made-up landings: a first fetch, a restated re-fetch, a late adjusted envelope, a bad one."""
-    return [
-        (1, 10, "vendor", "price", "2330", DAYS[0], DAYS[-1], T0, "200", "success"),
-        (2, 11, "vendor", "price", "2330", DAYS[0], DAYS[-1], T0 + dt.timedelta(days=3), "200", "success"),
-        (3, 11, "vendor", "price_adj", "2330", DAYS[0], DAYS[-1], T0 + dt.timedelta(days=4), "200", "success"),
-        (4, 12, "vendor", "price", "2317", DAYS[0], DAYS[-1], T0, "500", "server error"),
-        (5, 13, "vendor", "price", "2317", DAYS[0], DAYS[1], T0 + dt.timedelta(days=1), None, "success"),
-    ]
-
-
-def records(spark):
-    prow = [(1, s, d.isoformat(), "x", 1, 1, 1.0, 1.0, 1.0, 100.0 + s, 0.0, 1) for s, d in enumerate(DAYS)]
-    prow += [(2, s, d.isoformat(), "x", 1, 1, 1.0, 1.0, 1.0, 200.0 + s, 0.0, 1) for s, d in enumerate(DAYS[:3])]
-    prow += [(5, s, d.isoformat(), "x", 1, 1, 1.0, 1.0, 1.0, 50.0 + s, 0.0, 1) for s, d in enumerate(DAYS[:2])]
-    arow = [(3, s, d.isoformat(), "x", 1, 1.0, 1.0, 1.0, 150.0 + s) for s, d in enumerate(DAYS[:2])]
-    return {
-        "price": spark.createDataFrame(prow, VENDOR_PRICE_ROWS),
-        "price_adj": spark.createDataFrame(arow, VENDOR_ADJ_ROWS),
+YEAR_END = [dt.date(2016, 12, 29), dt.date(2016, 12, 30), dt.date(2017, 1, 3), dt.date(2017, 1, 4)]
+KEYS = ["ticker", "date"]
+
+
+def envelope(batch, request, dataset, ticker, day, status="200"):
+    landed = dt.datetime(2017, 1, 5 + day, 20, 15)
+    return (batch, request, "vendor", dataset, ticker, YEAR_END[0], YEAR_END[-1], landed, status, "success" if status == "200" else "timeout")
+
+
+SENT = [
+    envelope(31, 7, "price", "6505", 0),
+    envelope(32, 8, "price", "6505", 2),  # fetched again with other closes
+    envelope(33, 8, "price_adj", "6505", 5),  # the adjusted closes come days later
+    envelope(34, 9, "price", "1301", 0, status="504"),
+    envelope(35, 10, "flows", "6505", 1),
+    envelope(36, 11, "flows", "6505", 3),
+]
+
+
+def landed_rows():
+    bar = lambda batch, i, close: (batch, i, str(YEAR_END[i]), "-", 3, 3, close, close, close, close, 0.0, 1)
+    raw = [bar(31, i, 80.0 + i) for i in range(4)] + [bar(32, i, 60.0 + i) for i in (1, 2)]
+    adjusted = [(33, 0, str(YEAR_END[1]), "-", 3, 1.0, 1.0, 1.0, 55.5)]
+    flows = [(batch, i, str(YEAR_END[i]), "-", "Investment_Trust", batch, i) for batch, days in ((35, (0, 1, 2)), (36, (2, 3))) for i in days]
+    return {"price": (raw, VENDOR_PRICE_ROWS), "price_adj": (adjusted, VENDOR_ADJ_ROWS), "flows": (flows, VENDOR_FLOW_ROWS)}
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    """A data folder: one stored bar and flow, two tickers in the lists, and all that has landed."""
+    stored = [("6505", YEAR_END[0], 1.0, 1.0, 1.0, 2.0, 2.0, 5), ("1301", YEAR_END[0], 1.0, 1.0, 1.0, 3.0, 3.0, 5)]
+    rows = landed_rows()
+    tables = {
+        "daily_bars": (stored, PRICES), "daily_flows": ([("1301", YEAR_END[0], 4, 5, 6)], FLOWS), "load_log": ([], LOAD_LOG),
+        "holdings": ([("6505", 1000, 50.0)], HOLDINGS), "ticker_sets": ([("universe", "6505"), ("watchlist", "1301")], TICKER_SETS),
+        "fetch_batches": (SENT, FETCH_BATCHES), "vendor_price_rows": rows["price"], "vendor_adj_rows": rows["price_adj"], "vendor_flow_rows": rows["flows"],
     }
+    for name, (data, schema) in tables.items():
+        spark.createDataFrame(data, schema).coalesce(1).write.parquet(str(tmp_path / "data" / f"{name}.parquet"))
+    return str(tmp_path / "data")
+
+
+def test_streams_equal_one_merge_whatever_the_order(spark, folder, tmp_path):
+    records = {name: spark.createDataFrame(*rows) for name, rows in landed_rows().items()}
+    store = Store(spark, str(tmp_path / "store"), folder)
+    landing = str(tmp_path / "landing")
+    # The later envelopes land first, the first one after the streams have stopped; a last run has nothing new.
+    for part in (SENT[1:], SENT[:1], []):
+        if part:
+            spark.createDataFrame(part, FETCH_BATCHES).repartition(2).write.mode("append").parquet(landing)
+        for dataset in ("prices", "flows"):
+            streaming.run_stream(spark, landing, store, dataset, records, files_per_trigger=1)
+    batches = spark.createDataFrame(SENT, FETCH_BATCHES)
+    canonical = {"prices": canonical_prices(batches, records["price"], records["price_adj"]), "flows": canonical_flows(batches, records["flows"])}
+    for dataset, name in (("prices", "daily_bars"), ("flows", "daily_flows")):
+        expected = upsert_by_key(spark.read.parquet(f"{folder}/{name}.parquet"), canonical[dataset], KEYS)
+        assert sorted(store.read(dataset).collect()) == sorted(expected.collect())
+    closes = {r["date"]: (r["close"], r["adj_close"]) for r in store.read("prices").where("ticker = '6505'").collect()}
+    assert closes == dict(zip(YEAR_END, [(80.0, 80.0), (61.0, 55.5), (62.0, 62.0), (83.0, 83.0)]))
+    assert [r["batch_id"] for r in spark.read.parquet(f"{store.path}/streams/prices/rejects").collect()] == [34]
+
+
+def test_loads_streams_and_the_report_share_a_store(spark, folder, tmp_path):
+    path = str(tmp_path / "store")
+    prices = payloads.stream_ingest_prices(spark, folder, path)
+    flows = payloads.stream_ingest_flows(spark, folder, path)
+    assert prices.count() == 5 and flows.count() == 5
+    assert flows.agg(F.sum("trust_net_shares")).first()[0] == 5 + 35 + 34 + 34 + 33
+    picks = {r["section"]: (r["date"], r["ticker"], r["value"]) for r in report.daily_run(spark, folder, path).collect()}
+    # The newest day is one that was streamed, and its last return 83 / 62 - 1.
+    assert picks["top_gainers"] == (YEAR_END[-1], "6505", pytest.approx(83 / 62 - 1))
+    again = {r["section"]: (r["date"], r["ticker"], r["value"]) for r in report.daily_run(spark, folder, path).collect()}
+    assert again == picks
+    digest = {r["section"]: r["ticker"] for r in report.daily_digest(spark, path).collect()}
+    assert digest == {section: pick[1] for section, pick in picks.items()}
+    log = spark.read.parquet(f"{path}/load_log")
+    assert log.where("ticker = '6505' AND dataset = 'prices' AND status = 'ok'").count() > 0
 
 
-def stored(spark):
-    return spark.createDataFrame(
-        [("2330", DAYS[0], 1.0, 1.0, 1.0, 9.0, 9.0, 1), ("1101", DAYS[0], 1.0, 1.0, 1.0, 7.0, 7.0, 1)], PRICES
-    )
-
-
-def test_stream_equals_batch_merge_with_restart(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    landing = f"{root}/landing"
-    env = envelopes()
-    recs = records(spark)
-    store = streaming.StreamStore(spark, f"{root}/store", "prices", stored(spark))
-    # The later envelopes land first; the first fetch lands in a second run.
-    spark.createDataFrame(env[1:], FETCH_BATCHES).coalesce(1).write.parquet(f"{landing}/part1")
-    streaming.run_stream(spark, f"{landing}/*", store, recs, f"{root}/ck", files_per_trigger=1)
-    spark.createDataFrame(env[:1], FETCH_BATCHES).coalesce(1).write.parquet(f"{landing}/part2")
-    streaming.run_stream(spark, f"{landing}/*", store, recs, f"{root}/ck", files_per_trigger=1)
-    # Running again with nothing new changes nothing.
-    streaming.run_stream(spark, f"{landing}/*", store, recs, f"{root}/ck", files_per_trigger=1)
-
-    batches = spark.createDataFrame(env, FETCH_BATCHES)
-    want = upsert_by_key(stored(spark), canonical_prices(batches, recs["price"], recs["price_adj"]), ["ticker", "date"])
-    assert sorted(store.curated().collect()) == sorted(want.collect())
-    got = {(r.ticker, r.date): (r.close, r.adj_close) for r in store.curated().collect()}
-    assert got[("2330", DAYS[0])] == (200.0, 150.0)
-    assert got[("2330", DAYS[4])] == (104.0, 104.0)
-    assert got[("1101", DAYS[0])] == (7.0, 7.0)
-    rejects = spark.read.parquet(f"{root}/store/rejects")
-    assert [r.batch_id for r in rejects.collect()] == [4]
+def test_a_report_needs_prices(spark, folder, tmp_path):
+    with pytest.raises(ValueError, match="no stored bar"):
+        report.build_digest(spark, *(spark.createDataFrame([], s) for s in (PRICES, FLOWS, LOAD_LOG, HOLDINGS, TICKER_SETS)), str(tmp_path))
