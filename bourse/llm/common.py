@@ -37,6 +37,16 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def sampled(rows: DataFrame, share: Column | float) -> DataFrame:
+    """About a ``share`` (0 to 1) of the rows, copies of a row each by themselves.
+
+    Chosen by their position, and so the same each time that a stored table is read.
+    """
+    at = unused_name(rows, "at")
+    rows = rows.withColumn(at, F.xxhash64(F.monotonically_increasing_id()))
+    return rows.where(F.pmod(at, F.lit(1_000_000)) < F.lit(share) * 1_000_000).drop(at)
+
+
 def running_total(
     rows: DataFrame, groups: list[str], spread: str, value: Column, name: str, ties: list[str] | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm.common import read_documents
+from bourse.llm.common import read_documents, sampled
 
 GRAM = 5
 FILTER_BITS = 20
@@ -99,7 +99,7 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE, least_share: float =
     """Filters from the ``text`` of documents with a ``lang``.
 
     Uses all documents of a language that has up to ``sample`` of them, and
-    about so many of a larger one, chosen by a hash of the text. The tasks
+    about so many of a larger one, chosen row by row. The tasks
     count in how many documents each n-gram is; only filter positions, of
     which there are ``2 ** FILTER_BITS`` at most per eight languages, reach
     the driver. Rows without text or lang are left out; no rows give no languages.
@@ -114,7 +114,7 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE, least_share: float =
         [(x, i, min(1.0, sample / sizes[x]), max(2.0, least_share * min(sizes[x], sample)) if sizes[x] > 1 else 1.0) for i, x in enumerate(languages)],
         "lang string, number int, part double, least double",
     )
-    chosen = docs.join(F.broadcast(plan), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("part") * 1_000_000)
+    chosen = sampled(docs.join(F.broadcast(plan), "lang"), F.col("part"))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -17,8 +17,8 @@ from bourse.llm.cuckoo import CuckooFilter
 
 LEAST_CHARS = 40
 LEAST_DOCUMENTS = 5
-#: Filters are sent to all tasks up to this size in bytes.
-SENT_BYTES = 64 << 20
+#: Rows of one line are dealt among this many tasks.
+SALTS = 16
 _SPACE = b" \t\n\x0b\x0c\r"
 
 
@@ -106,27 +106,35 @@ class LineIndex:
         return stored(filters, "line_filters")
 
     def maybe_repeated(self, keys: DataFrame) -> DataFrame:
-        """The rows of ``keys`` whose ``key`` the filters hold: all repeated ones, and a few others.
+        """The rows of ``keys`` (``key``, ``doc_id``) whose ``key`` the filters hold: all repeated ones, and a few others.
 
-        Keeps most lines, which no other document has, from being shuffled.
-        Filters too large to send to every task are not used; all rows remain.
+        Keys meet the filter of their own shard, so that no task holds more than one. Each
+        filter goes to ``SALTS`` places, among which the rows of a frequent line are dealt.
         """
-        size = self.filters.agg(F.sum(F.aggregate("tables", F.lit(0).cast("long"), lambda n, t: n + F.octet_length(t)))).first()[0]
-        if (size or 0) > SENT_BYTES:
-            return keys
-        tables = {r["shard"]: r["tables"] for r in self.filters.collect()}
-        sent = keys.sparkSession.sparkContext.broadcast(tables)
-
-        @F.arrow_udf("boolean")
-        def held(key: pa.Array, shard: pa.Array) -> pa.Array:
-            hashes, shard = _hashes(key.to_pylist()), shard.to_numpy()
-            found = np.zeros(len(hashes), bool)
-            for s in np.unique(shard):
-                if int(s) in sent.value:
-                    found[shard == s] = CuckooFilter(sent.value[int(s)]).contains(hashes[shard == s])
-            return pa.array(found)
-
-        return keys.where(held("key", F.pmod(F.xxhash64("key"), F.lit(self.shards)).cast("int")))
+        salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+        none = lambda kind: F.lit(None).cast(kind)
+        sent = self.filters.select("shard", salts, "tables", none("binary").alias("key"), none("long").alias("doc_id"))
+        shard = F.pmod(F.xxhash64("key"), F.lit(self.shards)).cast("int")
+        salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")
+        asked = keys.select(shard, salt, none("array<binary>"), "key", "doc_id")
+
+        def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            place, current = None, None
+            for batch in batches:
+                places = np.stack([batch["shard"].to_numpy(), batch["salt"].to_numpy()])
+                cuts = np.flatnonzero(np.any(places[:, 1:] != places[:, :-1], axis=0)) + 1
+                for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+                    part = batch.slice(start, end - start)
+                    if (now := tuple(places[:, start])) != place:
+                        place, current = now, None
+                    if (tables := part["tables"][0].as_py()) is not None:
+                        current, part = CuckooFilter(tables), part.slice(1)
+                    if current is not None and part.num_rows:
+                        found = pa.array(current.contains(_hashes(part["key"].to_pylist())))
+                        yield part.select(["key", "doc_id"]).filter(found)
+
+        dealt = sent.union(asked).repartition("shard", "salt").sortWithinPartitions("shard", "salt", F.col("tables").isNull())
+        return dealt.mapInArrow(held, "key binary, doc_id long")
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """``docs`` (inserted before) without the repeated lines that another document holds.

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm.common import read_documents
+from bourse.llm.common import read_documents, sampled
 from bourse.sources.tables import table_path
 
 #: Hash buckets of words; each statistic has a bucket for each of its ranges after them.
@@ -129,7 +129,7 @@ def fit_quality(labelled: DataFrame, metadata: list[str], sample: int = SAMPLE)
     """Fit a model on ``text``, the numeric ``metadata`` columns and ``good`` (0 or 1).
 
     All rows are used up to ``sample`` of them, and about so many of a larger
-    table, chosen by a hash of the text. The tasks turn texts into features,
+    table, chosen row by row. The tasks turn texts into features,
     and one task fits the model on these. Rows without a label are left out;
     without any row there is no model.
     """
@@ -137,8 +137,7 @@ def fit_quality(labelled: DataFrame, metadata: list[str], sample: int = SAMPLE)
     count = labelled.count()
     if not count:
         return None
-    part = int(min(1.0, sample / count) * 1_000_000)
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part).select(
+    chosen = sampled(labelled, min(1.0, sample / count)).select(
         "text", F.xxhash64("text").alias("order"), F.col("good").cast("int"), F.array(*(F.col(c).cast("double") for c in metadata)).cast("array<double>").alias("metadata")
     )
 

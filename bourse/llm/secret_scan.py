@@ -13,7 +13,7 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bourse.llm.common import stored
+from bourse.llm.common import sampled, stored
 
 #: Anywhere, a run of these characters with a digit in it is a candidate.
 CANDIDATE = r"(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{12,}"
@@ -155,16 +155,14 @@ def described(found: DataFrame, words: DataFrame) -> DataFrame:
 def grow_forest(labelled: DataFrame, sample: int = SAMPLE, trees: int = 30, depth: int = 8) -> PipelineModel | None:
     """A forest from described findings with the label ``secret`` (boolean); null labels are left out.
 
-    Of more than ``sample`` findings, about so many are used, chosen by hash.
+    Of more than ``sample`` findings, about so many are used, chosen row by row.
     None without findings of both kinds.
     """
     labelled = labelled.where("secret is not null")
     kinds = {r["secret"]: r["count"] for r in labelled.groupBy("secret").count().collect()}
     if len(kinds) < 2:
         return None
-    part = int(min(1.0, sample / sum(kinds.values())) * 1_000_000)
-    chosen = labelled.where(F.pmod(F.xxhash64("candidate", "before"), F.lit(1_000_000)) < part)
-    chosen = chosen.withColumn("label", F.col("secret").cast("double"))
+    chosen = sampled(labelled, min(1.0, sample / sum(kinds.values()))).withColumn("label", F.col("secret").cast("double"))
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=7)
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(chosen)
 

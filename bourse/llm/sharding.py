@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm.common import WORD, read_documents, running_total, stored
+from bourse.llm.common import WORD, read_documents, running_total, stored, unused_name
 
 #: Items per shard, about, that are packed one by one.
 ITEMS = 256
@@ -80,9 +80,10 @@ def write_shards(docs: DataFrame, path: str, shards: int) -> None:
 
     ``docs`` should be a stored table. A column of its own named ``shard`` is left out.
     """
-    numbered = docs.drop("shard").withColumn("_row", F.monotonically_increasing_id())
-    places = shard_documents(numbered, shards, row="_row").select(F.col("row").alias("_row"), "shard")
-    numbered.join(places, "_row").drop("_row").write.partitionBy("shard").parquet(path)
+    row = unused_name(docs, "row")
+    numbered = docs.drop("shard").withColumn(row, F.monotonically_increasing_id())
+    places = shard_documents(numbered, shards, row=row).select(F.col("row").alias(row), "shard")
+    numbered.join(places, row).drop(row).write.partitionBy("shard").parquet(path)
 
 
 def shard_report(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:

@@ -122,9 +122,8 @@ def dealt_in_order(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     parts = math.ceil(math.sqrt(docs.count()))
-    shares = F.array(*(F.lit(i / parts) for i in range(1, parts))) if parts > 1 else F.array(F.lit(0.5))
-    cuts = docs.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * parts))).first()[0]
-    cuts = np.unique(np.array(cuts or [], np.int64))
+    cuts = docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 1 / max(10_000, 10 * parts)) if parts > 1 else []
+    cuts = np.unique(np.array(cuts, np.int64))
 
     @F.arrow_udf("int")
     def part(ids: pa.Array) -> pa.Array:
@@ -154,7 +153,9 @@ def edit_report(spark: SparkSession, root: str) -> DataFrame:
 
     The last quarter of each text is replaced by the beginning of the next
     document. Its fingerprint should stay near that of the edited text and
-    far from that of the next document.
+    far from that of the next document. A null text counts as empty; two empty
+    ones are alike. Documents follow each other by doc_id, null first, then by text; the
+    first follows the last.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from bourse.llm.common import sampled
 from bourse.llm.components import connected_components
 from bourse.llm.cuckoo import CuckooFilter
 from bourse.llm.exact_dedup import exact_groups
@@ -297,3 +298,21 @@ def test_pipeline_stages(request, spark, which, tmp_path):
             assert frame.columns == start.columns
     # The long text of numbered words is in no language of the others.
     assert counts[:3] == ([18, 4, 4] if which == "docs" else [0, 0, 0])
+
+
+def test_samples_of_one_repeated_text_keep_their_size(spark, tmp_path):
+    rows = [(ENGLISH, "en", i % 2, 9.0) for i in range(4000)]
+    spark.createDataFrame(rows, "text string, lang string, good int, n_chars double").write.parquet(str(tmp_path / "rows"))
+    copies = spark.read.parquet(str(tmp_path / "rows"))
+    assert 300 < sampled(copies, 0.1).count() < 500
+    assert sampled(copies, 1.0).count() == 4000
+    assert fit_quality(copies, ["n_chars"], sample=400) is not None
+    assert learn_languages(copies, sample=400).identify(ENGLISH)[0] == "en"
+
+
+def test_written_shards_keep_columns_of_any_name(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}", i, -i) for i in range(20)], "doc_id long, text string, _row long, row_ long")
+    docs.write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    write_shards(docs, str(tmp_path / "shards"), 3)
+    assert sorted(spark.read.parquet(str(tmp_path / "shards")).select(docs.columns).collect()) == sorted(docs.collect())
