@@ -67,9 +67,10 @@ def reconcile_closes(bars: DataFrame, batches: DataFrame, months: DataFrame) ->
     neither checked nor listed.
     """
     checked = exchange_closes(bars, batches, months).where("fetched").withColumn("note", mismatch())
-    return checked.where("note IS NOT NULL").select(
-        "ticker", "date", "primary", "secondary", "note", checked.agg(F.count("*")).scalar().alias("checked")
-    )
+    row = F.when(F.col("note").isNotNull(), F.struct("ticker", "date", "primary", "secondary", "note"))
+    # One pass finds both: there is at most one row per listed ticker.
+    found = checked.agg(F.count("*").alias("checked"), F.collect_list(row).alias("rows"))
+    return found.select(F.inline("rows"), "checked")
 
 
 def checked_closes(bars: DataFrame, batches: DataFrame, months: DataFrame) -> DataFrame:
