@@ -7,20 +7,24 @@ and include commission, tax and slippage.
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.windows import bars, running
 from bourse.operators.limits import limit_moves
-from bourse.operators.signals import cross_signals
+from bourse.operators.signals import cross_signals, crossing, trade_run
 
 #: What a buyer pays and a seller gets per unit of price, after costs.
 BUY_COST, SELL_YIELD = 1.0012125, 0.9957875
 #: A position is sold this far below its peak, or after so many bars.
 TRAILING_STOP, HOLDING_BARS = 0.12, 60
 BARS_PER_YEAR = 252
+#: The signal at a close that orders a buy.
+BUY = "sma_cross = 1 AND trust_signal = 1"
 
 TRADES = (
     "ticker string, entry_date date, entry_price double, exit_date date, exit_price double, "
@@ -28,32 +32,66 @@ TRADES = (
 )
 
 
-def _ticker_trades(history: pd.DataFrame) -> pd.DataFrame:
-    """The positions of one ticker, from its bars with ``buy``, ``can_buy`` and ``can_sell``."""
+@dataclass(frozen=True)
+class Settings:
+    """Bars of the two averages and of the run of trust buying, and the trailing stop in percent."""
+
+    fast: int = 20
+    slow: int = 60
+    days: int = 3
+    stop: int = 12
+
+
+def _ticker_trades(history: pd.DataFrame, buy: str = "buy", stop: float = TRAILING_STOP, every: bool = False) -> pd.DataFrame:
+    """The positions of one ticker, from its bars with ``buy``, ``can_buy`` and ``can_sell``.
+
+    With ``every``, also those that begin while another is held, each with its ``marks``: the
+    adjusted closes from the entry to the bar before the exit, and their ``mark_dates``.
+    """
     history = history.sort_values("date", ignore_index=True)
     opens, adjusted = history["open"].to_numpy(float), history["adj_close"].to_numpy(float)
     values = opens * history["factor"].to_numpy(float)
     dates = history["date"]
-    entries = np.flatnonzero(history["buy"].shift(fill_value=False) & history["can_buy"])
+    entries = np.flatnonzero(history[buy].shift(fill_value=False) & history["can_buy"])
     sellable = np.flatnonzero(history["can_sell"])
-    rows, free_from = [], 0
+    rows, marks, free_from = [], [], 0
     for entry in entries:
-        if entry < free_from:
+        if entry < free_from and not every:
             continue
         held = adjusted[entry : entry + HOLDING_BARS]
-        stopped = np.flatnonzero(held <= (1 - TRAILING_STOP) * np.fmax.accumulate(held) * (1 + 1e-12))
+        stopped = np.flatnonzero(held <= (1 - stop) * np.fmax.accumulate(held) * (1 + 1e-12))
         ordered = entry + (stopped[0] if len(stopped) else HOLDING_BARS - 1)
         fill = np.searchsorted(sellable, ordered, side="right")
         bought = (history["ticker"][0], dates[entry], opens[entry])
+        end = sellable[fill] if fill < len(sellable) else len(history)
+        marks.append((dates[entry:end].to_list(), adjusted[entry:end]))
         if fill == len(sellable):
             rows.append((*bought, None, None, "open", None, values[entry], None))
-            break
-        end = sellable[fill]
+            free_from = end
+            continue
         gain = SELL_YIELD * values[end] / (BUY_COST * values[entry]) - 1
         reason = "trailing_stop" if len(stopped) else "holding_days"
         rows.append((*bought, dates[end], opens[end], reason, gain, values[entry], values[end]))
         free_from = end + 1
-    return pd.DataFrame(rows, columns=[field.split()[0] for field in TRADES.split(", ")])
+    found = pd.DataFrame(rows, columns=[field.split()[0] for field in TRADES.split(", ")])
+    lists = (pd.Series([m[i] for m in marks], dtype=object) for i in (0, 1))
+    return found.assign(**dict(zip(("mark_dates", "marks"), lists))) if every else found
+
+
+def _histories(panel: DataFrame, buys: dict[str, Column]) -> GroupedData:
+    """The bars of each ticker with what may be bought or sold at their open, and the signals ``buys`` at their close."""
+    signals = limit_moves(panel)
+    trades = F.lit(True)
+    for column in ("open", "close", "adj_close", "volume"):
+        trades = trades & F.coalesce(F.col(column) != 0, F.lit(False))
+    history = signals.select(
+        "ticker", "date", "open", "adj_close",
+        F.try_divide("adj_close", "close").alias("factor"),
+        *(F.coalesce(buy, F.lit(False)).alias(name) for name, buy in buys.items()),
+        (trades & ~F.coalesce(F.col("open") >= F.col("limit_up"), F.lit(False))).alias("can_buy"),
+        (trades & ~F.coalesce(F.col("open") <= F.col("limit_down"), F.lit(False))).alias("can_sell"),
+    )
+    return history.groupBy("ticker")
 
 
 def backtest(panel: DataFrame) -> DataFrame:
@@ -67,18 +105,28 @@ def backtest(panel: DataFrame) -> DataFrame:
     Positions of a ticker depend on each other, so its bars (one a day) are
     walked through in one group, on the partitioning that the windows use.
     """
-    signals = limit_moves(cross_signals(panel))
-    trades = F.lit(True)
-    for column in ("open", "close", "adj_close", "volume"):
-        trades = trades & F.coalesce(F.col(column) != 0, F.lit(False))
-    history = signals.select(
-        "ticker", "date", "open", "adj_close",
-        F.try_divide("adj_close", "close").alias("factor"),
-        F.coalesce((F.col("sma_cross") == 1) & (F.col("trust_signal") == 1), F.lit(False)).alias("buy"),
-        (trades & ~F.coalesce(F.col("open") >= F.col("limit_up"), F.lit(False))).alias("can_buy"),
-        (trades & ~F.coalesce(F.col("open") <= F.col("limit_down"), F.lit(False))).alias("can_sell"),
-    )
-    return history.groupBy("ticker").applyInPandas(_ticker_trades, TRADES)
+    return _histories(cross_signals(panel), {"buy": F.expr(BUY)}).applyInPandas(lambda h: _ticker_trades(h), TRADES)
+
+
+def possible_trades(panel: DataFrame) -> DataFrame:
+    """Every buy that could fill, also those that a position held at the time rules out, with ``marks`` (see the trades of a ticker)."""
+    every = lambda history: _ticker_trades(history, every=True)
+    return _histories(cross_signals(panel), {"buy": F.expr(BUY)}).applyInPandas(every, f"{TRADES}, mark_dates array<date>, marks array<double>")
+
+
+def backtests(panel: DataFrame, settings: list[Settings]) -> DataFrame:
+    """The trades of :func:`backtest` for each of several settings (``fast, slow, days, stop``), in one pass over the bars."""
+    for fast, slow in sorted({(s.fast, s.slow) for s in settings}):
+        panel = crossing(panel, fast, slow, f"cross_{fast}_{slow}")
+    panel = panel.withColumns({f"trust_{days}": trade_run("trust", days) for days in {s.days for s in settings}})
+    name = lambda s: f"buy_{s.fast}_{s.slow}_{s.days}"
+    buys = {name(s): (F.col(f"cross_{s.fast}_{s.slow}") == 1) & (F.col(f"trust_{s.days}") == 1) for s in settings}
+
+    def trades(history: pd.DataFrame) -> pd.DataFrame:
+        found = [_ticker_trades(history, name(s), s.stop / 100).assign(**asdict(s)).astype(object) for s in settings]
+        return pd.concat(found, ignore_index=True)
+
+    return _histories(panel, buys).applyInPandas(trades, f"{TRADES}, fast int, slow int, days int, stop int")
 
 
 def daily_equity(trades: DataFrame, prices: DataFrame) -> DataFrame:

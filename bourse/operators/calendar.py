@@ -70,21 +70,26 @@ def is_trading_day(bars: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
-def calendar_gaps(bars: DataFrame, flows: DataFrame) -> DataFrame:
-    """Trading days inside each ticker's listed span with no bar or no flow row.
+def listed_days(bars: DataFrame) -> DataFrame:
+    """``ticker, date`` of every trading day from a ticker's first bar to its last.
 
-    The span of a ticker runs from its first to its last bar. A missing bar
-    is reported as dataset ``prices``; a bar without a flow row as ``flows``.
     Each span is expanded to its calendar days and equi-joined to the trading
     calendar, which is broadcast: it holds at most one row per calendar day.
     """
     days = bars.select("date").distinct()
     spans = bars.groupBy("ticker").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    expected = spans.select(
-        "ticker", F.explode(F.sequence("first", "last", F.expr("interval 1 day"))).alias("date")
-    ).join(F.broadcast(days), "date")
+    every = F.explode(F.sequence("first", "last", F.expr("interval 1 day"))).alias("date")
+    return spans.select("ticker", every).join(F.broadcast(days), "date").select("ticker", "date")
+
+
+def calendar_gaps(bars: DataFrame, flows: DataFrame) -> DataFrame:
+    """Trading days inside each ticker's listed span with no bar or no flow row.
+
+    The span of a ticker runs from its first to its last bar. A missing bar
+    is reported as dataset ``prices``; a bar without a flow row as ``flows``.
+    """
     have_bar = bars.select("ticker", "date")
-    missing_bar = expected.join(have_bar, ["ticker", "date"], "left_anti").withColumn("dataset", F.lit("prices"))
+    missing_bar = listed_days(bars).join(have_bar, ["ticker", "date"], "left_anti").withColumn("dataset", F.lit("prices"))
     have_flow = flows.select("ticker", "date")
     missing_flow = (
         have_bar.distinct().join(have_flow, ["ticker", "date"], "left_anti").withColumn("dataset", F.lit("flows"))

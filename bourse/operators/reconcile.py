@@ -35,17 +35,23 @@ def sample_latest_closes(bars: DataFrame, n: int = 5, seed: str = "check") -> Da
     return latest_bars(bars.join(F.broadcast(chosen), "ticker", "left_semi")).select("ticker", "date", "close")
 
 
+def latest_quotes(batches: DataFrame, months: DataFrame) -> DataFrame:
+    """The exchange's ``close`` and ``volume`` per ticker and date, the latest landed of several."""
+    landed = batches.where("source = 'exchange'").select("batch_id", "landed_at")
+    quotes = ex.normalize_exchange_quotes(batches, months).join(landed, "batch_id")
+    return latest_per_key(quotes, ["ticker", "date"], F.struct("landed_at", "batch_id", "pos"), ["close", "volume"])
+
+
 def exchange_closes(bars: DataFrame, batches: DataFrame, months: DataFrame) -> DataFrame:
     """``ticker, date, primary, secondary, fetched`` of each ticker's latest bar.
 
     ``secondary`` is the exchange's close of that day, the latest landed of
     several; ``fetched`` tells whether any payload of the month was accepted.
     """
-    landed = batches.where("source = 'exchange'").select("batch_id", "ticker", "landed_at")
+    landed = batches.where("source = 'exchange'").select("batch_id", "ticker")
     month = F.try_to_date("date", "yyyyMMdd").alias("month")
     fetched = months.where(ex.accepted()).select("batch_id", month).join(landed, "batch_id").select("ticker", "month").distinct()
-    quotes = ex.normalize_exchange_quotes(batches, months).join(landed.drop("ticker"), "batch_id")
-    secondary = latest_per_key(quotes, ["ticker", "date"], F.struct("landed_at", "batch_id", "pos"), ["close"])
+    secondary = latest_quotes(batches, months).drop("volume")
     return (
         latest_bars(bars).withColumnRenamed("close", "primary").withColumn("month", F.trunc("date", "month"))
         .join(fetched.withColumn("fetched", F.lit(True)), ["ticker", "month"], "left")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions.exprs import valid_ticker
-from bourse.operators import cleanse, loadlog, reconcile
+from bourse.operators import cleanse, loadlog, reconcile, repair
 from bourse.operators.calendar import resolve_as_of
 from bourse.operators.store import Store, replace_positions
 from bourse.plans import ingest
@@ -172,6 +172,25 @@ def restore_store(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
+def repair_gaps(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Find the days that stored prices and flows lack, whatever the load log says, and fill them from what has landed."""
+    tables, landed = _store(spark, root, store, "repair_gaps"), _landed(spark, root)
+    run = tables.new_run()
+    stored = tables.read("prices")
+    quotes = reconcile.latest_quotes(landed.batches, _t(spark, root, "exchange_months"))
+    prices = tables.add("filled_prices", repair.filled_prices(stored, landed.canonical("prices"), quotes), run)
+    listed = stored.select("ticker", "date").union(prices.where("filled_from != 'none'").select("ticker", "date"))
+    flows = tables.add("filled_flows", repair.filled_flows(listed, tables.read("flows"), landed.canonical("flows")), run)
+    # A repair is the latest arrival, until something lands after it.
+    now = F.struct(F.current_timestamp().alias("landed_at"), F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast("int").alias("seq"))
+    for table, filled in (("prices", prices), ("flows", flows)):
+        rows = filled.where("filled_from != 'none'").withColumn("arrival", now)
+        tables.load(table, rows.withColumnRenamed("filled_from", "source"), run)
+    tables.commit(run)
+    both = prices.withColumn("dataset", F.lit("prices")).unionByName(flows.withColumn("dataset", F.lit("flows")), allowMissingColumns=True)
+    return both.select("ticker", "date", "dataset", "filled_from", "close", "adj_close", "volume", *FLOWS.names[2:])
+
+
 def replace_positions_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The positions table of folder ``store`` (default: a fresh one) after replacing it with the holdings.
 

@@ -11,6 +11,7 @@ import random
 
 import pytest
 
+from bourse.operators import account, outcomes, peers, tuning
 from bourse.operators import backtest as bt
 from bourse.operators.dividends import dividend_adjusted_close
 from bourse.operators.factors import quintile_returns
@@ -149,3 +150,130 @@ def test_quintiles_earn_next_month(spark, sf001):
     assert {r["quintile"]: (r["tickers"], pytest.approx(r["mean_return"])) for r in found if r["as_of"] == as_of} == {
         q: (len(v), sum(v) / len(v)) for q, v in quintiles.items()
     }
+
+
+def followed(bars: dict[str, dict], days: list, cash: float, most: int) -> list[tuple]:
+    """An account day by day, with what its owner would do each morning and evening."""
+    equity, held, ordered, rows = cash, {}, set(), []
+    for day in days:
+        here = {t: own[day] for t, own in sorted(bars.items()) if day in own}
+        fills = {t for t, b in here.items() if all(b[c] for c in ("open", "close", "adj_close", "volume"))}
+        bought = sold = 0.0
+        for t in [t for t in here if t in held and held[t]["sell"] and t in fills]:
+            b = here[t]
+            if not (b["limit_down"] and b["open"] <= b["limit_down"]):
+                value = held[t]["v"] * b["open"] * b["adj_close"] / b["close"] / held[t]["e"]
+                cash, sold = cash + 0.9957875 * value, sold + value
+                del held[t]
+        for t in [t for t in here if t in ordered]:
+            b = here[t]
+            ordered.remove(t)
+            lots = int(min(0.1125 * equity, cash - 0.1 * equity) / (1001.2125 * b["open"])) if b["open"] else 0
+            if t in fills and not (b["limit_up"] and b["open"] >= b["limit_up"]) and lots > 0 and len(held) < most:
+                v = lots * 1000 * b["open"]
+                held[t] = {"v": v, "e": b["open"] * b["adj_close"] / b["close"], "bars": 0, "peak": 0.0, "sell": False}
+                cash, bought = cash - 1.0012125 * v, bought + v
+        for t, b in here.items():
+            if t in held:
+                own = held[t]
+                own["bars"] += 1
+                own["last"] = b["adj_close"] or own["last"]
+                own["peak"] = max(own["peak"], own["last"])
+                own["sell"] = own["sell"] or own["bars"] >= 60 or (b["adj_close"] is not None and b["adj_close"] <= 0.88 * own["peak"])
+            elif b["sma_cross"] == 1 and b["trust_signal"] == 1:
+                ordered.add(t)
+        equity = cash + sum(p["v"] * p["last"] / p["e"] for p in held.values())
+        rows.append((day, len(held), cash, equity, bought + sold, 0.0012125 * bought + 0.0042125 * sold))
+    return rows
+
+
+@pytest.mark.parametrize("most, cash", [(8, 10_000_000.0), (2, 10_000_000.0), (8, 900_000.0)])
+def test_account_does_what_its_owner_would(spark, wavy, monkeypatch, most, cash):
+    panel = attach_flows(*wavy)
+    bars = {}
+    for r in limit_moves(bt.cross_signals(panel)).collect():
+        bars.setdefault(r["ticker"], {})[r["date"]] = r.asDict()
+    days = sorted({d for own in bars.values() for d in own})
+    expected = followed(bars, days, cash, most)
+    possible = bt.possible_trades(panel).orderBy("entry_date", "ticker")
+    monkeypatch.setattr(account, "POSITIONS", most)
+    found = [row[:6] for row in account._walk(iter(possible.collect()), days, cash) if row[0]]
+    assert len(found) == len(expected) and any(r[1] for r in found)
+    for a, b in zip(found, expected):
+        assert a[:2] == b[:2] and a[2:] == pytest.approx(b[2:], rel=1e-9, abs=1e-3)
+    if most == 8:
+        ledger = account.account_ledger(possible, wavy[0], cash)
+        rows = ledger.where("date IS NOT NULL").orderBy("date").collect()
+        assert [tuple(r)[:6] for r in rows] == found
+        metrics = account.account_metrics(ledger.where("date IS NOT NULL"), ledger.where("ticker IS NOT NULL"), cash).first()
+        assert metrics["trades"] > 0 and metrics["costs"] == pytest.approx(sum(r[5] for r in found))
+
+
+def test_settings_are_backtested_together(spark, wavy):
+    panel = attach_flows(*wavy)
+    settings = [bt.Settings(), bt.Settings(10, 60, 1, 8)]
+    together = bt.backtests(panel, settings)
+    key = lambda rows: sorted((r["ticker"], r["entry_date"], r["exit_date"] or day(9999), round(r["net_return"] or 0, 9)) for r in rows)
+    assert key(together.where("fast = 20").collect()) == key(bt.backtest(panel).collect())
+    assert together.where("fast = 10").count() > together.where("fast = 20").count()
+
+
+def test_choice_uses_past_years_only(spark):
+    sold = lambda setting, entry, exit_, gain: ("2301", dt.date(*entry), 1.0, exit_ and dt.date(*exit_), 1.0, "", gain, 1.0, 1.0, *setting)
+    usual, other, lower = (20, 60, 3, 12), (10, 60, 1, 8), (10, 60, 1, 12)
+    trades = [
+        sold(usual, (2010, 1, 4), (2010, 3, 1), 0.2), sold(usual, (2012, 12, 3), (2013, 1, 7), 0.1),
+        sold(other, (2010, 5, 3), (2010, 6, 1), 0.3), sold(other, (2013, 5, 3), (2013, 6, 3), -0.5), sold(other, (2013, 7, 1), None, None),
+        sold(lower, (2010, 5, 3), (2010, 6, 1), 0.3 + 1e-12),
+    ]
+    frame = spark.createDataFrame(trades, f"{bt.TRADES}, fast int, slow int, days int, stop int")
+    found = tuning.walk_forward(frame, spark.range(2010, 2019).selectExpr("int(id) AS year")).orderBy("year").collect()
+    rows = {r["year"]: (tuple(r)[1:5], *(round(x, 9) for x in tuple(r)[5:])) for r in found}
+    assert rows == {
+        2011: (other, 1, 0.3, 0, 0.0, 0.0), 2012: (other, 1, 0.3, 0, 0.0, 0.1), 2013: (other, 1, 0.3, 1, -0.5, 0.0),
+        **{y: (usual, 1, 0.1, 0, 0.0, 0.0) for y in (2014, 2015, 2016)},
+    }
+
+
+@pytest.mark.parametrize("block", [500, 3])
+def test_closest_peers_are_those_of_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(peers, "BLOCK", block)
+    dice, rows = random.Random(11), []
+    market = [dice.gauss(0, 0.01) for _ in range(300)]
+    for n in range(11):
+        price = 50.0
+        for i in range(300):
+            price *= 1 + (0 if n == 10 else market[i] * (n % 4) + dice.gauss(0, 0.01))
+            if dice.random() > 0.1 and (n != 9 or i > 200):
+                rows.append((str(4000 + n), day(i), None if dice.random() < 0.02 else price))
+    prices = spark.createDataFrame([*rows, *((str(5000), d, p) for t, d, p in rows if t == "4003")], "ticker string, date date, adj_close double")
+    table = prices.toPandas().sort_values("date")
+    last = sorted(table["date"].unique())[-250]
+    table["return"] = table.groupby("ticker")["adj_close"].transform(lambda s: s / s.shift() - 1)
+    wide = table[table["date"] >= last].pivot(index="date", columns="ticker", values="return")
+    expected = set()
+    for ticker, others in wide.corr(min_periods=120).items():
+        best = sorted((-round(c, 9), peer) for peer, c in others.items() if peer != ticker and c == c and "4010" not in (peer, ticker))[:5]
+        days = lambda peer: int((wide[ticker].notna() & wide[peer].notna()).sum())
+        expected |= {(ticker, i + 1, peer, round(-c, 8), days(peer)) for i, (c, peer) in enumerate(best)}
+    found = {(r["ticker"], r["rank"], r["peer"], round(r["correlation"], 8), r["days"]) for r in peers.closest_peers(prices).collect()}
+    assert found == expected and ("5000", 1, "4003") in {f[:3] for f in found} and "4009" not in {f[0] for f in found}
+
+
+def test_picks_are_judged_by_the_markets_days(spark):
+    closes = {"2301": [10.0, 11.0, None, 12.0, 15.0], "2302": [20.0, None, 22.0], "2303": [0.0, 5.0, 5.0, 5.0, 5.0]}
+    rows = [(t, day(i), c) for t, own in closes.items() for i, c in enumerate(own)]
+    prices = spark.createDataFrame(rows, "ticker string, date date, adj_close double")
+    last = lambda t, i: next((c for c in reversed(closes[t][: i + 1]) if c is not None), None)
+    snapshots = spark.createDataFrame([(t, d, last(t, i)) for t, own in closes.items() for i, d in enumerate(day(j) for j in range(len(own)))], prices.schema)
+    returns = outcomes.later_returns(snapshots, prices, (1, 2))
+    found = {(r["ticker"], r["date"], r["horizon"]): r["return"] for r in returns.collect()}
+    assert found == {
+        (t, day(i), h): pytest.approx(last(t, i + h) / last(t, i) - 1)
+        for t, own in closes.items() for i in range(len(own)) for h in (1, 2) if i + h < 5 and last(t, i)
+    }
+    picks = spark.createDataFrame([(day(0), "up", "2301"), (day(0), "up", "2303"), (day(2), "up", "2302")], "date date, section string, ticker string")
+    row = outcomes.screen_outcomes(picks, returns).where("horizon = 1").first()
+    mean = (0.0 + 12 / 11 - 1 + 0.0) / 3
+    assert (row["picks"], row["mean_return"], row["beat_rate"]) == (2, pytest.approx((0.1 + 0.0) / 2), 0.5)
+    assert row["mean_excess"] == pytest.approx((0.1 - 0.05 - mean) / 2)
