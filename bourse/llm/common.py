@@ -40,8 +40,12 @@ def unused_name(df: DataFrame, name: str) -> str:
 def sampled(rows: DataFrame, share: Column | float) -> DataFrame:
     """About a ``share`` (0 to 1) of the rows, copies of a row each by themselves.
 
-    Chosen by their position, and so the same each time that a stored table is read.
+    Rows with a ``doc_id`` are chosen by it and their text, which Spark can do before it
+    joins them with others; those without by their position, which is the
+    same each time that a stored table is read.
     """
+    if "doc_id" in rows.columns and "text" in rows.columns:
+        return rows.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < F.lit(share) * 1_000_000)
     at = unused_name(rows, "at")
     rows = rows.withColumn(at, F.xxhash64(F.monotonically_increasing_id()))
     return rows.where(F.pmod(at, F.lit(1_000_000)) < F.lit(share) * 1_000_000).drop(at)
