@@ -229,3 +229,38 @@ def _doubling_extremes(df: DataFrame, extremes: list[tuple[str, str, str, int]],
             pick = F.greatest if stat == "max" else F.least
             finals[name] = pick(F.col(name), F.lag(name, n - top).over(w))
     return df.withColumns(finals) if finals else df
+
+
+def add_last_days(df: DataFrame, days: int, value: Column, first: list[str], key: str = KEY, order: str = ORDER) -> DataFrame:
+    """Add ``__peak`` and ``__first`` of the rows dated up to ``days`` days before each row, itself included.
+
+    ``__peak`` is the maximum of ``value`` over them and ``__first`` a struct
+    of the ``first`` columns of the earliest one. A key has one row per date.
+
+    A sliding frame would go over all these rows again for each row. Here the
+    work per row is constant. Every row is also sorted in a second time, on
+    the day after it falls out of the period, and then hands over to the row
+    after it, which is the earliest from then on. For the maximum, time is cut
+    into blocks as long as the period, so that a period reaches into two at
+    most: the end of one, whose maximum the earliest row knows, and the
+    beginning of the next, up to the row itself.
+    """
+    day = F.unix_date(order)
+    block = Window.partitionBy(key, "__ld_block").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.struct(*first, F.col("__ld_block").alias("block"), F.col("__ld_rest").alias("rest"))
+    df = df.withColumns({"__ld_block": F.floor(day / (days + 1)), "__ld_value": value})
+    df = df.withColumn("__ld_rest", F.max("__ld_value").over(block.orderBy(F.desc(order))))
+    df = df.withColumn("__ld_so_far", F.max("__ld_value").over(block.orderBy(order))).withColumn("__ld_start", start)
+    df = df.withColumn("__ld_next", F.lead("__ld_start").over(bars(key, order)))
+
+    df = df.withColumn("__ld_leaves", F.explode(F.array(F.lit(False), F.lit(True)))).where("NOT __ld_leaves OR __ld_next IS NOT NULL")
+    leaves = F.col("__ld_leaves")
+    row = [F.when(~leaves, F.col(c)).alias(c) for c in df.columns if c not in (key, "__ld_leaves", "__ld_next")]
+    at = F.when(leaves, day + days + 1).otherwise(day).alias("__ld_at")
+    events = df.select(key, "__ld_leaves", at, F.when(leaves, F.col("__ld_next")).alias("__ld_next"), *row)
+    so_far = Window.partitionBy(key).orderBy("__ld_at", F.desc("__ld_leaves")).rowsBetween(Window.unboundedPreceding, 0)
+    earliest = F.coalesce(F.last("__ld_next", ignorenulls=True).over(so_far), F.first("__ld_start", ignorenulls=True).over(so_far))
+    found = events.withColumn("__first", earliest).where("NOT __ld_leaves")
+    before = F.when(F.col("__first.block") != F.col("__ld_block"), F.col("__first.rest"))
+    found = found.withColumn("__peak", F.greatest("__ld_so_far", before))
+    return found.drop(*[c for c in found.columns if c.startswith("__ld_")])

@@ -15,7 +15,7 @@ for its own cut. A rolling value is kept only if its window starts inside the
 cut; the RSI averages subtract the decayed state at the cut's first bar
 (``G_cut(t) = G(t) - b**(t - s) * G(s)``, exact because the recurrence is
 linear); streak lengths are capped at the bars in the cut; the drawdown peak
-is a range-frame maximum over the cut. For one as-of date,
+is a maximum over the cut, kept with constant work per bar. For one as-of date,
 :func:`feature_snapshot` first trims the panel to the cut, which pushes the
 date filter into the scan.
 """
@@ -24,11 +24,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourse.functions.exprs import nonzero, safe_div
-from bourse.functions.windows import add_rolling, bars, linear_recurrence, running
+from bourse.functions.windows import add_last_days, add_rolling, bars, linear_recurrence, running
 from bourse.operators.indicators import INVESTOR_KINDS, flow_sign, gain_loss_terms, net_shares, price_delta, rsi_from_averages
 
 LOOKBACK_DAYS = 420
@@ -205,20 +205,15 @@ def _last_values_per_bar(
             "__downs": F.sum(F.when(F.col("__delta") < 0, 1).otherwise(0)).over(carried),
         }
     )
-    # Two aggregates over each bar's cut: the cut's peak, and the state at its
-    # first bar (the minimum of a struct led by the bar number).
-    cut = Window.partitionBy("ticker").orderBy(F.unix_date(F.col("date"))).rangeBetween(-lookback_days, 0)
-    at_first = F.struct("__rn", "__gain", "__loss", "__ups", "__downs")
-    df = df.withColumns(
-        {"__peak": F.max(F.col("adj_close").cast("double")).over(cut), "__s": F.min(at_first).over(cut)}
-    )
-    first = F.col("__s.__rn")
+    # The cut's peak, and the state at its first bar.
+    df = add_last_days(df, lookback_days, F.col("adj_close").cast("double"), ["__rn", "__gain", "__loss", "__ups", "__downs"])
+    first = F.col("__first.__rn")
     # RSI of the cut: remove the state carried in from before its first bar.
     decay_in = F.pow(F.lit(b), (rn - first).cast("double"))
-    ups = F.col("__ups") - F.col("__s.__ups")
-    downs = F.col("__downs") - F.col("__s.__downs")
-    gain = F.when(ups > 0, F.greatest(F.col("__gain") - decay_in * F.col("__s.__gain"), F.lit(0.0))).otherwise(0.0)
-    loss = F.when(downs > 0, F.greatest(F.col("__loss") - decay_in * F.col("__s.__loss"), F.lit(0.0))).otherwise(0.0)
+    ups = F.col("__ups") - F.col("__first.__ups")
+    downs = F.col("__downs") - F.col("__first.__downs")
+    gain = F.when(ups > 0, F.greatest(F.col("__gain") - decay_in * F.col("__first.__gain"), F.lit(0.0))).otherwise(0.0)
+    loss = F.when(downs > 0, F.greatest(F.col("__loss") - decay_in * F.col("__first.__loss"), F.lit(0.0))).otherwise(0.0)
     bars_in_cut = rn - first + 1
 
     def streak(inv: str) -> Column:

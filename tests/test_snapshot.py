@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bourse.functions.windows import add_last_days
 from bourse.operators.panel import attach_flows
 from bourse.operators.regime import market_regime
 from bourse.operators.screens import run_screen
@@ -132,3 +134,16 @@ def test_all_screens_match_each_screen(spark, panel):
         for r in run_screen(snaps, name, keep_date=True).collect():
             one_by_one.add((r["date"], name, r["rank"], r["ticker"]))
     assert together == one_by_one and len(together) > 30
+
+
+def test_last_days_of_every_bar(spark):
+    # Gaps shorter and longer than the period, and missing values.
+    random = np.random.default_rng(8)
+    series = {t: np.cumsum(random.choice([1, 1, 2, 9, 40], 120)).tolist() for t in ("a", "b")} | {"c": [5]}
+    bars = [(t, dt.date(2012, 1, 1) + dt.timedelta(days=d), i, None if i % 4 == 3 else float(random.integers(100)))
+            for t, days in series.items() for i, d in enumerate(days)]
+    found = add_last_days(spark.createDataFrame(bars, "ticker string, date date, n int, x double"), 30, F.col("x"), ["n"])
+    assert found.columns == ["ticker", "date", "n", "x", "__first", "__peak"] and found.count() == len(bars)
+    for r in found.collect():
+        cut = [b for b in bars if b[0] == r["ticker"] and r["date"] - dt.timedelta(days=30) <= b[1] <= r["date"]]
+        assert r["__first"]["n"] == cut[0][2] and r["__peak"] == max((b[3] for b in cut if b[3] is not None), default=None)
