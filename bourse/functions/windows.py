@@ -42,6 +42,15 @@ def rolling(agg: Column, x: Column, n: int, key: str = KEY, order: str = ORDER)
     return F.when(full(x, n, key, order), agg.over(last_n(n, key, order)))
 
 
+def with_sql(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns given as SQL text.
+
+    Python sends such a column to Spark in one piece, and one built of functions call by
+    call, which for the hundreds of expressions of a snapshot takes longer than planning them.
+    """
+    return df.withColumns({name: F.expr(text) for name, text in columns.items()}) if columns else df
+
+
 def _block_size(decay: float, limit: int = 512) -> int:
     """Bars per block so that ``decay ** -block`` stays far from overflow."""
     if decay >= 1.0:
@@ -87,30 +96,24 @@ def linear_recurrence(
                 for o in outs
             }
         )
-    size = _block_size(decay)
-    tag = "__lr"
-    rn, blk, k = f"{tag}_rn", f"{tag}_blk", f"{tag}_k"
-    in_block = Window.partitionBy(key, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    size, d = _block_size(decay), f"{float(decay)!r}D"
+    partition, so_far = f"OVER (PARTITION BY `{key}`", "ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    in_block = f"{partition}, __lr_blk ORDER BY `{order}` {so_far} CURRENT ROW)"
     # The same order as within the blocks, so that it needs no sort of its own.
-    earlier = Window.partitionBy(key).orderBy(blk, order).rowsBetween(Window.unboundedPreceding, -1)
-    d = F.lit(decay)
+    earlier = f"{partition} ORDER BY __lr_blk, `{order}` {so_far} 1 PRECEDING)"
     n = range(len(outs))
-    staged = df.withColumns({rn: F.row_number().over(bars(key, order)) - 1, **{f"{tag}_c{i}": cs[o] for i, o in enumerate(outs)}})
-    staged = staged.withColumn(blk, F.floor(F.col(rn) / size).cast("int"))
-    staged = staged.withColumn(k, F.sum(F.when(m, 1).otherwise(0)).over(in_block))
-    staged = staged.withColumns(
-        {f"{tag}_l{i}": F.pow(d, F.col(k)) * F.sum(F.col(f"{tag}_c{i}") * F.pow(d, -F.col(k))).over(in_block) for i in n}
+    staged = df.withColumns(
+        {"__lr_rn": F.row_number().over(bars(key, order)) - 1, "__lr_m": m, **{f"__lr_c{i}": cs[o] for i, o in enumerate(outs)}}
     )
-    block_end = F.when(F.col(rn) % size == size - 1, F.struct(F.col(k).alias("k"), *[f"{tag}_l{i}" for i in n]))
-    staged = staged.withColumn(f"{tag}_ends", F.collect_list(block_end).over(earlier))
-
-    def carried_in(i: int) -> Column:
-        fold = F.aggregate(f"{tag}_ends", F.lit(0.0), lambda y, end: y * F.pow(d, end["k"]) + end[f"{tag}_l{i}"])
-        return F.first(F.when(F.col(rn) % size == 0, fold)).over(in_block)
-
-    carried = staged.withColumns({f"{tag}_y{i}": carried_in(i) for i in n})
-    solved = carried.withColumns({o: F.col(f"{tag}_l{i}") + F.col(f"{tag}_y{i}") * F.pow(d, F.col(k)) for i, o in enumerate(outs)})
-    return solved.drop(rn, blk, k, f"{tag}_ends", *[f"{tag}_{x}{i}" for x in "cly" for i in n])
+    staged = with_sql(staged, {"__lr_blk": f"cast(floor(__lr_rn / {size}) AS int)"})
+    staged = with_sql(staged, {"__lr_k": f"sum(if(__lr_m, 1, 0)) {in_block}"})
+    staged = with_sql(staged, {f"__lr_l{i}": f"pow({d}, __lr_k) * sum(__lr_c{i} * pow({d}, -__lr_k)) {in_block}" for i in n})
+    end = f"named_struct('k', __lr_k, {', '.join(f"'l{i}', __lr_l{i}" for i in n)})"
+    staged = with_sql(staged, {"__lr_ends": f"collect_list(CASE WHEN __lr_rn % {size} = {size - 1} THEN {end} END) {earlier}"})
+    fold = f"aggregate(__lr_ends, 0D, (y, past) -> y * pow({d}, past.k) + past.l%d)"
+    staged = with_sql(staged, {f"__lr_y{i}": f"first(CASE WHEN __lr_rn % {size} = 0 THEN {fold % i} END) {in_block}" for i in n})
+    solved = with_sql(staged, {o: f"__lr_l{i} + __lr_y{i} * pow({d}, __lr_k)" for i, o in enumerate(outs)})
+    return solved.drop(*[f"__lr_{x}" for x in ("rn", "m", "blk", "k", "ends", *(f"{x}{i}" for x in "cly" for i in n))])
 
 
 # ---------------------------------------------------------------- rolling statistics
@@ -145,64 +148,55 @@ def add_rolling(
     ``count``. Except for ``count``, a value is null unless all ``n`` bars
     hold a non-null input; the sum and mean of bars that are not all finite is NaN. Integer columns are summed exactly as bigint.
     """
-    w = bars(key, order)
-    run = running(key, order)
     types = dict(df.dtypes)
+    over = f"OVER (PARTITION BY `{key}` ORDER BY `{order}`"
+    totals: dict[str, str] = {}
+    for c in sorted({c for _, _, c, _ in specs}):
+        totals[_tot(c, "n")] = f"count(`{c}`)"
+        if not any(stat in ("sum", "mean") for _, stat, of, _ in specs if of == c):
+            continue
+        if types[c] in INTEGRAL:
+            totals[_tot(c, "s1")] = f"sum(cast(`{c}` AS bigint))"
+        else:
+            finite = f"abs(cast(`{c}` AS double)) < double('Infinity')"
+            totals[_tot(c, "s1")] = f"sum(CASE WHEN {finite} THEN cast(`{c}` AS double) END)"
+            totals[_tot(c, "odd")] = f"count(CASE WHEN NOT {finite} THEN 1 END)"
+    out = with_sql(df, {name: f"{total} {over} ROWS UNBOUNDED PRECEDING)" for name, total in totals.items()})
+
+    def since(c: str, kind: str, n: int) -> str:
+        total = f"`{_tot(c, kind)}`"
+        return f"({total} - coalesce(lag({total}, {n}) {over}), 0))"
 
-    def integral(c: str) -> bool:
-        return types[c] in INTEGRAL
-
-    cols = sorted({c for _, _, c, _ in specs})
-    need_sum = {c for _, s, c, _ in specs if s in ("sum", "mean")}
-    totals: dict[str, Column] = {}
-    for c in cols:
-        totals[_tot(c, "n")] = F.count(c).over(run)
-        if c in need_sum and integral(c):
-            totals[_tot(c, "s1")] = F.sum(F.col(c).cast("long")).over(run)
-        elif c in need_sum:
-            x = F.col(c).cast("double")
-            finite = F.abs(x) < float("inf")
-            totals[_tot(c, "s1")] = F.sum(F.when(finite, x)).over(run)
-            totals[_tot(c, "odd")] = F.count(F.when(~finite, 1)).over(run)
-    out = df.withColumns(totals)
-
-    def since(c: str, kind: str, n: int) -> Column:
-        t = F.col(_tot(c, kind))
-        return t - F.coalesce(F.lag(t, n).over(w), F.lit(0))
-
-    def window_total(c: str, n: int) -> Column:
-        total = F.coalesce(since(c, "s1", n), F.lit(0))
-        return total if integral(c) else F.when(since(c, "odd", n) > 0, float("nan")).otherwise(total)
-
-    results: dict[str, Column] = {}
+    def window_total(c: str, n: int) -> str:
+        total = f"coalesce({since(c, 's1', n)}, 0)"
+        return total if types[c] in INTEGRAL else f"CASE WHEN {since(c, 'odd', n)} > 0 THEN double('NaN') ELSE {total} END"
+
+    results: dict[str, str] = {}
     extremes = []
     for name, stat, c, n in specs:
-        cnt = since(c, "n", n)
-        is_full = cnt == n
+        count = since(c, "n", n)
         if stat == "count":
-            results[name] = cnt
+            results[name] = count
         elif stat == "sum":
-            results[name] = F.when(is_full, window_total(c, n))
+            results[name] = f"CASE WHEN {count} = {n} THEN {window_total(c, n)} END"
         elif stat == "mean":
-            results[name] = F.when(is_full, window_total(c, n).cast("double") / F.lit(float(n)))
+            results[name] = f"CASE WHEN {count} = {n} THEN cast({window_total(c, n)} AS double) / {n}D END"
         elif stat == "std":
-            x = F.col(c).cast("double")
-            results[name] = F.when(is_full, F.stddev_samp(x).over(last_n(n, key, order)))
+            deviation = f"stddev_samp(cast(`{c}` AS double)) {over} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+            results[name] = f"CASE WHEN {count} = {n} THEN {deviation} END"
         elif stat in ("min", "max"):
             extremes.append((name, stat, c, n))
-            results[f"__full_{name}"] = is_full
+            results[f"__full_{name}"] = f"{count} = {n}"
         else:
             raise ValueError(f"unknown rolling statistic {stat!r}")
-    out = out.withColumns(results)
+    out = with_sql(out, results)
     if extremes:
-        out = _doubling_extremes(out, extremes, w)
-        out = out.withColumns(
-            {name: F.when(F.col(f"__full_{name}"), F.col(name)) for name, _, _, _ in extremes}
-        ).drop(*[f"__full_{name}" for name, _, _, _ in extremes])
-    return out.drop(*[x for x in out.columns if x.startswith("__tot_")])
+        out = _doubling_extremes(out, extremes, f"{over})")
+        out = with_sql(out, {name: f"CASE WHEN `__full_{name}` THEN `{name}` END" for name, _, _, _ in extremes})
+    return out.drop(*totals, *[f"__full_{name}" for name, _, _, _ in extremes])
 
 
-def _doubling_extremes(df: DataFrame, extremes: list[tuple[str, str, str, int]], w: WindowSpec) -> DataFrame:
+def _doubling_extremes(df: DataFrame, extremes: list[tuple[str, str, str, int]], over: str) -> DataFrame:
     """``min``/``max`` over the last ``n`` bars by doubling window sizes.
 
     A level of size ``2k`` is the extreme of the level ``k`` at this bar and
@@ -210,25 +204,16 @@ def _doubling_extremes(df: DataFrame, extremes: list[tuple[str, str, str, int]],
     power-of-two level at this bar and ``n - 2**p`` bars earlier. All
     extremes advance one level per step, so ``n = 252`` takes eight steps.
     """
-    df = df.withColumns({name: F.col(c) for name, _, c, _ in extremes})
+    def joined(name: str, stat: str, earlier: int) -> str:
+        return f"{'greatest' if stat == 'max' else 'least'}(`{name}`, lag(`{name}`, {earlier}) {over})"
+
+    df = with_sql(df, {name: f"`{c}`" for name, _, c, _ in extremes})
     size = 1
-    while True:
-        step = {}
-        for name, stat, _, n in extremes:
-            pick = F.greatest if stat == "max" else F.least
-            if size * 2 <= n:
-                step[name] = pick(F.col(name), F.lag(name, size).over(w))
-        if not step:
-            break
-        df = df.withColumns(step)
+    while step := {name: joined(name, stat, size) for name, stat, _, n in extremes if size * 2 <= n}:
+        df = with_sql(df, step)
         size *= 2
-    finals = {}
-    for name, stat, _, n in extremes:
-        top = 1 << (n.bit_length() - 1)
-        if top < n:
-            pick = F.greatest if stat == "max" else F.least
-            finals[name] = pick(F.col(name), F.lag(name, n - top).over(w))
-    return df.withColumns(finals) if finals else df
+    tops = {name: 1 << (n.bit_length() - 1) for name, _, _, n in extremes}
+    return with_sql(df, {name: joined(name, stat, n - tops[name]) for name, stat, _, n in extremes if tops[name] < n})
 
 
 def add_last_days(df: DataFrame, days: int, value: Column, first: list[str], key: str = KEY, order: str = ORDER) -> DataFrame:

@@ -24,11 +24,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourse.functions.exprs import nonzero, safe_div
-from bourse.functions.windows import add_last_days, add_rolling, bars, linear_recurrence, running
+from bourse.functions.windows import add_last_days, add_rolling, bars, linear_recurrence, running, with_sql
 from bourse.operators.indicators import INVESTOR_KINDS, flow_sign, gain_loss_terms, net_shares, price_delta, rsi_from_averages
 
 LOOKBACK_DAYS = 420
@@ -66,38 +65,29 @@ ROLLING = [
 ]
 
 
-def r(name: str) -> Column:
-    """A rolling input column added from :data:`ROLLING`."""
-    return F.col(f"__r_{name}")
-
-
-def _series(rn: Column) -> dict[str, tuple[Column, Column]]:
-    """Per-bar series of the snapshot: name -> (value, rn of its first input bar).
-
-    Rolling inputs come from :data:`ROLLING`, already added to the frame.
-    """
-    close = F.col("close").cast("double")
-    adj = F.col("adj_close").cast("double")
-    vol = F.col("volume").cast("double")
-    out: dict[str, tuple[Column, Column]] = {
-        "close": (close, rn),
-        "adj_close": (adj, rn),
-        "volume": (F.col("volume").cast("long"), rn),
-    }
-    for n in (1, 20, 60, 120):
-        out[f"ret_{n}"] = (safe_div(adj, F.lag(adj, n).over(bars())) - 1.0, rn - n)
-    out["sma20"] = (r("sma20"), rn - 19)
-    out["sma60"] = (r("sma60"), rn - 59)
-    out["vol_mean_20"] = (r("vol_mean_20"), rn - 19)
-    out["vol_sum_5"] = (r("vol_sum_5"), rn - 4)
-    out["volume_z"] = (safe_div(vol - r("vol_mean_60"), r("vol_std_60")), rn - 59)
-    lo, hi = r("close_lo_252"), r("close_hi_252")
-    out["range_pos"] = (F.when(hi > lo, safe_div(close - lo, hi - lo)), rn - 251)
-    for inv, c in zip(INVESTOR_KINDS, map(net_shares, INVESTOR_KINDS)):
-        out[f"{inv}_net"] = (F.col(c).cast("long"), rn)
-    out["foreign_sum_5"] = (r("foreign_sum_5"), rn - 4)
-    out["trust_sum_5"] = (r("trust_sum_5"), rn - 4)
-    return out
+#: Per-bar series of the snapshot as SQL over the panel and :data:`ROLLING`, and how many bars before its own each one needs.
+SERIES = {
+    "close": ("cast(close AS double)", 0),
+    "adj_close": ("cast(adj_close AS double)", 0),
+    "volume": ("cast(volume AS bigint)", 0),
+    **{
+        f"ret_{n}": (f"try_divide(cast(adj_close AS double), cast(lag(adj_close, {n}) OVER (PARTITION BY ticker ORDER BY date) AS double)) - 1", n)
+        for n in (1, 20, 60, 120)
+    },
+    "sma20": ("__r_sma20", 19),
+    "sma60": ("__r_sma60", 59),
+    "vol_mean_20": ("__r_vol_mean_20", 19),
+    "vol_sum_5": ("__r_vol_sum_5", 4),
+    "volume_z": ("try_divide(cast(volume AS double) - __r_vol_mean_60, __r_vol_std_60)", 59),
+    "range_pos": (
+        "CASE WHEN __r_close_hi_252 > __r_close_lo_252"
+        " THEN (close - __r_close_lo_252) / cast(__r_close_hi_252 - __r_close_lo_252 AS double) END",
+        251,
+    ),
+    **{f"{inv}_net": (f"cast({net_shares(inv)} AS bigint)", 0) for inv in INVESTOR_KINDS},
+    "foreign_sum_5": ("__r_foreign_sum_5", 4),
+    "trust_sum_5": ("__r_trust_sum_5", 4),
+}
 
 
 def _streak_columns(df: DataFrame) -> DataFrame:
@@ -118,11 +108,6 @@ def _streak_columns(df: DataFrame) -> DataFrame:
     ).drop(*starts, *[f"__sign_{inv}" for inv in INVESTOR_KINDS])
 
 
-def usable(c: Column) -> Column:
-    """Neither null nor zero."""
-    return c.isNotNull() & (c != 0)
-
-
 def feature_snapshots(
     panel: DataFrame,
     start: dt.date | None = None,
@@ -149,55 +134,44 @@ def feature_snapshots(
     df = linear_recurrence(df, gain_loss_terms("__delta", RSI_WINDOW), F.lit(True), b)
     df = _streak_columns(df)
     df = add_rolling(df, ROLLING)
-    rn = F.col("__rn")
-    series = _series(rn)
     if single_cut:
-        last = _last_values_of_cut(df, series, end)
+        last = _last_values_of_cut(df, end)
     else:
-        last = _last_values_per_bar(df, series, b, lookback_days)
+        last = _last_values_per_bar(df, b, lookback_days)
         if start is not None:
             last = last.filter(F.col("date") >= F.lit(start))
     return _features(last)
 
 
-def _last_values_of_cut(df: DataFrame, series: dict[str, tuple[Column, Column]], as_of: dt.date) -> DataFrame:
+def _last_values_of_cut(df: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per ticker of a single cut: last non-null values and end-of-cut state."""
-    rn = F.col("__rn")
-    df = df.withColumns({f"__x_{name}": value for name, (value, _) in series.items()})
-    last = df.groupBy("ticker").agg(
-        F.max("date").alias("date"),
-        *[
-            F.max_by(f"__x_{name}", F.when(F.col(f"__x_{name}").isNotNull(), rn)).alias(f"__L_{name}")
-            for name in series
-        ],
-        *[F.max_by(f"__st_{inv}", rn).alias(f"__streak_{inv}") for inv in INVESTOR_KINDS],
-        F.max_by("__gain", rn).alias("__g"),
-        F.max_by("__loss", rn).alias("__l"),
-        F.max(rn).alias("__pos"),
-        F.max(F.col("adj_close").cast("double")).alias("__peak"),
-    )
+    df = with_sql(df, {f"__x_{name}": value for name, (value, _) in SERIES.items()})
+    latest = {
+        **{f"__L_{name}": f"max_by(__x_{name}, CASE WHEN __x_{name} IS NOT NULL THEN __rn END)" for name in SERIES},
+        **{f"__streak_{inv}": f"max_by(__st_{inv}, __rn)" for inv in INVESTOR_KINDS},
+        "__g": "max_by(__gain, __rn)",
+        "__l": "max_by(__loss, __rn)",
+        "__pos": "max(__rn)",
+        "__peak": "max(cast(adj_close AS double))",
+    }
+    last = df.groupBy("ticker").agg(F.max("date").alias("date"), *(F.expr(f"{value} AS {name}") for name, value in latest.items()))
     last = last.filter(F.col("date") == F.lit(as_of))
     rsi14 = F.when(F.col("__pos") >= RSI_WINDOW - 1, rsi_from_averages(F.col("__g"), F.col("__l")))
     return last.withColumn("__rsi14", rsi14)
 
 
-def _last_values_per_bar(
-    df: DataFrame, series: dict[str, tuple[Column, Column]], b: float, lookback_days: int
-) -> DataFrame:
+def _last_values_per_bar(df: DataFrame, b: float, lookback_days: int) -> DataFrame:
     """Per bar ``t``: the last values and state of the cut ``[t - lookback_days, t]``."""
     rn = F.col("__rn")
     # Each series with the first bar its value depends on, carried forward as
     # the last non-null (value, first bar) pair.
-    df = df.withColumns(
-        {
-            f"__v_{name}": F.when(value.isNotNull(), F.struct(value.alias("v"), first.alias("s")))
-            for name, (value, first) in series.items()
-        }
-    )
+    df = with_sql(df, {f"__v_{name}": value for name, (value, _) in SERIES.items()})
     carried = running()
-    df = df.withColumns(
-        {f"__C_{name}": F.last(f"__v_{name}", ignorenulls=True).over(carried) for name in series}
-    ).drop(*[f"__v_{n}" for n in series], *[r[0] for r in ROLLING])
+    so_far = "OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING)"
+    pair = "CASE WHEN __v_{0} IS NOT NULL THEN named_struct('v', __v_{0}, 's', __rn - {1}) END"
+    df = with_sql(
+        df, {f"__C_{name}": f"last({pair.format(name, bars_before)}, true) {so_far}" for name, (_, bars_before) in SERIES.items()}
+    ).drop(*[f"__v_{n}" for n in SERIES], *[r[0] for r in ROLLING])
     # Running counts of up and down moves, so a cut's counts are differences.
     df = df.withColumns(
         {
@@ -223,7 +197,7 @@ def _last_values_per_bar(
     return df.select(
         "ticker",
         "date",
-        *[F.when(F.col(f"__C_{n}")["s"] >= first, F.col(f"__C_{n}")["v"]).alias(f"__L_{n}") for n in series],
+        *[F.expr(f"CASE WHEN __C_{n}.s >= __first.__rn THEN __C_{n}.v END AS __L_{n}") for n in SERIES],
         *[streak(inv).alias(f"__streak_{inv}") for inv in INVESTOR_KINDS],
         F.when(rn - first >= RSI_WINDOW - 1, rsi_from_averages(gain, loss)).alias("__rsi14"),
         "__peak",
@@ -232,54 +206,31 @@ def _last_values_per_bar(
 
 def _features(last: DataFrame) -> DataFrame:
     """The 30 snapshot columns from last values (``__L_*``) and cut state."""
-
-    def L(name: str) -> Column:
-        return F.col(f"__L_{name}")
-
-    close, sma20, sma60 = L("close"), L("sma20"), L("sma60")
-    ret20, ret60, ret120 = L("ret_20"), L("ret_60"), L("ret_120")
-    parts = [ret20, ret60, ret120]
-    n_parts = sum((F.when(p.isNotNull(), 1).otherwise(0) for p in parts), F.lit(0))
-    momentum = F.try_divide(sum((F.coalesce(p, F.lit(0.0)) for p in parts), F.lit(0.0)), n_parts.cast("double"))
-
-    def above(avg: Column) -> Column:
-        return F.when(usable(close) & usable(avg), (close - avg) > F.lit(TREND_TOLERANCE) * F.abs(avg))
-
-    fs5, ts5 = L("foreign_sum_5"), L("trust_sum_5")
-    return last.select(
-        F.col("ticker"),
-        F.col("date"),
-        close.alias("close"),
-        L("adj_close").alias("adj_close"),
-        L("volume").alias("volume"),
-        L("ret_1").alias("ret_1"),
-        ret20.alias("ret_20"),
-        ret60.alias("ret_60"),
-        ret120.alias("ret_120"),
-        sma20.alias("sma20"),
-        sma60.alias("sma60"),
-        F.when(usable(close) & usable(sma20), close / sma20 - 1.0).alias("dist_sma20"),
-        F.col("__rsi14").alias("rsi14"),
-        safe_div(nonzero(L("volume")), nonzero(L("vol_mean_20"))).alias("vol_ratio"),
-        L("volume_z").alias("volume_z"),
-        L("range_pos").alias("range_pos"),
-        (safe_div(L("adj_close"), F.col("__peak")) - 1.0).alias("drawdown"),
-        L("foreign_net").alias("foreign_net"),
-        L("trust_net").alias("trust_net"),
-        L("dealer_net").alias("dealer_net"),
-        F.col("__streak_foreign").cast("long").alias("foreign_streak"),
-        F.col("__streak_trust").cast("long").alias("trust_streak"),
-        F.col("__streak_dealer").cast("long").alias("dealer_streak"),
-        fs5.alias("foreign_sum_5"),
-        ts5.alias("trust_sum_5"),
-        safe_div(
-            F.coalesce(fs5, F.lit(0)) + F.coalesce(ts5, F.lit(0)), nonzero(L("vol_sum_5"))
-        ).alias("inst_flow_strength"),
-        momentum.alias("momentum_score"),
-        F.when(usable(close) & usable(sma20), sma20 / close - 1.0).alias("mean_reversion_score"),
-        above(sma20).alias("above_sma20"),
-        above(sma60).alias("above_sma60"),
-    )
+    returns = ["__L_ret_20", "__L_ret_60", "__L_ret_120"]
+    total = " + ".join(f"coalesce({x}, 0D)" for x in returns)
+    known = " + ".join(f"if({x} IS NULL, 0, 1)" for x in returns)
+
+    def where_usable(average: str, value: str) -> str:
+        """``value`` where neither the close nor the average is null or zero."""
+        return f"CASE WHEN __L_close != 0 AND {average} != 0 THEN {value} END"
+
+    def above(average: str) -> str:
+        return where_usable(average, f"__L_close - {average} > {TREND_TOLERANCE!r}D * abs({average})")
+
+    derived = {
+        "dist_sma20": where_usable("__L_sma20", "__L_close / __L_sma20 - 1"),
+        "rsi14": "__rsi14",
+        "vol_ratio": "try_divide(cast(nullif(__L_volume, 0) AS double), nullif(__L_vol_mean_20, 0))",
+        "drawdown": "try_divide(__L_adj_close, __peak) - 1",
+        **{f"{inv}_streak": f"cast(__streak_{inv} AS bigint)" for inv in INVESTOR_KINDS},
+        "inst_flow_strength": "try_divide(cast(coalesce(__L_foreign_sum_5, 0) + coalesce(__L_trust_sum_5, 0) AS double), cast(__L_vol_sum_5 AS double))",
+        "momentum_score": f"try_divide({total}, cast({known} AS double))",
+        "mean_reversion_score": where_usable("__L_sma20", "__L_sma20 / __L_close - 1"),
+        "above_sma20": above("__L_sma20"),
+        "above_sma60": above("__L_sma60"),
+    }
+    columns = {"ticker": "ticker", "date": "date", **{name: f"__L_{name}" for name in SERIES}, **derived}
+    return last.selectExpr(*(f"{columns[name]} AS {name}" for name in SNAPSHOT_COLUMNS))
 
 
 def cut_start(as_of: dt.date, lookback_days: int = LOOKBACK_DAYS) -> dt.date:
