@@ -53,7 +53,8 @@ class LineIndex:
 
     @classmethod
     def empty(cls, spark: SparkSession, shards: int = 64, least_chars: int = LEAST_CHARS, least_documents: int = LEAST_DOCUMENTS) -> LineIndex:
-        none = lambda schema: spark.createDataFrame([], schema)
+        # With limit(0) Spark knows that there are no rows and leaves out joins with them.
+        none = lambda schema: spark.createDataFrame([], schema).limit(0)
         return cls(
             none("key binary, doc_id long, added int"), none("key binary, holder long"), none("shard int, tables array<binary>"), shards, least_chars, least_documents
         )
@@ -67,14 +68,18 @@ class LineIndex:
         return self._changed(docs, -1)
 
     def _changed(self, docs: DataFrame, added: int) -> LineIndex:
-        references = self.references.union(stored(self._keys(docs).withColumn("added", F.lit(added)), "line_references"))
+        changes = stored(self._keys(docs).withColumn("added", F.lit(added)), "line_references")
+        keys = changes.select("key").distinct()
+        # Only lines of these documents are counted again; all others stay as they are.
+        touched = self.references.join(keys, "key", "left_semi").union(changes)
         # Copies of a document with one doc_id count as one document.
-        of_document = references.groupBy("key", "doc_id").agg(F.sum("added").alias("times")).where("times > 0")
+        of_document = touched.groupBy("key", "doc_id").agg(F.sum("added").alias("times")).where("times > 0")
         counts = of_document.groupBy("key").agg(F.count("*").alias("documents"), F.max("doc_id").alias("holder"))
-        repeated = stored(counts.where(F.col("documents") >= self.least_documents).select("key", "holder"), "repeated_lines")
+        counted = counts.where(F.col("documents") >= self.least_documents).select("key", "holder")
+        repeated = stored(self.repeated.join(keys, "key", "left_anti").union(counted), "repeated_lines")
         new = repeated.join(self.repeated, "key", "left_anti").select("key", F.lit(True).alias("new"))
         gone = self.repeated.join(repeated, "key", "left_anti").select("key", F.lit(False).alias("new"))
-        return replace(self, references=references, repeated=repeated, filters=self._filters(new.union(gone)))
+        return replace(self, references=self.references.union(changes), repeated=repeated, filters=self._filters(new.union(gone)))
 
     def _keys(self, docs: DataFrame) -> DataFrame:
         least_chars = self.least_chars

@@ -182,6 +182,19 @@ def test_repeated_lines_come_back_when_documents_go(spark, none):
     assert index.insert(none).clean(none).count() == 0
 
 
+def test_changed_line_index_equals_a_new_one(spark):
+    # Documents share lines in several ways; one is inserted twice and deleted once.
+    texts = [(i, "\n".join(f"line that documents share, number {n} of them all" for n in range(1, 8) if i % n == 0)) for i in range(24)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    changed = LineIndex.empty(spark, shards=4).insert(docs.where("doc_id < 15"))
+    changed = changed.insert(docs.where("doc_id >= 14")).delete(docs.where("doc_id in (12, 14, 23)"))
+    rest = docs.where("doc_id not in (12, 23)")
+    new = LineIndex.empty(spark, shards=4).insert(rest)
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(changed.repeated) == rows(new.repeated) != []
+    assert rows(changed.clean(rest)) == rows(new.clean(rest))
+
+
 def test_cuckoo_filter_never_misses():
     hashes = np.random.default_rng(1).integers(0, 2**63, 6000, dtype=np.uint64)
     kept = CuckooFilter(buckets=64)
