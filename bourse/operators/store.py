@@ -118,14 +118,21 @@ class Store:
         log stays as it is.
         """
         run = self.new_run()
-        finished = self.spark.createDataFrame([(r,) for r in self.manifest.runs], "finished long")
         lost = replace(self.manifest, folders={})
         for table in CURATED:
-            schema = StructType([*TABLES[_NAMES[table]], StructField("arrival", ARRIVAL)])
-            raw = read_if_any(self.spark, f"{self.path}/raw_{table}", schema)
-            self._merge(table, raw.join(finished, F.col("arrival.run") == F.col("finished"), "left_semi"), run, lost)
+            self._merge(table, self.finished_rows(table), run, lost)
         self.commit(run)
 
+    def finished_rows(self, table: str) -> DataFrame:
+        """The raw rows of finished runs.
+
+        The runs, one number each, go to every task: shuffled by its run, a large load would be a single task's.
+        """
+        finished = self.spark.createDataFrame([(r,) for r in self.manifest.runs], "finished long")
+        schema = StructType([*TABLES[_NAMES[table]], StructField("arrival", ARRIVAL)])
+        raw = read_if_any(self.spark, f"{self.path}/raw_{table}", schema)
+        return raw.join(F.broadcast(finished), F.col("arrival.run") == F.col("finished"), "left_semi")
+
 
 def positions_from_holdings(holdings: DataFrame) -> DataFrame:
     """Holdings as open positions: same ticker, quantity and cost, both dates null."""

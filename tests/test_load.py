@@ -146,6 +146,14 @@ def test_lost_tables_come_back_from_the_raw_layer(spark, store, tmp_path):
         assert {t: sorted(Store(spark, store.path).read(t).collect()) for t in before} == before
 
 
+def test_a_restored_load_is_not_one_tasks_work(spark, store, capsys):
+    ingest.incremental_load(store, landed(spark), WEEK[0], WEEK[3])
+    rows = store.finished_rows("prices")
+    assert rows.count() == len(loaded_closes())
+    rows.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_analysis_reads_what_was_loaded(spark, store, tmp_path):
     ingest.incremental_load(store, landed(spark), WEEK[0], WEEK[2])
     assert market.last_trading_day(spark, store.path).first()[0] == WEEK[2]
