@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bourse.operators.panel import by_ticker
+
 
 def later_returns(snapshots: DataFrame, prices: DataFrame, horizons: tuple[int, ...]) -> DataFrame:
     """``date, ticker, horizon, return``: from each snapshot (``ticker, date, adj_close``) over so many trading days.
@@ -14,7 +16,7 @@ def later_returns(snapshots: DataFrame, prices: DataFrame, horizons: tuple[int,
     """
     # One row per trading day, which a single task can number.
     days = prices.select("date").distinct().withColumn("day", F.row_number().over(Window.orderBy("date")))
-    numbered = prices.select("ticker", "date", "adj_close").join(F.broadcast(days), "date")
+    numbered = by_ticker(prices.select("ticker", "date", "adj_close")).join(F.broadcast(days), "date")
     by_day = Window.partitionBy("ticker").orderBy("day")
     until = lambda h: F.last("adj_close", ignorenulls=True).over(by_day.rangeBetween(Window.unboundedPreceding, h))
     later = numbered.select("ticker", "date", "day", F.array(*(F.struct(F.lit(h).alias("horizon"), until(h).alias("later")) for h in horizons)).alias("all"))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FLOW_COLUMNS = ["foreign_net_shares", "trust_net_shares", "dealer_net_shares"]
 PRICE_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
+#: A task that follows tickers through their history sorts about this many rows, however large the table is.
+TASK_ROWS = 150_000
 
 # Joins against key sets (universe, watchlist, holdings, envelope lists) carry
 # no broadcast hint: Spark broadcasts a side only when its measured size is
@@ -28,6 +31,16 @@ def restrict_to_universe(df: DataFrame, universe: DataFrame) -> DataFrame:
     return df.join(keys, on="ticker", how="left_semi")
 
 
+def by_ticker(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by ticker, for windows over each ticker's history.
+
+    These widen every row many times over, so Spark's own choice of partitions, by the bytes
+    that it shuffles, would let a task's memory grow far beyond them. The rows are counted first.
+    """
+    partitions = max(math.ceil(rows.count() / TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, "ticker")
+
+
 def date_range(df: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Rows with ``start <= date <= end``; either bound may be open.
 
@@ -53,7 +66,7 @@ def attach_flows(bars: DataFrame, flows: DataFrame) -> DataFrame:
     bar_cols = ["ticker", "date", *[c for c in PRICE_COLUMNS if c in bars.columns]]
     tagged_bars = bars.select(*bar_cols, F.lit(True).alias("__is_bar"))
     tagged_flows = flows.select("ticker", "date", *FLOW_COLUMNS, F.lit(False).alias("__is_bar"))
-    both = tagged_bars.unionByName(tagged_flows, allowMissingColumns=True).repartition("ticker")
+    both = by_ticker(tagged_bars.unionByName(tagged_flows, allowMissingColumns=True))
     same_day = Window.partitionBy("ticker", "date")
     filled = both.select(
         *bar_cols,

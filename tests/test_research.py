@@ -10,8 +10,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from bourse.operators import account, outcomes, peers, tuning
+from bourse.operators import account, outcomes, panel, peers, tuning
 from bourse.operators import backtest as bt
 from bourse.operators.dividends import dividend_adjusted_close
 from bourse.operators.factors import quintile_returns
@@ -260,6 +261,14 @@ def test_closest_peers_are_those_of_all_pairs(spark, monkeypatch, block):
     assert found == expected and ("5000", 1, "4003") in {f[:3] for f in found} and "4009" not in {f[0] for f in found}
 
 
+def test_large_panels_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(panel, "TASK_ROWS", 40)
+    bars = [(f"{4000 + t}", day(i), 1.0, 1.0, 1.0, 1.0, 1.0, 1) for t in range(200) for i in range(10)]
+    joined = attach_flows(spark.createDataFrame(bars, PRICES), spark.createDataFrame([], FLOWS))
+    tasks = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 2000 and max(tasks) <= 200
+
+
 def test_picks_are_judged_by_the_markets_days(spark):
     closes = {"2301": [10.0, 11.0, None, 12.0, 15.0], "2302": [20.0, None, 22.0], "2303": [0.0, 5.0, 5.0, 5.0, 5.0]}
     rows = [(t, day(i), c) for t, own in closes.items() for i, c in enumerate(own)]
