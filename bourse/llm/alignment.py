@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bourse.llm.common import read_documents, stored
+from bourse.llm.common import LARGE_ROWS, read_documents, stored
 from bourse.llm.packing import SPLIT, _encodings
 
 #: Documents are handled in blocks of about this many characters.
@@ -257,26 +257,24 @@ def linked_tokens(docs: DataFrame, tokenizers: Tokenizers | None = None) -> Data
             values = block[0][0], rows, pairs, times, index.astype("<u4").tobytes()
             yield pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(values, _BLOCK.values())], list(_BLOCK))
 
-    blocks = stored(_numbered(docs).mapInArrow(linked, _BLOCK_SCHEMA), "token_links")
+    blocks = stored(_numbered(docs).mapInArrow(linked, _BLOCK_SCHEMA), "token_links", **LARGE_ROWS)
     own = blocks.select("block", F.inline(F.arrays_zip("pairs", "times")).alias("pair", "times"))
     of_second = Window.partitionBy(F.shiftright("pair", 32))
     counts = own.groupBy("pair").agg(F.sum("times").alias("count")).withColumn("best", F.col("count") == F.max("count").over(of_second))
-    known = own.join(counts, "pair").groupBy("block").agg(F.collect_list(F.struct("pair", "count", "best")).alias("counts"))
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, links, counts in zip(*(batch[c] for c in ("docs", "links", "counts"))):
-                rows, known = rows.values, counts.values
-                pair, count, best = (known.field(i).to_numpy(zero_copy_only=False) if known else np.empty(0, np.int64) for i in range(3))
-                order = np.argsort(pair)
-                index = order[np.frombuffer(links.as_py(), "<u4")]
-                doc_id, n_a, n_b, groups, digest = rows.flatten()
-                ends = np.r_[0, groups.to_numpy().cumsum()]
-                per_text = lambda values: pa.array(np.diff(np.r_[0, values[index].astype(np.int64).cumsum()][ends]))
-                columns = [doc_id, n_a, n_b, groups, groups, per_text(best), per_text(count), digest]
-                yield pa.RecordBatch.from_arrays(columns, _LINKED.replace(",", "").split()[::2])
-
-    return blocks.select("block", "docs", "links").join(known, "block", "left").mapInArrow(summed, _LINKED)
+    known = own.join(counts, "pair").select(F.col("block").alias("of"), "pair", "count", "best")
+
+    def summed(block: pa.Table, counts: pa.Table) -> pa.Table:
+        pair, count, best = (counts[c].to_numpy() for c in ("pair", "count", "best"))
+        order = np.argsort(pair)
+        index = order[np.frombuffer(block["links"][0].as_py(), "<u4")]
+        doc_id, n_a, n_b, groups, digest = block["docs"][0].values.flatten()
+        ends = np.r_[0, groups.to_numpy().cumsum()]
+        per_text = lambda values: pa.array(np.diff(np.r_[0, values[index].astype(np.int64).cumsum()][ends]))
+        columns = [doc_id, n_a, n_b, groups, groups, per_text(best), per_text(count), digest]
+        return pa.Table.from_arrays(columns, _LINKED.replace(",", "").split()[::2])
+
+    # A task has one block and its pairs in memory at a time, however many it is dealt.
+    return blocks.select("block", "docs", "links").groupBy("block").cogroup(known.groupBy("of")).applyInArrow(summed, _LINKED)
 
 
 def alignment_report(spark: SparkSession, root: str) -> DataFrame:

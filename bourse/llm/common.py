@@ -11,13 +11,16 @@ from bourse.sources.tables import run_folder, table_path
 
 #: Words are runs of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Options of :func:`stored` for rows of megabytes. A task that reads them back has a whole row group
+#: in memory, which Parquet otherwise lets grow to a hundred rows or more.
+LARGE_ROWS = {"parquet.block.row.count.limit": "8"}
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "documents"))
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Later steps then read the same rows however often they run, also after an
@@ -25,7 +28,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     in the session's checkpoint folder, whose owner clears it.
     """
     path = run_folder(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", **options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

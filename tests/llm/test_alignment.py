@@ -7,12 +7,14 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bourse.llm.alignment import common_ends, linked_tokens, token_groups
+from bourse.llm.common import LARGE_ROWS, stored
 
 TEXTS = [
     "The ships of the north were sailing.", "Schiffe segelten nach Größe 42!\n\n\tEnde  ", None, "", " ", "a▁b", "<|endoftext|> and <s> stay",
@@ -85,3 +87,11 @@ def test_common_ends(seed):
     a, b = sorted((a, np.r_[b, 4000]), key=len)
     i, j = common_ends(a, b)
     assert a[i].tolist() == b[j].tolist() == sorted({*a.tolist()} & {*b.tolist()})
+
+
+def test_few_large_rows_are_read_at_once(spark):
+    large = spark.range(0, 60, 1, 1).select("id", F.expr("repeat('text', 100000)").alias("text"))
+    (file,) = stored(large, "large_rows", **LARGE_ROWS).inputFiles()
+    found = pq.ParquetFile(file.removeprefix("file://")).metadata
+    assert found.num_rows == 60
+    assert max(found.row_group(i).num_rows for i in range(found.num_row_groups)) <= 8
