@@ -21,15 +21,17 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm.common import read_documents, stored
+from bourse.llm.common import LARGE_ROWS, read_documents, stored
 
 #: Passages of this many bytes or more are removed where they occur again.
 LENGTH = 100
 GRAM = 32
 #: Documents are stored in blocks of about this many bytes.
 BLOCK_BYTES = 2 << 20
-#: Text whose suffixes are sorted at once, and hashes that are compared at once, in bytes.
-SORT_BYTES = HASH_BYTES = 4 << 20
+#: Text whose suffixes are sorted at once, in bytes. Sorting takes up to some 300 times as much memory.
+SORT_BYTES = 1 << 20
+#: Hashes that are compared at once, in bytes.
+HASH_BYTES = 4 << 20
 #: Frequent substrings are looked for in about this many documents. They are avoided as anchors, so
 #: that the edges of a frequent passage do not all meet; what is removed does not depend on them.
 SAMPLE = 2000
@@ -242,7 +244,7 @@ def _text_blocks(docs: DataFrame) -> DataFrame:
         (F.pmod(F.xxhash64(row), F.lit(1 << 20)) / (1 << 20)).alias("spread"),
     )
     schema = "block long, ids array<long>, sizes array<long>, digests array<binary>, sample array<binary>, text binary"
-    return stored(numbered.mapInArrow(pack, schema), "text_blocks")
+    return stored(numbered.mapInArrow(pack, schema), "text_blocks", **LARGE_ROWS)
 
 
 def _unpacked(text: bytes) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -83,3 +84,14 @@ def test_order_is_checked_when_hashes_collide(monkeypatch):
 
     monkeypatch.setattr(suffix_dedup.PrefixHashes, "of", broken)
     assert repeated_windows(data, at, at).tolist() == expected
+
+
+def test_a_full_sort_stays_small():
+    data = np.random.default_rng(5).integers(0, 256, suffix_dedup.SORT_BYTES, np.uint8)
+    at = np.arange(len(data) - LENGTH + 1)
+    tracemalloc.start()
+    try:
+        assert not len(repeated_windows(data, at, at))
+        assert tracemalloc.get_traced_memory()[1] < 300 << 20
+    finally:
+        tracemalloc.stop()
